@@ -8,8 +8,9 @@ use the functions in :mod:`starloom.sources.warehouse` on top of these results.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.plans import worklogs
+from starloom.plans import calendar, capacity, issues, people, projects, worklogs
 from starloom.sources.tables import SourceTables
 
 
@@ -47,3 +48,194 @@ def reconcile_worklogs(spark: SparkSession, source_dir: str) -> DataFrame:
     pm_rows = worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=None)
     tr_rows = worklogs.tracker_worklog_load(t("tracker_worklogs"), t("tracker_issues"))
     return worklogs.reconcile(pm_rows, tr_rows, t("pm_persons"))
+
+
+# --- people and calendars -----------------------------------------------------------------------
+
+def person_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """PM staff after one load into an empty person dimension, with the unknown member."""
+    t = _src(spark, source_dir)
+    return people.person_dimension(t("pm_persons")).select(*people.PERSON_COLUMNS)
+
+
+def user_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return people.user_dimension(t("pm_persons"), t("tracker_worklogs"))
+
+
+def work_pattern_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return people.work_pattern_dimension(t("work_calendars"))
+
+
+def work_pattern_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return people.work_pattern_assignment(t("pm_persons"))
+
+
+def holiday_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return people.holiday_dimension(t("holiday_lists"))
+
+
+def absence_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """HR absences after one load into an empty absence table."""
+    t = _src(spark, source_dir)
+    return people.absence_load(t("absences"), t("pm_persons")).select(*people.ABSENCE_COLUMNS)
+
+
+def plan_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return people.plan_users(t("pm_persons"))
+
+
+def date_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.date_dimension(_src(spark, source_dir)("holiday_lists"))
+
+
+def day_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.day_labels(_src(spark, source_dir)("holiday_lists"))
+
+
+def week_month_weights(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.week_month_weights(_src(spark, source_dir)("holiday_lists"))
+
+
+def period_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.period_rollup(_src(spark, source_dir)("holiday_lists"))
+
+
+def week_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    return calendar.week_hierarchy(_src(spark, source_dir)("holiday_lists"))
+
+
+# --- capacity -----------------------------------------------------------------------------------
+
+def _absence_table(t: SourceTables) -> DataFrame:
+    return people.absence_load(t("absences"), t("pm_persons"))
+
+
+def _daily_capacity(t: SourceTables) -> DataFrame:
+    return capacity.daily_capacity(t("pm_persons"), t("work_calendars"), t("holiday_lists"), _absence_table(t),
+                                   people.work_pattern_assignment(t("pm_persons")))
+
+
+def daily_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Working hours per person and day, minus regional holidays and absences."""
+    return _daily_capacity(_src(spark, source_dir))
+
+
+def absence_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return capacity.absence_days(_absence_table(t), t("pm_persons"), t("holiday_lists"),
+                                 people.work_pattern_assignment(t("pm_persons")))
+
+
+def user_holidays(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return capacity.user_holidays(t("pm_persons"), t("holiday_lists"))
+
+
+def capacity_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return capacity.capacity_weeks(_daily_capacity(_src(spark, source_dir)))
+
+
+def team_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return capacity.team_capacity(t("pm_persons"), t("work_calendars"), people.work_pattern_assignment(t("pm_persons")))
+
+
+# --- projects -----------------------------------------------------------------------------------
+
+def project_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Projects after one load into an empty project dimension, with the unknown member."""
+    t = _src(spark, source_dir)
+    return projects.project_dimension(t("pm_projects"), t("pm_persons")).select(*projects.PROJECT_COLUMNS)
+
+
+def budget_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    return projects.budget_fact(_src(spark, source_dir)("pm_projects")).select("project_id", "budget")
+
+
+def invoice_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return projects.invoice_fact(t("invoices"), t("pm_projects")).select(*projects.INVOICE_COLUMNS)
+
+
+def assignment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return projects.assignment_fact(t("assignments"), t("pm_persons"), t("pm_projects")) \
+        .select(*projects.ASSIGNMENT_COLUMNS)
+
+
+def role_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return projects.role_dimension(_src(spark, source_dir)("assignments"))
+
+
+def _open_projects(t: SourceTables) -> DataFrame:
+    dim = projects.project_batch(t("pm_projects"), t("pm_persons"))
+    return projects.open_projects(dim, t("pm_persons"))
+
+
+def open_projects(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _open_projects(_src(spark, source_dir))
+
+
+def project_staff(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    rows = projects.assignment_batch(t("assignments"), t("pm_persons"), t("pm_projects"))
+    return projects.project_staff(rows, _open_projects(t))
+
+
+def collapse_duplicate_projects(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return projects.collapse_duplicate_projects(t("pm_projects"), worklogs.current_bookings(t("pm_bookings")))
+
+
+# --- issues -------------------------------------------------------------------------------------
+
+def issue_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issues after one load into an empty issue dimension, vanished recent issues soft-deleted."""
+    t = _src(spark, source_dir)
+    return issues.issue_dimension(t("tracker_issues")).select(
+        *issues.ISSUE_COLUMNS, F.col("is_deleted").alias("deleted"))
+
+
+def sprint_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return issues.sprint_dimension(_src(spark, source_dir)("tracker_issues"))
+
+
+def issue_type_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return issues.issue_type_dimension(_src(spark, source_dir)("tracker_issues"))
+
+
+def tracker_project_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    return issues.tracker_project_dimension(_src(spark, source_dir)("tracker_issues"))
+
+
+def issue_effort_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    return issues.issue_effort_load(_src(spark, source_dir)("tracker_issues"))
+
+
+def issue_ancestors(spark: SparkSession, source_dir: str) -> DataFrame:
+    return issues.issue_ancestors(issues.issue_batch(_src(spark, source_dir)("tracker_issues")))
+
+
+def _issue_projects(t: SourceTables) -> DataFrame:
+    rows = worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=None)
+    return issues.project_of_issue_keys(rows)
+
+
+def issue_project_inheritance(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return issues.issue_project_inheritance(issues.issue_batch(t("tracker_issues")), _issue_projects(t))
+
+
+def _issue_costs(t: SourceTables) -> DataFrame:
+    return issues.issue_costs(issues.issue_effort_load(t("tracker_issues")), issues.issue_batch(t("tracker_issues")),
+                              _issue_projects(t), people.user_dimension(t("pm_persons"), t("tracker_worklogs")),
+                              projects.mean_rates(t("assignments")))
+
+
+def issue_costs(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _issue_costs(_src(spark, source_dir))
