@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import calendar, capacity, issues, people, projects, worklogs
+from starloom.plans import calendar, capacity, issues, people, planning, projects, worklogs
 from starloom.sources.tables import SourceTables
 
 
@@ -239,3 +239,67 @@ def _issue_costs(t: SourceTables) -> DataFrame:
 
 def issue_costs(spark: SparkSession, source_dir: str) -> DataFrame:
     return _issue_costs(_src(spark, source_dir))
+
+
+# --- pricing and worked time --------------------------------------------------------------------
+
+def _all_bookings(t: SourceTables) -> DataFrame:
+    return worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=None)
+
+
+def _priced_worklog(t: SourceTables) -> DataFrame:
+    tr_rows = worklogs.tracker_worklog_load(t("tracker_worklogs"), t("tracker_issues"))
+    archive = worklogs.pm_worklog_archive(t("pm_bookings"), t("pm_projects"), t("pm_persons"))
+    return worklogs.priced_worklog(_all_bookings(t), tr_rows, t("pm_persons"), archive, _issue_projects(t),
+                                   projects.mean_rates(t("assignments")))
+
+
+def priced_worklog(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _priced_worklog(_src(spark, source_dir))
+
+
+def _worked_days(t: SourceTables) -> DataFrame:
+    open_ids = projects.project_batch(t("pm_projects"), t("pm_persons")) \
+        .where(F.col("state_id").isin(*projects.OPEN_STATES))
+    return worklogs.worked_days(_all_bookings(t), open_ids)
+
+
+def worked_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _worked_days(_src(spark, source_dir))
+
+
+def worked_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
+    return worklogs.worked_weeks(_worked_days(_src(spark, source_dir)))
+
+
+# --- planning -----------------------------------------------------------------------------------
+
+def plan_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest planning-cube export as person-days per project or deal, person and period."""
+    t = _src(spark, source_dir)
+    return planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+
+
+def _plan_versions(t: SourceTables) -> DataFrame:
+    sums = planning.plan_sums(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+    return planning.plan_versions(sums)
+
+
+def plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _plan_versions(_src(spark, source_dir))
+
+
+def daily_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    plan = planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+    return planning.daily_plan(plan, _daily_capacity(t), projects.mean_rates(t("assignments")))
+
+
+def daily_plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return planning.daily_plan_versions(_plan_versions(t), _daily_capacity(t))
+
+
+def unmapped_plan_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return planning.unmapped_plan_codes(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))

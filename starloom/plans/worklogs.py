@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import date_as_written, date_key, month_start
+from starloom.functions.dates import date_as_written, date_key, iso_week_label, month_start
 from starloom.functions.keys import MISSING_TEXT, UNKNOWN_ID, loose_key, match_key
 from starloom.functions.text import cut, ms_to_minutes, seconds_to_whole_minutes
 from starloom.operators.core import keep_first, known_or_unknown
@@ -151,15 +151,17 @@ def unique_email_persons(persons: DataFrame) -> DataFrame:
             .where(F.col("__n") == 1).drop("__n"))
 
 
-def reconcile(pm_rows: DataFrame, tracker_rows: DataFrame, persons: DataFrame) -> DataFrame:
+def reconcile(pm_rows: DataFrame, tracker_rows: DataFrame, persons: DataFrame,
+              pm_extra: tuple[str, ...] = ()) -> DataFrame:
     """PM bookings and tracker worklogs side by side per issue, person, day and comment.
 
     Each side is summed first. The PM side keeps ``billable`` in its grain, so one tracker group
     may pair with several PM groups; ``match_count`` is the number of tracker groups a PM
     group pairs with (0 for unpaired groups). Matching ignores case, surrounding blanks and the
-    difference between NULL and empty text.
+    difference between NULL and empty text. ``pm_extra`` adds PM columns (such as the project)
+    to the PM grain and carries them to the result.
     """
-    pm = (pm_rows.groupBy("issue_key", "person_id", "date_key", "comment", "billable")
+    pm = (pm_rows.groupBy("issue_key", "person_id", "date_key", "comment", "billable", *pm_extra)
           .agg(F.sum("minutes").cast("decimal(18,2)").alias("pm_minutes")))
     emails = unique_email_persons(persons)
     tr = tracker_rows.withColumn("__ek", match_key("author_email"))
@@ -171,7 +173,7 @@ def reconcile(pm_rows: DataFrame, tracker_rows: DataFrame, persons: DataFrame) -
     pm = pm.select(
         F.col("issue_key").alias("pm_issue_key"), F.col("person_id").alias("pm_person_id"),
         F.col("date_key").alias("pm_date_key"), F.col("comment").alias("pm_comment"),
-        "billable", "pm_minutes",
+        "billable", "pm_minutes", *pm_extra,
         loose_key("issue_key").alias("k_issue"), F.col("person_id").alias("k_person"),
         F.col("date_key").alias("k_date"), loose_key("comment").alias("k_comment"))
     tr = tr.select(
@@ -195,4 +197,52 @@ def reconcile(pm_rows: DataFrame, tracker_rows: DataFrame, persons: DataFrame) -
         F.when(has_pm & has_tr, F.lit("matched")).when(has_pm, F.lit("pm_only"))
         .otherwise(F.lit("tracker_only")).alias("state"),
         F.when(has_pm & has_tr, F.col("__n_tracker")).otherwise(F.lit(0)).cast("bigint").alias("match_count"),
+        *pm_extra,
     )
+
+
+def priced_worklog(pm_rows: DataFrame, tracker_rows: DataFrame, persons: DataFrame, archive: DataFrame,
+                   issue_projects: DataFrame, rates: DataFrame) -> DataFrame:
+    """Reconciled bookings plus the archive, priced at the person's mean rate on the project.
+
+    PM values win where present. Tracker-only rows take the project that books most on their
+    issue key. Cost is PM minutes / 60 times the rate (NULL for tracker-only rows or without a
+    rate). Identical result rows appear once, as a set union does.
+    """
+    r = reconcile(pm_rows, tracker_rows, persons, pm_extra=("project_id",))
+    r = r.withColumn("__k", match_key("tracker_issue_key"))
+    r = r.join(issue_projects.select(F.col("issue_key_m").alias("__k"), F.col("project_id").alias("__issue_project")),
+               "__k", "left")
+    rec = r.select(
+        F.coalesce("pm_person_id", "tracker_person_id").alias("person_id"),
+        F.when(F.col("state") == "tracker_only", F.coalesce("__issue_project", F.lit(UNKNOWN_ID)))
+        .otherwise(F.col("project_id")).cast("bigint").alias("project_id"),
+        F.coalesce("pm_date_key", "tracker_date_key").alias("date_key"),
+        F.coalesce("pm_issue_key", "tracker_issue_key").alias("issue_key"),
+        "billable",
+        F.coalesce("pm_minutes", "tracker_minutes").cast("decimal(18,2)").alias("minutes"),
+        F.col("pm_minutes").cast("decimal(18,2)").alias("__pm_minutes"),
+        F.col("state").alias("source"))
+    arc = archive.select(
+        "person_id", "project_id", "date_key", "issue_key", "billable",
+        F.col("minutes").cast("decimal(18,2)").alias("minutes"),
+        F.col("minutes").cast("decimal(18,2)").alias("__pm_minutes"), F.lit("archive").alias("source"))
+    rows = rec.unionByName(arc).join(rates, ["person_id", "project_id"], "left")
+    cost = F.round(F.col("__pm_minutes") / F.lit(60) * F.col("rate"), 4).cast("decimal(18,4)")
+    return rows.select("person_id", "project_id", "date_key", "issue_key", "billable", "minutes",
+                       F.col("rate").cast("decimal(13,4)").alias("rate"), cost.alias("cost"), "source").distinct()
+
+
+def worked_days(pm_rows: DataFrame, open_project_ids: DataFrame) -> DataFrame:
+    """PM person-days per open project, known person, day and billable flag."""
+    rows = pm_rows.where(F.col("person_id") != UNKNOWN_ID).join(open_project_ids.select("project_id"), "project_id",
+                                                                "left_semi")
+    return (rows.groupBy("project_id", "person_id", "date_key", "billable")
+            .agg((F.sum("minutes").cast("double") / 60.0 / 8.0).alias("days")))
+
+
+def worked_weeks(days: DataFrame) -> DataFrame:
+    """Worked person-days per open project, person, ISO week and billable flag."""
+    d = F.to_date(F.col("date_key").cast("string"), "yyyyMMdd")
+    return (days.groupBy("project_id", "person_id", iso_week_label(d).alias("week"), "billable")
+            .agg(F.sum("days").alias("days")))
