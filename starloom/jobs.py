@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import calendar, capacity, issues, people, planning, projects, worklogs
-from starloom.sources.tables import SourceTables
+from starloom.plans import audit, calendar, capacity, issues, ledger, people, planning, projects, worklogs
+from starloom.session import scratch_path
+from starloom.sources.tables import SourceTables, table_path
+from starloom.streaming import bookings as bookings_stream
 
 
 def _src(spark: SparkSession, source_dir: str) -> SourceTables:
@@ -303,3 +305,54 @@ def daily_plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmapped_plan_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _src(spark, source_dir)
     return planning.unmapped_plan_codes(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+
+
+# --- ledger -------------------------------------------------------------------------------------
+
+def ledger_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger.ledger_accounts(_src(spark, source_dir)("ledger_lines"))
+
+
+def _account_edges(t: SourceTables) -> DataFrame:
+    lines = t("ledger_lines")
+    return ledger.account_edges(lines, ledger.ledger_accounts(lines))
+
+
+def account_edges(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _account_edges(_src(spark, source_dir))
+
+
+def ledger_actuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return ledger.ledger_actuals(_src(spark, source_dir)("ledger_lines"))
+
+
+def account_structure(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return ledger.account_structure(ledger.ledger_accounts(t("ledger_lines")), _account_edges(t))
+
+
+# --- audits, landing and streaming --------------------------------------------------------------
+
+def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return audit.duplicate_key_audit({name: t(name) for name in audit.AUDITED_KEYS})
+
+
+def booking_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    return audit.booking_load_log(_src(spark, source_dir)("pm_bookings"))
+
+
+def land_booking_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per landed snapshot folder (the landing itself is :func:`audit.land_snapshots`)."""
+    return audit.landing_report(_src(spark, source_dir)("pm_bookings"))
+
+
+def booking_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current version of every booking after streaming all extract rows through the upsert."""
+    t = _src(spark, source_dir)
+    schema = t("pm_bookings").schema
+    work = scratch_path(spark, "booking-stream")
+    current = bookings_stream.run_upsert(spark, table_path(source_dir, "pm_bookings"), schema, work)
+    return current.select(*[c for c in t("pm_bookings").columns if c != "record_no"]).withColumn(
+        "snapshot_ts", F.col("snapshot_ts").cast("timestamp")).withColumn(
+        "last_changed", F.col("last_changed").cast("timestamp"))
