@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import audit, calendar, capacity, issues, ledger, people, planning, projects, worklogs
+from starloom.plans import audit, budget, calendar, capacity, issues, ledger, people, planning, projects, worklogs
 from starloom.session import scratch_path
 from starloom.sources.tables import SourceTables, table_path
 from starloom.streaming import bookings as bookings_stream
@@ -356,3 +356,29 @@ def booking_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return current.select(*[c for c in t("pm_bookings").columns if c != "record_no"]).withColumn(
         "snapshot_ts", F.col("snapshot_ts").cast("timestamp")).withColumn(
         "last_changed", F.col("last_changed").cast("timestamp"))
+
+
+# --- budget views -------------------------------------------------------------------------------
+
+def _priced_bookings(t: SourceTables) -> DataFrame:
+    rows = _all_bookings(t).join(projects.mean_rates(t("assignments")), ["person_id", "project_id"], "left")
+    return rows.withColumn("cost", F.round(F.col("minutes") / 60 * F.col("rate"), 4))
+
+
+def _project_budget(t: SourceTables) -> DataFrame:
+    plan = planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+    plan_days = planning.daily_plan(plan, _daily_capacity(t), projects.mean_rates(t("assignments")))
+    return budget.project_budget(
+        projects.project_batch(t("pm_projects"), t("pm_persons")), projects.budget_batch(t("pm_projects")),
+        projects.invoice_batch(t("invoices"), t("pm_projects")), _priced_bookings(t), _issue_costs(t), plan_days,
+        _all_bookings(t), projects.mean_rates(t("assignments")))
+
+
+def project_budget(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eighteen budget measures per project, in money and hours."""
+    return _project_budget(_src(spark, source_dir))
+
+
+def budget_remaining(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = _src(spark, source_dir)
+    return budget.budget_remaining(_open_projects(t), _project_budget(t), _priced_bookings(t))

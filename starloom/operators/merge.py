@@ -236,13 +236,18 @@ def default_for(data_type: T.DataType):
     raise TypeError(f"no unknown-member default for {data_type}")
 
 
-def ensure_unknown_member(dim: DataFrame, key: str, overrides: dict | None = None,
+def ensure_unknown_member(dim: DataFrame, key, overrides: dict | None = None,
                           unknown_id=UNKNOWN_ID) -> DataFrame:
-    """Append the ``-1`` member (type defaults, then ``overrides``) unless the key is present."""
+    """Append the ``-1`` member (type defaults, then ``overrides``) unless its key is present.
+
+    ``key`` is one column or a list; the first key column takes ``unknown_id``, the others
+    their override or type default.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
     overrides = overrides or {}
     values = []
     for f in dim.schema.fields:
-        if f.name == key:
+        if f.name == keys[0]:
             values.append(unknown_id)
         elif f.name in overrides:
             values.append(overrides[f.name])
@@ -253,7 +258,7 @@ def ensure_unknown_member(dim: DataFrame, key: str, overrides: dict | None = Non
                 values.append(None)
     schema = T.StructType([T.StructField(f.name, f.dataType, True) for f in dim.schema.fields])
     member = dim.sparkSession.createDataFrame([tuple(values)], schema)
-    return dim.unionByName(member.join(dim.select(key), key, "left_anti"))
+    return dim.unionByName(member.join(dim.select(*keys), keys, "left_anti"))
 
 
 def _key_date(k: int) -> dt.date:

@@ -76,7 +76,8 @@ def user_dimension(persons: DataFrame, worklogs: DataFrame) -> DataFrame:
         F.coalesce(F.col("author_account"), F.lit(MISSING_TEXT)).alias("tracker_account"),
         F.coalesce(F.when(F.col("person_id").isNotNull(), F.col("ek")).otherwise(F.col("tk")),
                    F.lit(MISSING_TEXT)).alias("email"))
-    return ensure_unknown_member(out, "person_id", {"tracker_account": UNKNOWN_TEXT, "email": UNKNOWN_TEXT})
+    return ensure_unknown_member(out, ["person_id", "tracker_account"],
+                                 {"tracker_account": UNKNOWN_TEXT, "email": UNKNOWN_TEXT})
 
 
 def unique_person_by_email(persons: DataFrame) -> DataFrame:
