@@ -50,8 +50,8 @@ WITH cal AS (
     WHERE greatest(i.start, DATE '2022-01-01') <= least(i.end_d, DATE '2024-12-31')
 ), cap AS (
     SELECT DISTINCT c.person_id, CAST(strftime(c.day, '%Y%m%d') AS INTEGER) AS date_key,
-           CAST((CASE isodow(c.day) WHEN 1 THEN p.monday WHEN 2 THEN p.tuesday WHEN 3 THEN p.wednesday
-                 WHEN 4 THEN p.thursday ELSE p.friday END) // 60 AS DECIMAL(12, 2)) AS hours
+           CAST(coalesce(CASE isodow(c.day) WHEN 1 THEN p.monday WHEN 2 THEN p.tuesday WHEN 3 THEN p.wednesday
+                 WHEN 4 THEN p.thursday ELSE p.friday END, 0) // 60 AS DECIMAL(12, 2)) AS hours
     FROM cap_days c JOIN pat p ON p.calendar_id = c.calendar_id
     LEFT JOIN pm_persons pp ON pp.person_id = c.person_id
     WHERE isodow(c.day) <= 5

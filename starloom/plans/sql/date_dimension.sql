@@ -15,6 +15,6 @@ SELECT CAST(strftime(d, '%Y%m%d') AS INTEGER) AS date_key, d AS date, year(d) AS
        ['Montag', 'Dienstag', 'Mittwoch', 'Donnerstag', 'Freitag', 'Samstag', 'Sonntag'][isodow(d)] AS weekday_name_de,
        strftime(d, '%A') AS weekday_name_en,
        CAST(CASE WHEN isodow(d) >= 6 THEN 1 ELSE 0 END AS SMALLINT) AS is_weekend,
-       CAST(strftime(CAST(d - (isodow(d) - 1) AS DATE), '%Y%m%d') AS INTEGER) AS first_day_of_week,
+       CAST(strftime(CAST(d - CAST(isodow(d) - 1 AS INTEGER) AS DATE), '%Y%m%d') AS INTEGER) AS first_day_of_week,
        CAST(strftime(last_day(d), '%Y%m%d') AS INTEGER) AS last_day_of_month, day(last_day(d)) AS days_in_month
 FROM days

@@ -6,9 +6,9 @@ WITH bounds AS (
     FROM bounds, generate_series(CAST(make_date(y0, 1, 1) AS TIMESTAMP), CAST(make_date(y1, 12, 31) AS TIMESTAMP),
                                  INTERVAL 1 DAY) g(d)
 ), mondays AS (
-    SELECT DISTINCT CAST(d - (isodow(d) - 1) AS DATE) AS monday FROM days
+    SELECT DISTINCT CAST(d - CAST(isodow(d) - 1 AS INTEGER) AS DATE) AS monday FROM days
 ), wd AS (
-    SELECT monday, CAST(monday + i AS DATE) AS d FROM mondays, range(0, 5) t(i)
+    SELECT monday, CAST(monday + CAST(i AS INTEGER) AS DATE) AS d FROM mondays, range(0, 5) t(i)
 ), weights AS (
     SELECT (CAST(isoyear(monday) AS VARCHAR) || '-W' || lpad(CAST(week(monday) AS VARCHAR), 2, '0')) AS week, strftime(d, '%Y-%m') AS month, count(*) / 5.0 AS weight FROM wd GROUP BY 1, 2
 )
