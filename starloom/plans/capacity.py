@@ -127,3 +127,47 @@ def team_capacity(persons: DataFrame, calendars: DataFrame, intervals: DataFrame
     return rows.select(F.col("person_id").cast("bigint"), F.col("start_date_key").cast("int"),
                        F.col("end_date_key").cast("int"), F.col("weekday").cast("int"), "hours") \
         .unionByName(placeholder)
+
+
+# --- extended team and yearly targets -----------------------------------------------------------
+
+EXTERNAL_COLUMNS = ["person_code", "period", "date_key", "hours"]
+
+
+def external_capacity(cells: DataFrame, period_bounds: DataFrame) -> DataFrame:
+    """Hours of the extended team spread evenly over the Monday-to-Friday days of each period.
+
+    ``cells`` holds (person_code, period, hours) with periods written as ``yyyy-Www``,
+    ``yyyy-MM`` or ``yyyy-MM-dd``; ``period_bounds`` holds (__period, __first, __last) date keys
+    of every calendar label. A period missing from the calendar, or one without a weekday, gives
+    no days. Each cell is divided by its own number of weekdays, so periods that end on the same
+    day never dilute each other. The spread is a per-row expression: no window, no shuffle.
+    """
+    c = cells.join(period_bounds, F.trim("period") == period_bounds["__period"], "inner")
+    first, last = key_date("__first"), key_date("__last")
+    weekdays = F.filter(F.sequence(first, last), lambda d: F.dayofweek(d).between(2, 6))
+    c = c.withColumn("__days", weekdays).where(F.size("__days") > 0)
+    per_day = (F.col("hours").cast("decimal(18,4)") / F.size("__days")).cast("decimal(18,4)")
+    return c.select("person_code", "period", F.explode("__days").alias("__day"), per_day.alias("hours")) \
+        .select("person_code", "period", date_key("__day").alias("date_key"), "hours")
+
+
+TARGET_COLUMNS = ["person_id", "year", "target_days", "workdays", "daily_target_hours"]
+
+
+def yearly_targets(targets: DataFrame, capacity: DataFrame) -> DataFrame:
+    """Workdays and daily target hours per person and year.
+
+    Workdays are the distinct capacity days of the year (pattern weekdays, holidays and absences
+    already removed); daily target hours are ``target_days / workdays * 8``, NULL when a person
+    has no workday that year.
+    """
+    days = (capacity.select("person_id", F.col("date_key")).distinct()
+            .groupBy("person_id", (F.col("date_key") / 10000).cast("int").alias("year"))
+            .agg(F.count(F.lit(1)).alias("workdays")))
+    t = targets.join(days, ["person_id", "year"], "left")
+    workdays = F.coalesce(F.col("workdays"), F.lit(0)).cast("int")
+    hours = F.try_divide(F.col("target_days").cast("decimal(18,4)"), workdays) * F.lit(HOURS_PER_DAY)
+    return t.select(F.col("person_id").cast("bigint"), F.col("year").cast("int"),
+                    F.col("target_days").cast("decimal(18,4)"), workdays.alias("workdays"),
+                    hours.cast("decimal(18,4)").alias("daily_target_hours"))

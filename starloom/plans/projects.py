@@ -12,6 +12,8 @@ from starloom.functions.keys import MISSING_TEXT, UNKNOWN_ID, UNKNOWN_TEXT, matc
 from starloom.functions.text import cut, plain_decimal
 from starloom.operators.core import keep_first, known_or_unknown
 from starloom.operators.merge import assign_keys, ensure_unknown_member, scd1_merge
+from starloom.operators.sheets import header_table
+from starloom.sources.workbooks import excel_date
 
 DEFAULT_AS_OF = dt.date(2025, 1, 6)
 # Project states that count as open for planning.
@@ -201,3 +203,52 @@ def collapse_duplicate_projects(projects: DataFrame, bookings_current: DataFrame
         F.coalesce("bookings_before", F.lit(0)).alias("bookings_before"),
         F.coalesce("bookings_after", F.lit(0)).alias("bookings_after"))
 
+
+
+# --- old projects from the history workbook -----------------------------------------------------
+
+HISTORY_SHEET = "sheet1"
+# The history sheet's header sits on its second row.
+HISTORY_HEADER_ROW = 2
+HISTORY_FIELDS = ["ProjectNumber", "ProjectLeaderID", "CustomerBK", "ProjectBK", "ProjectName", "StartDate",
+                  "EndDate"]
+# State business key given to every project loaded from the history workbook.
+HISTORY_STATE = 25204
+
+
+def history_batch(cells: DataFrame, persons: DataFrame, state_id: int = HISTORY_STATE) -> DataFrame:
+    """Project rows of the history sheet in the project dimension's columns, with a fixed state.
+
+    Columns are found by header text. The leader must be a known person, else -1; a missing
+    customer is -1; dates are Excel serials or ISO text. Rows without a project id are skipped and
+    a project listed twice keeps its first row.
+    """
+    t = header_table(cells.where(F.col("sheet") == HISTORY_SHEET), HISTORY_FIELDS, HISTORY_HEADER_ROW)
+    t = t.withColumn("project_id", F.col("ProjectBK").try_cast("double").cast("bigint")) \
+        .where(F.col("project_id").isNotNull())
+    t = keep_first(t, "project_id", [F.col("file").asc(), F.col("row").asc()])
+    t = t.withColumn("manager_id", F.col("ProjectLeaderID").try_cast("double").cast("bigint"))
+    t = known_or_unknown(t, "manager_id", persons, "person_id")
+    return t.select(
+        "project_id",
+        F.trim("ProjectNumber").alias("project_number"),
+        cut(F.trim("ProjectName"), NAME_LEN).alias("project_name"),
+        F.col("manager_id").cast("bigint"),
+        F.coalesce(F.col("CustomerBK").try_cast("double").cast("bigint"), F.lit(UNKNOWN_ID)).alias("customer_id"),
+        F.lit(state_id).cast("int").alias("state_id"),
+        F.coalesce(date_key(excel_date("StartDate")), F.lit(FIRST_START_KEY)).cast("int").alias("start_date_key"),
+        F.coalesce(date_key(excel_date("EndDate")), F.lit(OPEN_END_KEY)).cast("int").alias("end_date_key"))
+
+
+def project_history(cells: DataFrame, projects: DataFrame, persons: DataFrame, as_of=DEFAULT_AS_OF,
+                    state_id: int = HISTORY_STATE) -> DataFrame:
+    """The project dimension after loading the extract and then the history workbook into it.
+
+    History rows are merged on the project id like any project batch: new ids are inserted,
+    changed ones updated in place with their surrogate key kept.
+    """
+    current = scd1_merge(None, project_batch(projects, persons), ["project_id"], PROJECT_COLUMNS[1:], as_of,
+                         name="project_dimension")
+    merged = scd1_merge(current, history_batch(cells, persons, state_id), ["project_id"], PROJECT_COLUMNS[1:],
+                        as_of, name="project_history")
+    return ensure_unknown_member(merged, "project_id", PROJECT_UNKNOWN)
