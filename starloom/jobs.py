@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starloom.plans import audit, budget, calendar, capacity, issues, ledger, people, planning, projects, worklogs
 from starloom.session import scratch_path
 from starloom.sources.tables import SourceTables, table_path
+from starloom.sources.warehouse import publish
 from starloom.streaming import bookings as bookings_stream
 
 
@@ -23,9 +24,10 @@ def _src(spark: SparkSession, source_dir: str) -> SourceTables:
 # --- bookings ----------------------------------------------------------------------------------
 
 def pm_worklog_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bookings of the two-month reload window, newest version per booking, with lookups."""
+    """Bookings of the two-month reload window, newest version per booking, with lookups; written."""
     t = _src(spark, source_dir)
-    return worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=2)
+    return publish(worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=2),
+                   "pm_worklog")
 
 
 def pm_worklog_load_long(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,8 +37,10 @@ def pm_worklog_load_long(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def pm_worklog_archive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The booking archive, rebuilt and written whole."""
     t = _src(spark, source_dir)
-    return worklogs.pm_worklog_archive(t("pm_bookings"), t("pm_projects"), t("pm_persons"))
+    return publish(worklogs.pm_worklog_archive(t("pm_bookings"), t("pm_projects"), t("pm_persons")),
+                   "pm_worklog_archive")
 
 
 def tracker_worklog_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -47,9 +51,8 @@ def tracker_worklog_load(spark: SparkSession, source_dir: str) -> DataFrame:
 def reconcile_worklogs(spark: SparkSession, source_dir: str) -> DataFrame:
     """PM bookings and tracker worklogs side by side: matched, PM only or tracker only."""
     t = _src(spark, source_dir)
-    pm_rows = worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=None)
     tr_rows = worklogs.tracker_worklog_load(t("tracker_worklogs"), t("tracker_issues"))
-    return worklogs.reconcile(pm_rows, tr_rows, t("pm_persons"))
+    return publish(worklogs.reconcile(_all_bookings(t), tr_rows, t("pm_persons")), "reconciled_worklog")
 
 
 # --- people and calendars -----------------------------------------------------------------------
@@ -57,12 +60,12 @@ def reconcile_worklogs(spark: SparkSession, source_dir: str) -> DataFrame:
 def person_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """PM staff after one load into an empty person dimension, with the unknown member."""
     t = _src(spark, source_dir)
-    return people.person_dimension(t("pm_persons")).select(*people.PERSON_COLUMNS)
+    return publish(people.person_dimension(t("pm_persons")), "person_dimension").select(*people.PERSON_COLUMNS)
 
 
 def user_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _src(spark, source_dir)
-    return people.user_dimension(t("pm_persons"), t("tracker_worklogs"))
+    return publish(people.user_dimension(t("pm_persons"), t("tracker_worklogs")), "user_dimension")
 
 
 def work_pattern_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -118,8 +121,11 @@ def _absence_table(t: SourceTables) -> DataFrame:
 
 
 def _daily_capacity(t: SourceTables) -> DataFrame:
-    return capacity.daily_capacity(t("pm_persons"), t("work_calendars"), t("holiday_lists"), _absence_table(t),
-                                   people.work_pattern_assignment(t("pm_persons")))
+    """Daily capacity, rebuilt as a full refresh of its table once per run and read from there."""
+    return t.once("daily_capacity", lambda: publish(
+        capacity.daily_capacity(t("pm_persons"), t("work_calendars"), t("holiday_lists"), _absence_table(t),
+                                people.work_pattern_assignment(t("pm_persons"))),
+        "daily_capacity", sort_within=["person_id", "date_key"]))
 
 
 def daily_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -224,8 +230,7 @@ def issue_ancestors(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _issue_projects(t: SourceTables) -> DataFrame:
-    rows = worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=None)
-    return issues.project_of_issue_keys(rows)
+    return issues.project_of_issue_keys(_all_bookings(t))
 
 
 def issue_project_inheritance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -246,7 +251,14 @@ def issue_costs(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- pricing and worked time --------------------------------------------------------------------
 
 def _all_bookings(t: SourceTables) -> DataFrame:
-    return worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=None)
+    """Current version of every booking with lookups and issue key, built once per run.
+
+    Reconciliation, pricing, worked days, issue projects and the budget views all read it; it is
+    written once and scanned from there instead of re-deduplicating the raw extracts per view.
+    """
+    return t.once("bookings", lambda: publish(
+        worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=None),
+        "pm_worklog_all"))
 
 
 def _priced_worklog(t: SourceTables) -> DataFrame:
@@ -279,12 +291,14 @@ def worked_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
 def plan_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest planning-cube export as person-days per project or deal, person and period."""
     t = _src(spark, source_dir)
-    return planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+    return publish(planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists")),
+                   "plan_fact")
 
 
 def _plan_versions(t: SourceTables) -> DataFrame:
+    """The versioned plan, written once per run and read from there."""
     sums = planning.plan_sums(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
-    return planning.plan_versions(sums)
+    return t.once("plan_versions", lambda: publish(planning.plan_versions(sums), "plan_versions"))
 
 
 def plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:

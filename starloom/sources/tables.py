@@ -50,10 +50,17 @@ class SourceTables:
         self.spark = spark
         self.root = root
         self._cache: dict[str, DataFrame] = {}
+        self._derived: dict[str, DataFrame] = {}
 
     def __call__(self, name: str) -> DataFrame:
         return self.read(name)
 
+    def once(self, key: str, build) -> DataFrame:
+        """A derived table built at most once for this set of extracts (``build()`` on first use)."""
+        if key not in self._derived:
+            self._derived[key] = build()
+        return self._derived[key]
+
     def read(self, name: str) -> DataFrame:
         if name not in self._cache:
             df = self.spark.read.parquet(table_path(self.root, name))

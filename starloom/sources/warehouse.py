@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.merge import ACTION
+from starloom.session import checkpoint_root
 
 MARKER = "_commit-"
 
@@ -72,3 +73,22 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
 def full_refresh(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> str:
     """Truncate-and-rebuild load: the new version replaces the old one whole."""
     return write_table(df, root, name, partition_by)
+
+
+def warehouse_root(spark: SparkSession) -> str:
+    """Folder of the warehouse tables: ``spark.starloom.warehouse.dir`` when set, else a
+    ``warehouse`` folder below the shared checkpoint folder of the session."""
+    root = spark.conf.get("spark.starloom.warehouse.dir", None)
+    return root or f"{checkpoint_root(spark).rstrip('/')}/warehouse"
+
+
+def publish(df: DataFrame, name: str, partition_by: list[str] | None = None,
+            sort_within: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as the new live version of warehouse table ``name`` and return that table.
+
+    Readers of the returned DataFrame scan the written columnar files, not the lineage that
+    produced them: several views built on one published intermediate compute it once, and a
+    lost executor costs a re-read instead of a recomputation from the raw extracts.
+    """
+    spark = df.sparkSession
+    return spark.read.parquet(write_table(df, warehouse_root(spark), name, partition_by, sort_within))
