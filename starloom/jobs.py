@@ -7,13 +7,17 @@ use the functions in :mod:`starloom.sources.warehouse` on top of these results.
 
 from __future__ import annotations
 
+import datetime as dt
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import audit, budget, calendar, capacity, issues, ledger, people, planning, projects, worklogs
 from starloom.session import scratch_path
 from starloom.sources.tables import SourceTables, table_path
-from starloom.sources.warehouse import publish
+from starloom.operators.merge import scd1_merge
+from starloom.sources.warehouse import publish, read_table, warehouse_root
 from starloom.streaming import bookings as bookings_stream
 
 
@@ -348,17 +352,46 @@ def account_structure(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- audits, landing and streaming --------------------------------------------------------------
 
 def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate-key counts per audited table, upserted into the audit table by table name.
+
+    Tables no longer audited are flagged deleted there; the result lists the live rows.
+    """
     t = _src(spark, source_dir)
-    return audit.duplicate_key_audit({name: t(name) for name in audit.AUDITED_KEYS})
+    batch = audit.duplicate_key_audit({name: t(name) for name in audit.AUDITED_KEYS})
+    target = read_table(spark, warehouse_root(spark), "duplicate_key_audit")
+    merged = scd1_merge(target, batch, ["table_name"], ["duplicated_keys", "covered_rows"], dt.datetime.now(),
+                        sk=None, name="duplicate_key_audit", soft_delete=True, delete_missing=True, revive=True)
+    stored = publish(merged, "duplicate_key_audit")
+    return stored.where(~F.col("is_deleted")).select("table_name", "duplicated_keys", "covered_rows")
 
 
 def booking_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
-    return audit.booking_load_log(_src(spark, source_dir)("pm_bookings"))
+    """Per-snapshot merge counts of the bookings, written as the bookings' load-log table.
+
+    The stored log also records when the load started and ended.
+    """
+    started = dt.datetime.now()
+    counts = publish(audit.booking_load_log(_src(spark, source_dir)("pm_bookings")), "booking_load_counts")
+    ended = dt.datetime.now()
+    log = counts.select("*", F.lit("pm_bookings").alias("table_name"),
+                        F.lit(started).cast("timestamp").alias("load_started"),
+                        F.lit(ended).cast("timestamp").alias("load_ended"))
+    return publish(log, "load_log_pm_bookings").select("snapshot_ts", "inserted", "updated", "unchanged", "deleted")
 
 
 def land_booking_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows per landed snapshot folder (the landing itself is :func:`audit.land_snapshots`)."""
-    return audit.landing_report(_src(spark, source_dir)("pm_bookings"))
+    """Land the booking extracts under year/month/day/hhmm folders and report what was written.
+
+    The landing folder belongs to the source folder, below the warehouse folder; a rerun
+    overwrites only the minute folders it writes. The report counts the landed rows per
+    folder by reading them back.
+    """
+    bookings = _src(spark, source_dir)("pm_bookings")
+    source_id = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    root = f"{warehouse_root(spark)}/landing/{source_id}/pm_bookings"
+    audit.land_snapshots(bookings, root)
+    landed = spark.read.schema(audit.landed_schema(bookings.schema)).parquet(root)
+    return landed.groupBy("year", "month", "day", "hhmm").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
 def booking_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:

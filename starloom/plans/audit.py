@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from starloom.operators.core import keep_first
 
@@ -98,6 +99,13 @@ def land_snapshots(bookings: DataFrame, root: str) -> None:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def landed_schema(extract_schema: T.StructType) -> T.StructType:
+    """Schema of a landing folder read back: the extract's columns plus the folder columns."""
+    return T.StructType(list(extract_schema.fields) + [
+        T.StructField("year", T.IntegerType()), T.StructField("month", T.IntegerType()),
+        T.StructField("day", T.IntegerType()), T.StructField("hhmm", T.StringType())])
+
+
 def landing_report(bookings: DataFrame) -> DataFrame:
     """Rows per landed snapshot folder (repeats included)."""
     return landing_parts(bookings).groupBy("year", "month", "day", "hhmm").agg(
