@@ -409,7 +409,7 @@ def booking_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _priced_bookings(t: SourceTables) -> DataFrame:
     rows = _all_bookings(t).join(projects.mean_rates(t("assignments")), ["person_id", "project_id"], "left")
-    return rows.withColumn("cost", F.round(F.col("minutes") / 60 * F.col("rate"), 4))
+    return rows.withColumn("cost", F.round(F.col("minutes") * F.col("rate") / 60, 4))
 
 
 def _project_budget(t: SourceTables) -> DataFrame:

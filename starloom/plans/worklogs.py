@@ -228,7 +228,9 @@ def priced_worklog(pm_rows: DataFrame, tracker_rows: DataFrame, persons: DataFra
         F.col("minutes").cast("decimal(18,2)").alias("minutes"),
         F.col("minutes").cast("decimal(18,2)").alias("__pm_minutes"), F.lit("archive").alias("source"))
     rows = rec.unionByName(arc).join(rates, ["person_id", "project_id"], "left")
-    cost = F.round(F.col("__pm_minutes") / F.lit(60) * F.col("rate"), 4).cast("decimal(18,4)")
+    # Multiply before dividing: minutes / 60 alone keeps only six decimals, which can move the
+    # rounded fourth decimal of the cost.
+    cost = F.round(F.col("__pm_minutes") * F.col("rate") / F.lit(60), 4).cast("decimal(18,4)")
     return rows.select("person_id", "project_id", "date_key", "issue_key", "billable", "minutes",
                        F.col("rate").cast("decimal(13,4)").alias("rate"), cost.alias("cost"), "source").distinct()
 
