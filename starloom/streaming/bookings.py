@@ -3,22 +3,33 @@
 New extract rows arrive as a file stream. Each micro-batch is reduced to one version per
 booking and merged into the current-booking table with the same total order the batch loads
 use (greatest last_changed, then snapshot, then smallest record_no), so the result does not
-depend on arrival order or batch boundaries. A batch writes a new table version and commits it
-with one marker; a batch replayed after a stop (same batch id) rewrites the same content, and
-the stream resumes from its checkpoint without losing or double-counting rows.
+depend on arrival order or batch boundaries.
+
+The table is stored in hash buckets of the booking id (a ``bucket`` partition column). A
+micro-batch reads and rewrites only the buckets its rows fall into: the touched buckets are a
+broadcast list of at most ``buckets`` values, so the scan of the stored table is pruned to those
+partitions, and the merged buckets replace them with a dynamic partition overwrite. The work
+per batch therefore grows with the batch and the buckets it touches, not with the whole table.
+The merged buckets are first written to a staging folder of their own, because a query may not
+overwrite the files it reads. A batch replayed after a stop merges the same rows into buckets
+that may already hold them; keeping the newest version is idempotent, so the content is the
+same, and the stream resumes from its checkpoint without losing or double-counting rows.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.core import keep_first
-from starloom.sources.warehouse import read_table, write_table
 
 CURRENT_TABLE = "current_bookings"
+# Hash buckets of the current-booking table. Size them so one bucket holds what one task can
+# sort comfortably at the expected table size (for example a few hundred at billions of rows).
+DEFAULT_BUCKETS = 16
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:
@@ -26,18 +37,38 @@ def newest_versions(rows: DataFrame) -> DataFrame:
     return keep_first(rows, "work_time_id", order)
 
 
-def upsert_batch(spark: SparkSession, table_root: str, batch: DataFrame) -> None:
-    """Merge one micro-batch into the current-booking table and publish the new version."""
-    stored = read_table(spark, table_root, CURRENT_TABLE)
-    incoming = newest_versions(batch)
-    merged = incoming if stored is None else newest_versions(stored.unionByName(incoming))
-    # The new version is computed from the old one; it is written to a fresh folder and only
-    # then made live, so the folder being read is never overwritten.
-    write_table(merged, table_root, CURRENT_TABLE)
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return fs.exists(p)
+
+
+def upsert_batch(spark: SparkSession, table_root: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    """Merge one micro-batch into the buckets of the current-booking table it touches."""
+    table = f"{table_root}/{CURRENT_TABLE}"
+    bucket = F.pmod(F.xxhash64("work_time_id"), F.lit(buckets)).cast("int")
+    incoming = newest_versions(batch).withColumn("bucket", bucket)
+    if _exists(spark, table):
+        touched = F.broadcast(incoming.select("bucket").distinct())
+        stored = spark.read.parquet(table).join(touched, "bucket", "left_semi")
+        merged = newest_versions(stored.unionByName(incoming))
+    else:
+        merged = incoming
+    staged = f"{table_root}/_staging/{CURRENT_TABLE}-{uuid.uuid4().hex}"
+    merged.write.mode("errorifexists").partitionBy("bucket").parquet(staged)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table))
+    fs, p = _fs(spark, staged)
+    fs.delete(p, True)
 
 
 def start_upsert(spark: SparkSession, source_path: str, schema, table_root: str, checkpoint: str,
-                 files_per_batch: int = 1):
+                 files_per_batch: int = 1, buckets: int = DEFAULT_BUCKETS):
     """Start the stream from ``source_path`` (Parquet files) into the current-booking table."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if os.path.isfile(source_path):
@@ -46,17 +77,26 @@ def start_upsert(spark: SparkSession, source_path: str, schema, table_root: str,
         source_path = os.path.dirname(source_path)
     stream = reader.parquet(source_path)
     return (stream.writeStream
-            .foreachBatch(lambda df, batch_id: upsert_batch(spark, table_root, df))
+            .foreachBatch(lambda df, batch_id: upsert_batch(spark, table_root, df, buckets))
             .option("checkpointLocation", checkpoint)
             .trigger(availableNow=True)
             .start())
 
 
-def run_upsert(spark: SparkSession, source_path: str, schema, work_root: str) -> DataFrame:
+def current_table(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The current-booking table without its bucket column, or None before the first batch."""
+    table = f"{table_root}/{CURRENT_TABLE}"
+    if not _exists(spark, table):
+        return None
+    return spark.read.parquet(table).drop("bucket")
+
+
+def run_upsert(spark: SparkSession, source_path: str, schema, work_root: str,
+               buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Run the stream over everything available and return the current-booking table."""
-    table_root = os.path.join(work_root, "tables")
-    query = start_upsert(spark, source_path, schema, table_root, os.path.join(work_root, "checkpoint"))
+    table_root = f"{work_root}/tables"
+    query = start_upsert(spark, source_path, schema, table_root, f"{work_root}/checkpoint", buckets=buckets)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return read_table(spark, table_root, CURRENT_TABLE)
+    return current_table(spark, table_root)
