@@ -13,7 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import audit, budget, calendar, capacity, issues, ledger, people, planning, projects, worklogs
+from starloom.plans import (audit, budget, calendar, capacity, issues, ledger, people, planning, projects, views,
+                            worklogs)
 from starloom.session import scratch_path
 from starloom.sources.tables import SourceTables, table_path
 from starloom.operators.merge import scd1_merge
@@ -429,3 +430,30 @@ def project_budget(spark: SparkSession, source_dir: str) -> DataFrame:
 def budget_remaining(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _src(spark, source_dir)
     return budget.budget_remaining(_open_projects(t), _project_budget(t), _priced_bookings(t))
+
+
+# --- reporting views ----------------------------------------------------------------------------
+
+def project_roles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Who holds which role on which project, with the role's name and the hourly rates."""
+    t = _src(spark, source_dir)
+    rows = projects.assignment_batch(t("assignments"), t("pm_persons"), t("pm_projects"))
+    return views.project_roles(rows, projects.role_dimension(t("assignments")))
+
+
+def users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Conformed users with a tracker account, with names, team and region."""
+    t = _src(spark, source_dir)
+    return views.users(people.user_dimension(t("pm_persons"), t("tracker_worklogs")), t("pm_persons"))
+
+
+def capacity_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily capacity of 2023 and 2024 with the day and its ISO week label, for the planning cube."""
+    return views.capacity_days(_daily_capacity(_src(spark, source_dir)))
+
+
+def user_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planning users with names and a sort key that lists tracker users first."""
+    t = _src(spark, source_dir)
+    return views.user_attributes(people.plan_users(t("pm_persons")),
+                                 people.user_dimension(t("pm_persons"), t("tracker_worklogs")), t("pm_persons"))
