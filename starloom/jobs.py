@@ -457,3 +457,9 @@ def user_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _src(spark, source_dir)
     return views.user_attributes(people.plan_users(t("pm_persons")),
                                  people.user_dimension(t("pm_persons"), t("tracker_worklogs")), t("pm_persons"))
+
+
+def dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reporting calendar with year-quarter, month initial and the covering sprint of each day."""
+    t = _src(spark, source_dir)
+    return views.dates(calendar.date_dimension(t("holiday_lists")), issues.sprint_dimension(t("tracker_issues")))
