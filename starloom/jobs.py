@@ -26,6 +26,20 @@ def _src(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
 
 
+def _state_root(spark: SparkSession, source_dir: str) -> str:
+    """Folder of the tables that loads merge into, one per source folder.
+
+    Merging loads (staged balances, edges, error lists, the audit, the issue dimension) read the
+    previous version of their table from here, so loads of different sources never mix.
+    """
+    source_id = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{warehouse_root(spark)}/sources/{source_id}"
+
+
+def _load_time() -> dt.datetime:
+    return dt.datetime.now().replace(microsecond=0)
+
+
 # --- bookings ----------------------------------------------------------------------------------
 
 def pm_worklog_load(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -208,10 +222,16 @@ def collapse_duplicate_projects(spark: SparkSession, source_dir: str) -> DataFra
 # --- issues -------------------------------------------------------------------------------------
 
 def issue_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Issues after one load into an empty issue dimension, vanished recent issues soft-deleted."""
+    """Newest issue rows merged into the issue dimension, vanished recent issues soft-deleted; written.
+
+    The previous version of the dimension (same source) is the merge target, so deleted issues
+    stay deleted on later loads.
+    """
     t = _src(spark, source_dir)
-    return issues.issue_dimension(t("tracker_issues")).select(
-        *issues.ISSUE_COLUMNS, F.col("is_deleted").alias("deleted"))
+    root = _state_root(spark, source_dir)
+    target = read_table(spark, root, "issue_dimension")
+    merged = publish(issues.issue_dimension(t("tracker_issues"), target), "issue_dimension", root=root)
+    return merged.select(*issues.ISSUE_COLUMNS, F.col("is_deleted").alias("deleted"))
 
 
 def sprint_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -322,8 +342,13 @@ def daily_plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def unmapped_plan_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """State of the plan-code error list after every export, upserted into the error table by code."""
     t = _src(spark, source_dir)
-    return planning.unmapped_plan_codes(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+    errors = planning.unmapped_plan_codes(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+    root = _state_root(spark, source_dir)
+    stored = publish(planning.upsert_errors(read_table(spark, root, "plan_code_errors"), errors),
+                     "plan_code_errors", root=root)
+    return stored.join(errors.select("ref_code"), "ref_code", "left_semi")
 
 
 # --- ledger -------------------------------------------------------------------------------------
@@ -338,11 +363,21 @@ def _account_edges(t: SourceTables) -> DataFrame:
 
 
 def account_edges(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _account_edges(_src(spark, source_dir))
+    """Report-line edges, synced into the edge table (vanished edges flagged deleted); live edges."""
+    root = _state_root(spark, source_dir)
+    synced = publish(ledger.sync_edges(read_table(spark, root, "account_edges"), _account_edges(_src(spark, source_dir)),
+                                       _load_time()), "account_edges", root=root)
+    return synced.where(~F.col("is_deleted")).select("parent_account", "child_account")
 
 
 def ledger_actuals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ledger.ledger_actuals(_src(spark, source_dir)("ledger_lines"))
+    """Balances of the loaded files staged into the balance table; the loaded files' live rows."""
+    batch = ledger.ledger_actuals(_src(spark, source_dir)("ledger_lines"))
+    root = _state_root(spark, source_dir)
+    staged = publish(ledger.stage_balances(read_table(spark, root, "ledger_actuals"), batch, _load_time()),
+                     "ledger_actuals", root=root)
+    return staged.where(~F.col("is_deleted")).join(batch.select("file_name").distinct(), "file_name", "left_semi") \
+        .select("file_name", "month_key", "account", "balance")
 
 
 def account_structure(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,10 +394,11 @@ def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     t = _src(spark, source_dir)
     batch = audit.duplicate_key_audit({name: t(name) for name in audit.AUDITED_KEYS})
-    target = read_table(spark, warehouse_root(spark), "duplicate_key_audit")
+    root = _state_root(spark, source_dir)
+    target = read_table(spark, root, "duplicate_key_audit")
     merged = scd1_merge(target, batch, ["table_name"], ["duplicated_keys", "covered_rows"], dt.datetime.now(),
                         sk=None, name="duplicate_key_audit", soft_delete=True, delete_missing=True, revive=True)
-    stored = publish(merged, "duplicate_key_audit")
+    stored = publish(merged, "duplicate_key_audit", root=root)
     return stored.where(~F.col("is_deleted")).select("table_name", "duplicated_keys", "covered_rows")
 
 

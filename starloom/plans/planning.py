@@ -200,6 +200,14 @@ def unmapped_plan_codes(cells: DataFrame, projects: DataFrame, persons: DataFram
         "ref_code", (F.col("last_failed") == F.col("__newest")).alias("is_open"), "first_failed", "last_failed")
 
 
+def upsert_errors(target: DataFrame | None, errors: DataFrame) -> DataFrame:
+    """Error table upserted by code: codes in ``errors`` take their new state, others stay."""
+    if target is None:
+        return errors
+    return target.select(*errors.columns).join(errors.select("ref_code"), "ref_code", "left_anti") \
+        .unionByName(errors)
+
+
 def track_unmapped(errors: DataFrame | None, failing: DataFrame, export_date) -> DataFrame:
     """One incremental step of the error list: open, close and reopen entries for one export.
 

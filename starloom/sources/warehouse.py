@@ -83,7 +83,7 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def publish(df: DataFrame, name: str, partition_by: list[str] | None = None,
-            sort_within: list[str] | None = None) -> DataFrame:
+            sort_within: list[str] | None = None, root: str | None = None) -> DataFrame:
     """Write ``df`` as the new live version of warehouse table ``name`` and return that table.
 
     Readers of the returned DataFrame scan the written columnar files, not the lineage that
@@ -91,4 +91,4 @@ def publish(df: DataFrame, name: str, partition_by: list[str] | None = None,
     lost executor costs a re-read instead of a recomputation from the raw extracts.
     """
     spark = df.sparkSession
-    return spark.read.parquet(write_table(df, warehouse_root(spark), name, partition_by, sort_within))
+    return spark.read.parquet(write_table(df, root or warehouse_root(spark), name, partition_by, sort_within))
