@@ -17,7 +17,7 @@ from starloom.plans import (audit, budget, calendar, capacity, issues, ledger, p
                             worklogs)
 from starloom.session import scratch_path
 from starloom.sources.tables import SourceTables, table_path
-from starloom.operators.merge import scd1_merge
+from starloom.operators.merge import replace_window, scd1_merge
 from starloom.sources.warehouse import publish, read_table, warehouse_root
 from starloom.streaming import bookings as bookings_stream
 
@@ -43,10 +43,18 @@ def _load_time() -> dt.datetime:
 # --- bookings ----------------------------------------------------------------------------------
 
 def pm_worklog_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bookings of the two-month reload window, newest version per booking, with lookups; written."""
+    """Bookings of the two-month reload window, newest version per booking, with lookups.
+
+    Stored bookings dated on or after the window start are replaced by the whole batch in one
+    new table version, so a rerun after a stop leaves the same table. Returns the window's rows.
+    """
     t = _src(spark, source_dir)
-    return publish(worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=2),
-                   "pm_worklog")
+    batch = worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=2)
+    start = worklogs.window_start_key(months=2)
+    root = _state_root(spark, source_dir)
+    stored = publish(replace_window(read_table(spark, root, "pm_worklog"), batch, "date_key", start), "pm_worklog",
+                     root=root)
+    return stored.where(F.col("date_key") >= start)
 
 
 def pm_worklog_load_long(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -181,18 +189,29 @@ def project_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def budget_fact(spark: SparkSession, source_dir: str) -> DataFrame:
-    return projects.budget_fact(_src(spark, source_dir)("pm_projects")).select("project_id", "budget")
+    """Budgets upserted by project into the budget table; a budget whose field went missing stays."""
+    root = _state_root(spark, source_dir)
+    merged = projects.budget_fact(_src(spark, source_dir)("pm_projects"), read_table(spark, root, "budget_fact"),
+                                  _load_time())
+    return publish(merged, "budget_fact", root=root).select("project_id", "budget")
 
 
 def invoice_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Invoices merged by invoice id into the invoice table."""
     t = _src(spark, source_dir)
-    return projects.invoice_fact(t("invoices"), t("pm_projects")).select(*projects.INVOICE_COLUMNS)
+    root = _state_root(spark, source_dir)
+    merged = projects.invoice_fact(t("invoices"), t("pm_projects"), read_table(spark, root, "invoice_fact"),
+                                   _load_time())
+    return publish(merged, "invoice_fact", root=root).select(*projects.INVOICE_COLUMNS)
 
 
 def assignment_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Assignments merged by resource id into the assignment table."""
     t = _src(spark, source_dir)
-    return projects.assignment_fact(t("assignments"), t("pm_persons"), t("pm_projects")) \
-        .select(*projects.ASSIGNMENT_COLUMNS)
+    root = _state_root(spark, source_dir)
+    merged = projects.assignment_fact(t("assignments"), t("pm_persons"), t("pm_projects"),
+                                      read_table(spark, root, "assignment_fact"), _load_time())
+    return publish(merged, "assignment_fact", root=root).select(*projects.ASSIGNMENT_COLUMNS)
 
 
 def role_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -354,7 +373,12 @@ def unmapped_plan_codes(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- ledger -------------------------------------------------------------------------------------
 
 def ledger_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return ledger.ledger_accounts(_src(spark, source_dir)("ledger_lines"))
+    """Ledger accounts merged by code into the account table, keeping the hand-kept reporting name."""
+    batch = ledger.ledger_accounts(_src(spark, source_dir)("ledger_lines"))
+    root = _state_root(spark, source_dir)
+    merged = publish(ledger.account_table(read_table(spark, root, "ledger_accounts"), batch, _load_time()),
+                     "ledger_accounts", root=root)
+    return merged.join(batch.select("account"), "account", "left_semi").select("account", "account_name", "is_leaf")
 
 
 def _account_edges(t: SourceTables) -> DataFrame:

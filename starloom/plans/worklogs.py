@@ -69,6 +69,12 @@ def pm_worklog_batch(bookings: DataFrame, projects: DataFrame, persons: DataFram
     return shape_bookings(cur, projects, persons, COMMENT_LEN).drop("work_date")
 
 
+def window_start_key(months: int, as_of: dt.date = DEFAULT_AS_OF) -> int:
+    """Date key of the first day of the month ``months`` months before ``as_of``."""
+    y, m = divmod(as_of.year * 12 + as_of.month - 1 - months, 12)
+    return y * 10000 + (m + 1) * 100 + 1
+
+
 def pm_worklog_archive(bookings: DataFrame, projects: DataFrame, persons: DataFrame,
                        before: dt.date = ARCHIVE_BEFORE) -> DataFrame:
     """Archive of bookings dated before ``before``, with comments kept up to 950 characters."""
