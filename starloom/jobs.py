@@ -71,8 +71,10 @@ def pm_worklog_archive(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def tracker_worklog_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Initial load of the tracker worklog table: whole minutes and comment text, all rows replaced."""
     t = _src(spark, source_dir)
-    return worklogs.tracker_worklog_load(t("tracker_worklogs"), t("tracker_issues")).drop("author_email")
+    rows = worklogs.tracker_worklog_load(t("tracker_worklogs"), t("tracker_issues")).drop("author_email")
+    return publish(rows, "tracker_worklog", root=_state_root(spark, source_dir))
 
 
 def reconcile_worklogs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,8 +98,12 @@ def user_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def work_pattern_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _src(spark, source_dir)
-    return people.work_pattern_dimension(t("work_calendars"))
+    """Weekday minutes per work calendar, merged by calendar id (updated when any minute changes)."""
+    batch = people.work_pattern_dimension(_src(spark, source_dir)("work_calendars"))
+    root = _state_root(spark, source_dir)
+    merged = scd1_merge(read_table(spark, root, "work_pattern_dimension"), batch, ["calendar_id"], batch.columns[1:],
+                        _load_time(), sk=None, name="work_pattern_dimension")
+    return publish(merged, "work_pattern_dimension", root=root).select(*batch.columns)
 
 
 def work_pattern_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -111,9 +117,11 @@ def holiday_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def absence_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """HR absences after one load into an empty absence table."""
+    """HR absences merged into the absence table, with soft delete and revival in the reload window."""
     t = _src(spark, source_dir)
-    return people.absence_load(t("absences"), t("pm_persons")).select(*people.ABSENCE_COLUMNS)
+    root = _state_root(spark, source_dir)
+    merged = people.absence_load(t("absences"), t("pm_persons"), read_table(spark, root, "absence_load"))
+    return publish(merged, "absence_load", root=root).select(*people.ABSENCE_COLUMNS)
 
 
 def plan_users(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -266,7 +274,9 @@ def tracker_project_dimension(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def issue_effort_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    return issues.issue_effort_load(_src(spark, source_dir)("tracker_issues"))
+    """Initial load of the issue effort table: every sprint-planned issue, all rows replaced."""
+    return publish(issues.issue_effort_load(_src(spark, source_dir)("tracker_issues")), "issue_effort",
+                   root=_state_root(spark, source_dir))
 
 
 def issue_ancestors(spark: SparkSession, source_dir: str) -> DataFrame:
