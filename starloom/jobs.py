@@ -89,7 +89,8 @@ def reconcile_worklogs(spark: SparkSession, source_dir: str) -> DataFrame:
 def person_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     """PM staff after one load into an empty person dimension, with the unknown member."""
     t = _src(spark, source_dir)
-    return publish(people.person_dimension(t("pm_persons")), "person_dimension").select(*people.PERSON_COLUMNS)
+    return publish(people.person_dimension(t("pm_persons")), "person_dimension",
+                   not_null=("person_id", "sk"), unique=(("person_id",), ("sk",))).select(*people.PERSON_COLUMNS)
 
 
 def user_dimension(spark: SparkSession, source_dir: str) -> DataFrame:

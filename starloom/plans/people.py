@@ -46,6 +46,11 @@ def person_dimension(persons: DataFrame, target: DataFrame | None = None, as_of=
         "hash_key": None, "hash_value": None, "insert_ts": None, "update_ts": None})
 
 
+def active_people(persons: DataFrame) -> DataFrame:
+    """Staff without a leave date (empty or missing ``date_of_leaving``)."""
+    return persons.where(F.coalesce(F.trim("date_of_leaving"), F.lit("")) == "")
+
+
 # --- user dimension -----------------------------------------------------------------------------
 
 def tracker_users(worklogs: DataFrame) -> DataFrame:

@@ -59,6 +59,11 @@ def project_dimension(projects: DataFrame, persons: DataFrame, target: DataFrame
     return ensure_unknown_member(merged, "project_id", PROJECT_UNKNOWN)
 
 
+def running_projects(projects: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Projects ending strictly after ``as_of``; a project without an end date is running."""
+    return projects.where(F.col("end_date").isNull() | (F.col("end_date") > F.lit(as_of).cast("date")))
+
+
 def budget_batch(projects: DataFrame) -> DataFrame:
     """Budget per project from its first custom field named exactly ``Budget``."""
     p = first_project_rows(projects)

@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.merge import ACTION
+from starloom.operators.quality import check_constraints
 from starloom.session import checkpoint_root
 
 MARKER = "_commit-"
@@ -83,12 +84,16 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def publish(df: DataFrame, name: str, partition_by: list[str] | None = None,
-            sort_within: list[str] | None = None, root: str | None = None) -> DataFrame:
+            sort_within: list[str] | None = None, root: str | None = None,
+            not_null: tuple[str, ...] = (), unique: tuple[tuple[str, ...], ...] = ()) -> DataFrame:
     """Write ``df`` as the new live version of warehouse table ``name`` and return that table.
 
-    Readers of the returned DataFrame scan the written columnar files, not the lineage that
+    Declared ``not_null`` columns and ``unique`` keys are checked first; a violation fails the
+    load before anything is written. Readers of the returned DataFrame scan the written columnar
+    files, not the lineage that
     produced them: several views built on one published intermediate compute it once, and a
     lost executor costs a re-read instead of a recomputation from the raw extracts.
     """
     spark = df.sparkSession
+    check_constraints(df, name, not_null, unique)
     return spark.read.parquet(write_table(df, root or warehouse_root(spark), name, partition_by, sort_within))
