@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starloom.plans import (audit, budget, calendar, capacity, issues, ledger, people, planning, projects, views,
                             worklogs)
 from starloom.session import scratch_path
+from starloom.functions.keys import UNKNOWN_ID
 from starloom.sources.tables import SourceTables, table_path
 from starloom.operators.merge import replace_window, scd1_merge
 from starloom.sources.warehouse import publish, read_table, warehouse_root
@@ -86,11 +87,19 @@ def reconcile_worklogs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # --- people and calendars -----------------------------------------------------------------------
 
+def _known_members(dim: DataFrame | None, key: str) -> DataFrame | None:
+    """A stored dimension without its unknown member, as the target of the next merge."""
+    return None if dim is None else dim.where(F.col(key) != UNKNOWN_ID)
+
+
 def person_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """PM staff after one load into an empty person dimension, with the unknown member."""
+    """PM staff merged into the person dimension (surrogate keys kept), unknown member ensured; written."""
     t = _src(spark, source_dir)
-    return publish(people.person_dimension(t("pm_persons")), "person_dimension",
-                   not_null=("person_id", "sk"), unique=(("person_id",), ("sk",))).select(*people.PERSON_COLUMNS)
+    root = _state_root(spark, source_dir)
+    target = _known_members(read_table(spark, root, "person_dimension"), "person_id")
+    merged = people.person_dimension(t("pm_persons"), target, _load_time())
+    return publish(merged, "person_dimension", root=root, not_null=("person_id", "sk"),
+                   unique=(("person_id",), ("sk",))).select(*people.PERSON_COLUMNS)
 
 
 def user_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -192,9 +201,14 @@ def team_capacity(spark: SparkSession, source_dir: str) -> DataFrame:
 # --- projects -----------------------------------------------------------------------------------
 
 def project_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Projects after one load into an empty project dimension, with the unknown member."""
+    """Projects merged into the project dimension (surrogate keys and first-insert times kept),
+    unknown member ensured; written."""
     t = _src(spark, source_dir)
-    return projects.project_dimension(t("pm_projects"), t("pm_persons")).select(*projects.PROJECT_COLUMNS)
+    root = _state_root(spark, source_dir)
+    target = _known_members(read_table(spark, root, "project_dimension"), "project_id")
+    merged = projects.project_dimension(t("pm_projects"), t("pm_persons"), target, _load_time())
+    return publish(merged, "project_dimension", root=root, not_null=("project_id", "sk"),
+                   unique=(("project_id",), ("sk",))).select(*projects.PROJECT_COLUMNS)
 
 
 def budget_fact(spark: SparkSession, source_dir: str) -> DataFrame:
