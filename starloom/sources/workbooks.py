@@ -88,8 +88,22 @@ def _cell_value(c, shared: list[str]) -> tuple[str | None, bool]:
     return v.text, False
 
 
+class UnreadableWorkbook(ValueError):
+    """A file in a workbook folder is not a readable ``.xlsx`` archive."""
+
+
 def workbook_file_cells(name: str, content: bytes, sheets: set[str] | None = None) -> Iterator[tuple]:
-    """Cells of one workbook as (file, sheet, row, col, value, is_text) tuples."""
+    """Cells of one workbook as (file, sheet, row, col, value, is_text) tuples.
+
+    A file that is not a readable workbook fails with :class:`UnreadableWorkbook` naming it.
+    """
+    try:
+        yield from _file_cells(name, content, sheets)
+    except (zipfile.BadZipFile, KeyError, ElementTree.ParseError) as exc:
+        raise UnreadableWorkbook(f"unreadable workbook {name}: {exc}") from exc
+
+
+def _file_cells(name: str, content: bytes, sheets: set[str] | None) -> Iterator[tuple]:
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         shared = _shared_strings(zf)
         for sheet_name, part in _sheet_parts(zf):

@@ -6,11 +6,12 @@ import io
 import os
 import zipfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from starloom.operators.sheets import header_table
 from starloom.plans import staffing
-from starloom.sources.workbooks import column_number, excel_date, workbook_cells, workbook_file_cells
+from starloom.sources.workbooks import (UnreadableWorkbook, column_number, excel_date, workbook_cells,
+                                       workbook_file_cells)
 
 NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 RNS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -136,3 +137,15 @@ def test_header_table_finds_columns_by_name(spark):
     cells = [(1, 1, "Alte Projekte"), (2, 1, "B"), (2, 2, "A"), (3, 1, "b1"), (3, 2, "a1"), (5, 2, "a2")]
     got = sorted(tuple(r)[2:] for r in header_table(_cells_df(spark, cells), ["A", "B", "C"], 2).collect())
     assert got == [(3, "a1", "b1", None), (5, "a2", None, None)]
+
+
+def test_unreadable_workbook_is_named(spark, workdir):
+    with pytest.raises(UnreadableWorkbook, match="broken.xlsx"):
+        list(workbook_file_cells("broken.xlsx", b"not a zip archive"))
+    # made-up corrupt file among good ones: the folder read fails and names the file
+    with open(os.path.join(workdir, "good.xlsx"), "wb") as fh:
+        fh.write(make_workbook({"S": [(1, 1, "x")]}))
+    with open(os.path.join(workdir, "broken.xlsx"), "wb") as fh:
+        fh.write(b"not a zip archive")
+    with pytest.raises(Exception, match="unreadable workbook .*broken.xlsx"):
+        workbook_cells(spark, workdir).collect()
