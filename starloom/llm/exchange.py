@@ -21,8 +21,8 @@ BLOCK_BYTES = 8_000_000
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets of keys: a few for each shuffle partition, so that they spread evenly."""
-    return 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets of keys: one for each shuffle partition, as each block sends a row to each bucket."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def in_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -6,10 +6,12 @@ as counts and checksums, so that results stay small and can be compared.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import similar_sets, substrings
+from starloom.llm import packing, similar_sets, substrings
 
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
@@ -28,3 +30,13 @@ def repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.85 of their 4-word shingles."""
     return similar_sets.similar_documents(documents(spark, source_dir), size=4, percent=85)
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in sequences of up to 2048 tokens, with a checksum of each piece's ids.
+
+    The tokenizer is ``byte_bpe_50k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    pieces = packing.pack_documents(documents(spark, source_dir), tokenizer, capacity=2048, end_id=1)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

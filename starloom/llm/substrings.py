@@ -58,12 +58,17 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_column: str = "doc_id",
         on = cover[(start - words.first()[words.row[start]]) % period]
         return start[on], code[on]
 
-    def ask(block: int, code: np.ndarray, ids: np.ndarray) -> pa.Table:
-        """One row per bucket: each distinct code, its smallest id, and whether it has several."""
+    def ask(block: int, code: np.ndarray, ids: np.ndarray, name_first: bool) -> pa.Table:
+        """One row per bucket: each distinct code and whether several documents have it.
+
+        ``firsts`` holds the smallest id, or only the block's number where no id is needed.
+        """
         order, begins = exchange.runs(code)
         low = np.minimum.reduceat(ids[order], begins) if len(begins) else ids[:0]
         several = np.maximum.reduceat(ids[order], begins) != low if len(begins) else np.zeros(0, bool)
         code = code[order][begins]
+        if not name_first:
+            low = np.full(len(low), block)
         rows = exchange.pack(((code >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64), "bucket",
                              codes=code.view(np.int64), firsts=low, several=several)
         return pa.table([rows["bucket"], pa.array(np.full(len(rows), block, np.int32)), *rows.columns[1:]],
@@ -72,7 +77,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_column: str = "doc_id",
     def send_anchors(key: tuple, table: pa.Table) -> pa.Table:
         words, hashes, ids, _ = read(table)
         start, code = anchors(words, hashes)
-        return ask(key[0].as_py(), code, ids[words.row[start]])
+        return ask(key[0].as_py(), code, ids[words.row[start]], name_first=False)
 
     def answer(table: pa.Table) -> pa.Table:
         """To each block, those of its codes that several documents have, with the smallest id."""
@@ -98,7 +103,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, id_column: str = "doc_id",
         near = covered(len(hashes), begins, window - anchor + 1)
         start, code = ngrams(hashes, words.row, window)
         start, code = start[near[start]], code[near[start]]
-        return ask(key[0].as_py(), code, ids[words.row[start]])
+        return ask(key[0].as_py(), code, ids[words.row[start]], name_first=True)
 
     def cut(key: tuple, table: pa.Table, repeats: pa.Table) -> pa.Table:
         words, hashes, ids, records = read(table)
