@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import packing, similar_sets, substrings
+from starloom.llm import packing, personal_data, sharding, similar_sets, substrings
 
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
@@ -40,3 +40,24 @@ def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     pieces = packing.pack_documents(documents(spark, source_dir), tokenizer, capacity=2048, end_id=1)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in each document: counts and digest of the base kinds, and all spans as text."""
+    found = personal_data.find_personal_data(documents(spark, source_dir))
+    spans = F.col("personal_data")
+
+    def listed(some):
+        return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    base = [kind.name for kind in personal_data.KINDS if kind.always]
+    counts = [F.size(F.filter(spans, lambda s, name=name: s["kind"] == name)).cast("bigint").alias(f"n_{name}") for name in base]
+    return found.select("doc_id", *counts, F.sha2(listed(F.filter(spans, lambda s: s["order"] < len(base))), 256).alias("base_sha256"),
+                        listed(spans).alias("spans"))
+
+
+def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 40 shards of nearly equal bytes."""
+    placed = sharding.shard_records(documents(spark, source_dir), shards=40, overhead=16)
+    return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
+                         F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -31,7 +31,7 @@ def test_base_kinds_match_plain_expressions(spark):
     parts = ["a@b.c", "a@b.c_d@e.f", "x.@y.z.", "@", "é@é.fr", "1.2.3.4", "1.2.3.4.5.6.7.8", "999.1.1.1", "0001.2.3.255", "1.2.3",
              "4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111112", "1  2", "7", "+1 (974) 555-3436", "+49 30 12", "++1 2345678901",
              "👍", "ü", "\n", " ", "-", ".", "+", "word", "0" * 15, "12345678901234567890123"]
-    texts = [None, "", "a" * 200_000, "1" * 200_000, "1 " * 50_000, "a.b-" * 30_000, "+1" * 20_000]
+    texts = [None, "", "a" * 4000, "1" * 4000, "1 " * 2000, "a.b-" * 1000, "+1" * 2000]
     texts += ["".join(rng.choice(parts) for _ in range(rng.randrange(1, 14))) for _ in range(400)]
     docs = spark.createDataFrame([(i, t, "mine") for i, t in enumerate(texts)], "doc_id int, text string, start string")
     for row in find_personal_data(docs).collect():
@@ -39,6 +39,12 @@ def test_base_kinds_match_plain_expressions(spark):
         assert got == expected(texts[row.doc_id]), texts[row.doc_id]
 
 
+def test_long_runs_take_linear_time(spark):
+    texts = ["a" * 2_000_000, "1" * 2_000_000, "1 " * 500_000, "a.b-" * 300_000, "+1" * 300_000]
+    rows = find_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).select("personal_data").collect()
+    assert [len(r.personal_data) for r in rows] == [0] * len(texts)
+
+
 def test_checksums_and_context_of_further_kinds(spark):
     texts = ["IBAN GB82 WEST 1234 5698 7654 32.", "IBAN GB82 WEST 1234 5698 7654 33.", 'token = "2abc3ff2ca8fb1e4c565a0eb6381"',
              "commit 2abc3ff2ca8fb1e4c565a0eb6381 is in", "no data"]
