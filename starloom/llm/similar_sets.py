@@ -33,6 +33,9 @@ from starloom.llm.words import find_words, mix, ngrams, slices
 #: most (n-grams of a mean set) / share of them at once, whatever the number of documents.
 FREQUENT = 0.004
 LEAST_FREQUENT = 4
+#: Bits of the filter that picks the texts to compare. Its size is fixed; if it fills up, more texts
+#: are read than are needed, with the same result.
+FILTER_BITS = 2**25
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -181,19 +184,11 @@ def _links(spark, docs: DataFrame, first: DataFrame, size: int, percent: int, bu
             .agg(F.count("*").alias("found"), F.first("q.n").alias("n"), F.first("h.n").alias("m")))
     near = near.where(passes(F.col("n"), F.col("m"), F.col("m"), F.col("found"))).select("a", "b")
 
-    wanted = ties.join(first, "item").select("doc_id")
-
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            _, code, count = shingles(part["text"], size)
-            lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()), pa.array(code.view(np.int64)))
-            item, one = np.unique(digests(code, count), return_index=True)
-            yield pa.RecordBatch.from_arrays([pa.array(item.view(np.int64)), lists.take(pa.array(one))], ["item", "codes"])
-
-    contents = exchange.saved(docs.join(wanted, "doc_id", "left_semi").select("text")
-                              .mapInArrow(read, "item bigint, codes array<bigint>"), "contents")
-
     def check(pairs: DataFrame) -> DataFrame:
+        """Those pairs (a, b) whose sets are similar enough."""
+        pairs = exchange.saved(pairs.distinct(), "pairs")
+        ids = first.join(pairs.select(F.explode(F.array("a", "b")).alias("item")).distinct(), "item").select("doc_id")
+        contents = exchange.saved(_contents(docs, ids, size), "contents")
         a = contents.select(F.col("item").alias("a"), F.col("codes").alias("x"))
         b = contents.select(F.col("item").alias("b"), F.col("codes").alias("y"))
         both = F.size(F.array_intersect("x", "y"))
@@ -218,3 +213,25 @@ def _links(spark, docs: DataFrame, first: DataFrame, size: int, percent: int, bu
     members = placed.select("head", F.col("item").alias("b"), F.col("n").alias("m")).distinct()
     pairs = opened.join(members, "head").where(fits(F.col("n"), F.col("m"), F.col("m"))).select("a", "b")
     return links.union(check(pairs))
+
+
+def _contents(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:
+    """``item`` and ``codes`` of the documents with these ids, and of a few others."""
+    bit = F.pmod(F.xxhash64(F.col("doc_id").cast("bigint")), F.lit(FILTER_BITS))
+    mark = F.call_function("shiftleft", F.lit(1).cast("bigint"), (bit % 32).cast("int"))
+    words = ids.groupBy(F.floor(bit / 32).alias("word")).agg(F.bit_or(mark).alias("bits"))
+    found = words.toArrow()
+    wanted = np.zeros(FILTER_BITS // 32, np.uint32)
+    wanted[found["word"].to_numpy()] = found["bits"].to_numpy().astype(np.uint32)
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            place = batch["bit"].to_numpy()
+            batch = batch.filter(pa.array((wanted[place // 32] >> (place % 32).astype(np.uint32)) & 1 == 1))
+            for part in slices([batch]):
+                _, code, count = shingles(part["text"], size)
+                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(count)), pa.int32()), pa.array(code.view(np.int64)))
+                item, one = np.unique(digests(code, count), return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(item.view(np.int64)), lists.take(pa.array(one))], ["item", "codes"])
+
+    return docs.select(bit.alias("bit"), "text").mapInArrow(read, "item bigint, codes array<bigint>")
