@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import packing, personal_data, sharding, similar_sets, substrings
+from starloom.llm import cleaning, neighbours, packing, personal_data, sharding, similar_sets, substrings, toxicity
 
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
@@ -50,9 +50,11 @@ def personal_data_spans(spark: SparkSession, source_dir: str) -> DataFrame:
     def listed(some):
         return F.array_join(F.transform(some, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def count(name):
+        return F.size(F.filter(spans, lambda s: s["kind"] == name)).cast("bigint").alias(f"n_{name}")
+
     base = [kind.name for kind in personal_data.KINDS if kind.always]
-    counts = [F.size(F.filter(spans, lambda s, name=name: s["kind"] == name)).cast("bigint").alias(f"n_{name}") for name in base]
-    return found.select("doc_id", *counts, F.sha2(listed(F.filter(spans, lambda s: s["order"] < len(base))), 256).alias("base_sha256"),
+    return found.select("doc_id", *map(count, base), F.sha2(listed(F.filter(spans, lambda s: s["order"] < len(base))), 256).alias("base_sha256"),
                         listed(spans).alias("spans"))
 
 
@@ -61,3 +63,25 @@ def sharded_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     placed = sharding.shard_records(documents(spark, source_dir), shards=40, overhead=16)
     return placed.select("doc_id", "size", F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32"),
                          F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def cleaned_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line statistics of each document and whether it is kept."""
+    return cleaning.clean_documents(documents(spark, source_dir)).drop("text")
+
+
+def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from labelled documents outside the held-out fifth."""
+    docs = documents(spark, source_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.fit(docs.where(~held_out).join(labels, "doc_id"))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
+                         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector id, among all vectors."""
+    vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)

@@ -199,15 +199,13 @@ def _links(spark, docs: DataFrame, first: DataFrame, size: int, percent: int, bu
     group = components(links).withColumnsRenamed({"node": "item", "component": "head"})
     placed = shared.join(group, "item", "left").select("code", "item", "n", F.coalesce("head", "item").alias("head"))
     placed = exchange.saved(placed, "placed")
-    matrix = placed.groupBy("code", "head").agg(F.min("n").alias("low"), F.max("n").alias("high"))
-    queries = placed.withColumnRenamed("head", "own")
     bounds = placed.groupBy("head").agg(F.min("n").alias("low"), F.max("n").alias("high"), F.countDistinct("item").alias("members"))
-    found = (queries.join(matrix, "code").where((F.col("own") != F.col("head")) & fits(F.col("n"), F.col("low"), F.col("high")))
-             .groupBy("item", "own", "head").agg(F.count("*").alias("found"), F.first("n").alias("n")))
-    own = bounds.select(F.col("head").alias("own"), F.col("members").alias("own_members"))
-    opened = (found.join(bounds, "head").join(own, "own")
-              # Of two groups, the smaller one's members ask.
-              .where(F.struct("own_members", "own") < F.struct("members", "head"))
+    matrix = placed.select("code", "head").distinct().join(bounds, "head")
+    queries = placed.join(bounds.select("head", F.col("members").alias("own_members")), "head").withColumnRenamed("head", "own")
+    # Of two groups, the smaller one's members ask.
+    asks = F.struct("own_members", "own") < F.struct("members", "head")
+    opened = (queries.join(matrix, "code").where(asks & fits(F.col("n"), F.col("low"), F.col("high")))
+              .groupBy("item", "head").agg(F.count("*").alias("found"), *(F.first(c).alias(c) for c in ("n", "low", "high")))
               .where(passes(F.col("n"), F.col("low"), F.col("high"), F.col("found")))
               .select(F.col("item").alias("a"), "head", "n"))
     members = placed.select("head", F.col("item").alias("b"), F.col("n").alias("m")).distinct()
