@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import cleaning, neighbours, packing, personal_data, sharding, similar_sets, substrings, toxicity
+from starloom.llm import cleaning, language_model, neighbours, packing, personal_data, segmentation, sharding, similar_sets, substrings, toxicity
 
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
@@ -85,3 +85,14 @@ def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector id, among all vectors."""
     vectors = spark.read.parquet(f"{source_dir}/embeddings.parquet").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log-probability of each document; a seventh of the documents is held out from training."""
+    return language_model.score_texts(documents(spark, source_dir), "crc32(cast(cast(doc_id as string) as binary)) % 7 = 2")
+
+
+def segmented_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two best segmentations of each document by ``piece_bpe_32k.model`` in TOKENIZER_DIR."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return segmentation.encode_documents(documents(spark, source_dir), model, n=2)
