@@ -20,7 +20,7 @@ def german_decimal(c, precision: int = 18, scale: int = 2) -> Column:
     s = F.trim(_col(c))
     plain = F.regexp_replace(F.regexp_replace(s, r"\.", ""), ",", ".")
     return F.when(s.rlike(r"^-?\d{1,3}(\.\d{3})*(,\d+)?$|^-?\d+(,\d+)?$"),
-                  plain.try_cast(f"decimal({precision},{scale + 6})").cast(f"decimal({precision},{scale})"))
+                  plain.try_cast(f"decimal(38,{scale + 6})").try_cast(f"decimal({precision},{scale})"))
 
 
 def plain_decimal(c, precision: int = 9, scale: int = 2) -> Column:

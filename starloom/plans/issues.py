@@ -12,12 +12,11 @@ from starloom.functions.keys import MISSING_TEXT, UNKNOWN_ID, UNKNOWN_TEXT, matc
 from starloom.functions.text import seconds_to_whole_minutes, short_sprint_name
 from starloom.operators.core import keep_first
 from starloom.operators.merge import ensure_unknown_member, scd1_merge
+from starloom.operators.recursion import until_empty
 
 DEFAULT_AS_OF = dt.date(2025, 1, 6)
 # Number of sprints before the first active one that still count as recent.
 RECENT_BEFORE_ACTIVE = 2
-# Longest parent chain followed by the ancestor closure.
-MAX_CHAIN = 100
 
 ISSUE_COLUMNS = ["issue_id", "issue_key", "issue_name", "parent_issue_id", "issue_type_id", "tracker_project_id",
                  "sprint_id", "assignee_account"]
@@ -138,29 +137,24 @@ def issue_effort_load(issues: DataFrame) -> DataFrame:
         F.col("time_estimate").cast("bigint").alias("remaining"))
 
 
-def issue_ancestors(issue_dim: DataFrame, max_depth: int = MAX_CHAIN) -> DataFrame:
+def issue_ancestors(issue_dim: DataFrame) -> DataFrame:
     """Closure of the parent chain: each issue with itself (0), its parent (1) and so on.
 
     A chain follows parents that are known issues and stops before repeating a node, so cycles
-    end. Runs as one recursive query; each step joins the chain ends to their parents.
+    end. Each step joins the chain ends to their parents; chains may have any length.
     """
-    spark = issue_dim.sparkSession
-    nodes = issue_dim.select("issue_id", "parent_issue_id")
-    sql = f"""
-    WITH RECURSIVE chain(issue_id, ancestor_id, distance, path) AS (
-        SELECT issue_id, issue_id, 0, array(issue_id) FROM {{nodes}}
-        UNION ALL
-        SELECT c.issue_id, p.parent_issue_id, c.distance + 1, array_append(c.path, p.parent_issue_id)
-        FROM chain c
-        JOIN {{nodes}} p ON p.issue_id = c.ancestor_id
-        JOIN {{nodes}} q ON q.issue_id = p.parent_issue_id
-        WHERE NOT array_contains(c.path, p.parent_issue_id) AND c.distance < {int(max_depth)}
-    )
-    SELECT CAST(issue_id AS BIGINT) AS issue_id, CAST(ancestor_id AS BIGINT) AS ancestor_id,
-           CAST(distance AS INT) AS distance
-    FROM chain
-    """
-    return spark.sql(sql, nodes=nodes)
+    known = issue_dim.select(F.col("issue_id").cast("bigint").alias("issue_id"), F.col("parent_issue_id").cast("bigint").alias("parent"))
+    parents = known.join(known.select(F.col("issue_id").alias("parent")), "parent", "left_semi").select(
+        F.col("issue_id").alias("ancestor_id"), "parent")
+    first = known.select("issue_id", F.col("issue_id").alias("ancestor_id"), F.lit(0).alias("distance"),
+                         F.array("issue_id").alias("path"))
+
+    def up(chain: DataFrame) -> DataFrame:
+        return (chain.join(parents, "ancestor_id").where(~F.array_contains("path", F.col("parent")))
+                .select("issue_id", F.col("parent").alias("ancestor_id"), (F.col("distance") + 1).alias("distance"),
+                        F.array_append("path", F.col("parent")).alias("path")))
+
+    return until_empty(first, up, "issue-chains").select("issue_id", "ancestor_id", "distance")
 
 
 def project_of_issue_keys(bookings: DataFrame) -> DataFrame:

@@ -84,24 +84,9 @@ def pm_worklog_archive(bookings: DataFrame, projects: DataFrame, persons: DataFr
                      "last_changed", "minutes", "billable")
 
 
-# Rich-text comment trees are read to this depth; a walk deeper than that is not needed by
-# the documents seen (text sits at most four levels down) and deeper nodes are ignored.
-COMMENT_TREE_DEPTH = 7
-
-
-def _node_schema(depth: int) -> str:
-    if depth == 0:
-        return "struct<type:string,text:string>"
-    return f"struct<type:string,text:string,content:array<{_node_schema(depth - 1)}>>"
-
-
-def _first_text(node, depth: int):
-    """Depth-first, document-order list of text values below and including ``node``."""
-    own = F.array(node["text"])
-    if depth == 0:
-        return own
-    children = F.flatten(F.transform(F.coalesce(node["content"], F.array()), lambda c: _first_text(c, depth - 1)))
-    return F.concat(own, children)
+# A ``text`` field with its JSON string, at any depth. Quotes inside strings are escaped, so the
+# pattern can't match there; possessive quantifiers keep long texts from overflowing the stack.
+TEXT_FIELD = r'"text"\s*:\s*("(?:[^"\\]++|\\.)*+")'
 
 
 def first_comment_text(doc_col: str) -> tuple:
@@ -111,9 +96,8 @@ def first_comment_text(doc_col: str) -> tuple:
     document (comment ``N/A``); ``malformed``: the text is not JSON (comment NULL).
     """
     doc = F.col(doc_col)
-    tree = F.from_json(doc, _node_schema(COMMENT_TREE_DEPTH))
-    texts = F.filter(_first_text(tree, COMMENT_TREE_DEPTH), lambda t: t.isNotNull())
-    first = F.try_element_at(texts, F.lit(1))
+    found = F.nullif(F.regexp_extract(doc, TEXT_FIELD, 1), F.lit(""))
+    first = F.from_json(F.concat(F.lit("["), found, F.lit("]")), "array<string>")[0]
     valid = F.try_parse_json(doc).isNotNull()
     state = (F.when(doc.isNull(), F.lit("none"))
              .when(~valid, F.lit("malformed"))

@@ -28,7 +28,7 @@ def json_records(spark: SparkSession, path: str, record_schema: T.StructType | s
     array is wrapped in an object), with ``file`` and 1-based ``record_no``.
 
     Each file is read whole as one document and parsed with ``from_json``, so its records keep
-    their document order; a document that does not parse gives no records.
+    their document order. A document that does not parse fails the read and is named in the error.
     """
     if isinstance(record_schema, str):
         record_schema = T._parse_datatype_string(record_schema)
@@ -39,7 +39,9 @@ def json_records(spark: SparkSession, path: str, record_schema: T.StructType | s
     else:
         wrapped = T.StructType([T.StructField(array_field, T.ArrayType(record_schema))])
         records = F.from_json("value", wrapped)[array_field]
-    docs = text.select(F.col("_metadata.file_path").alias("file"), records.alias("records"))
+    file = F.col("_metadata.file_path")
+    parsed = F.when(F.try_parse_json("value").isNull(), F.raise_error(F.concat(F.lit("not a JSON document: "), file))).otherwise(records)
+    docs = text.select(file.alias("file"), parsed.alias("records"))
     rows = docs.select("file", F.posexplode("records").alias("pos", "r"))
     return rows.select("file", (F.col("pos") + 1).cast("bigint").alias("record_no"), "r.*")
 
