@@ -75,7 +75,7 @@ def toxic_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = documents(spark, source_dir)
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit(docs.where(~held_out).join(labels, "doc_id"))
+    model = toxicity.fit(docs.where(~held_out), labels.where(~held_out))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))

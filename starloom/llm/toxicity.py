@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.words import Words, find_words, slices, span_hashes
 
-#: Labelled texts used at most, chosen by a hash of their text.
+#: Labels used at most, which also bounds what is broadcast.
 LABELLED = 40_000
 #: One of so many labelled texts fits the curve; the others are counted.
 CURVE_SHARE = 5
@@ -94,15 +94,18 @@ def _clear(counts: np.ndarray, rate: float) -> np.ndarray:
     return np.abs(counts[:, 1] - expected) > CLEAR * np.sqrt(expected * (1 - rate) + 1)
 
 
-def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "toxic") -> ToxicityModel:
-    """A model from texts labelled 1 (toxic) or 0; rows with another label or without text don't count.
+def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+        label_column: str = "toxic") -> ToxicityModel:
+    """A model from the texts of ``docs`` that ``labels`` marks 1 (toxic) or 0, by id.
 
-    At most ``LABELLED`` texts are used. Without both labels every text scores the share of label 1.
+    At most ``LABELLED`` labels are used, chosen by a hash of the id. Other labels and null texts don't
+    count. Without any labelled text every text gets the same low score.
     """
-    key = F.xxhash64(F.col(text_column))
-    sample = (labelled.where(F.col(label_column).isin(0, 1) & F.col(text_column).isNotNull())
-              .select(key.alias("key"), F.col(text_column).alias("text"), F.col(label_column).cast("int").alias("label"))
-              .where(F.pmod("key", F.lit(1_000_003)) < F.lit(_share(labelled) * 1_000_003)))
+    chosen = (labels.where(F.col(label_column).isin(0, 1) & F.col(id_column).isNotNull())
+              .select(F.col(id_column).alias("id"), F.col(label_column).cast("int").alias("label"))
+              .orderBy(F.xxhash64("id"), "id", "label").limit(LABELLED))
+    texts = docs.where(F.col(text_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    sample = texts.join(F.broadcast(chosen), "id").withColumn("key", F.xxhash64("text"))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -130,10 +133,6 @@ def fit(labelled: DataFrame, text_column: str = "text", label_column: str = "tox
     return ToxicityModel(model.words, model.word_evidence, model.beginnings, model.beginning_evidence, offset, slope)
 
 
-def _share(labelled: DataFrame) -> float:
-    return min(1.0, LABELLED / max(labelled.count(), 1))
-
-
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Offset and slope of a logistic curve by Newton's method, with a weak pull of the slope to 0."""
     if not len(x):

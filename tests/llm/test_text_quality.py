@@ -35,10 +35,10 @@ def test_toxicity_separates_labelled_texts(spark):
 
     rows = [(i, text(i % 4 == 0), int(i % 4 == 0)) for i in range(800)]
     docs = spark.createDataFrame([*rows, (900, None, 0), (901, "", None)], "doc_id int, text string, toxic int")
-    scored = toxicity.score_toxicity(docs, toxicity.fit(docs.where("doc_id < 600"))).collect()
+    scored = toxicity.score_toxicity(docs, toxicity.fit(docs.where("doc_id < 600"), docs)).collect()
     right = [(r.toxicity >= 0.5) == (r.toxic == 1) for r in scored if 600 <= r.doc_id < 900]
     assert len(scored) == 802 and sum(right) > 0.97 * len(right)
-    assert toxicity.fit(docs.limit(0)).words.size == 0
+    assert toxicity.fit(docs.limit(0), docs).words.size == 0
 
 
 def test_nearest_vectors(spark):
