@@ -24,7 +24,7 @@ def _with_length(docs: DataFrame, columns: list[str]) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents whose toxicity stays below 0.5, by a model of the labelled documents."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").select("doc_id", "toxic")
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     score = "toxicity of the text"
     return toxicity.score_toxicity(docs, model, score_column=score).where(F.col(score) < 0.5).drop(score)
 
