@@ -31,6 +31,21 @@ def parse_iso_date(c) -> Column:
     return F.when(s.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(s, "yyyy-MM-dd"))
 
 
+def period_days(c) -> tuple[Column, Column]:
+    """First and last day of a period written ``yyyy-Www`` (ISO week), ``yyyy-MM`` or ``yyyy-MM-dd``.
+
+    Any other text, and weeks or months that don't exist, give NULL.
+    """
+    s = _col(c)
+    monday = F.date_add(week_monday(F.try_to_date(F.concat(F.substring(s, 1, 4), F.lit("-01-04")), "yyyy-MM-dd")),
+                        (F.substring(s, 7, 2).try_cast("int") - 1) * 7)
+    week = s.rlike(r"^\d{4}-W\d{2}\z")
+    month = s.rlike(r"^\d{4}-\d{2}\z")
+    first = (F.when(week, F.when(iso_week_label(monday) == s, monday))
+             .when(month, F.try_to_date(F.concat(s, F.lit("-01")), "yyyy-MM-dd")).otherwise(parse_iso_date(s)))
+    return first, F.when(week, F.date_add(first, 6)).when(month, F.last_day(first)).otherwise(first)
+
+
 def date_as_written(c) -> Column:
     """Date part of ISO text with an offset, as written (the offset is not applied)."""
     return parse_iso_date(F.substring(_col(c), 1, 10))

@@ -13,12 +13,12 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import (audit, budget, calendar, capacity, issues, ledger, people, planning, projects, views,
-                            worklogs)
+from starloom.plans import (audit, budget, calendar, capacity, issues, ledger, people, planning, projects, tasks,
+                            views, worklogs)
 from starloom.session import scratch_path
-from starloom.functions.keys import UNKNOWN_ID
+from starloom.functions.keys import UNKNOWN_ID, UNKNOWN_TEXT
 from starloom.sources.tables import SourceTables, table_path
-from starloom.operators.merge import replace_window, scd1_merge
+from starloom.operators.merge import ensure_unknown_member, replace_window, scd1_merge
 from starloom.sources.warehouse import publish, read_table, warehouse_root
 from starloom.streaming import bookings as bookings_stream
 
@@ -127,10 +127,15 @@ def holiday_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def absence_load(spark: SparkSession, source_dir: str) -> DataFrame:
-    """HR absences merged into the absence table, with soft delete and revival in the reload window."""
+    """HR absences merged into the absence table, with soft delete and revival in the reload window.
+
+    Rows whose dates are unreadable or reversed go to the table ``absence_quarantine``.
+    """
     t = _src(spark, source_dir)
     root = _state_root(spark, source_dir)
-    merged = people.absence_load(t("absences"), t("pm_persons"), read_table(spark, root, "absence_load"))
+    publish(people.absence_rows(t("absences"))[1], "absence_quarantine", root=root)
+    merged = people.absence_load(t("absences"), t("pm_persons"), read_table(spark, root, "absence_load"),
+                                 load_time=_load_time())
     return publish(merged, "absence_load", root=root).select(*people.ABSENCE_COLUMNS)
 
 
@@ -257,10 +262,58 @@ def project_staff(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def collapse_duplicate_projects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bookings repointed to one key per project after a load that gave repeated projects several keys."""
     t = _src(spark, source_dir)
     return projects.collapse_duplicate_projects(t("pm_projects"), worklogs.current_bookings(t("pm_bookings")))
 
 
+# --- tasks, tracker accounts and categories ------------------------------------------------------
+
+def _merged(spark: SparkSession, source_dir: str, name: str, batch: DataFrame, key: list[str], unknown=None,
+            sk: str | None = "sk") -> DataFrame:
+    """Merge a batch into its stored table, with the unknown member if ``unknown`` gives its id."""
+    root = _state_root(spark, source_dir)
+    target = read_table(spark, root, name)
+    if unknown is not None and target is not None:
+        target = target.where(F.col(key[0]) != unknown)
+    merged = scd1_merge(target, batch, key, [c for c in batch.columns if c not in key], _load_time(), sk=sk, name=name)
+    if unknown is not None:
+        texts = {c: UNKNOWN_TEXT for c in batch.columns if c not in key}
+        merged = ensure_unknown_member(merged, key, texts | ({sk: UNKNOWN_ID} if sk else {}), unknown)
+    return publish(merged, name, root=root).select(*batch.columns)
+
+
+def task_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Project tasks with parent and, on leaves only, planned hours; merged by task, keys kept."""
+    t = _src(spark, source_dir)
+    return _merged(spark, source_dir, "task_dimension", tasks.task_batch(t("project_tasks"), t("pm_projects")), ["task_id"])
+
+
+def task_effort_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Actual, planned and estimated effort per task, merged by task."""
+    batch = tasks.task_effort_batch(_src(spark, source_dir)("project_tasks"))
+    return _merged(spark, source_dir, "task_effort", batch, ["task_id"], sk=None)
+
+
+def budget_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Budget value per project, property, cost type and investment type, merged by these four."""
+    t = _src(spark, source_dir)
+    batch = tasks.budget_value_batch(t("project_tasks"), t("pm_projects"))
+    return _merged(spark, source_dir, "budget_values", batch, tasks.BUDGET_KEY, sk=None)
+
+
+def tracker_user_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tracker accounts with display name and e-mail, merged by account, keys kept."""
+    batch = tasks.tracker_user_batch(_src(spark, source_dir)("tracker_users"))
+    return _merged(spark, source_dir, "tracker_user_dimension", batch, ["account_id"], UNKNOWN_TEXT)
+
+
+def project_category_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Categories of tracker projects, merged by id, keys kept."""
+    batch = tasks.project_category_batch(_src(spark, source_dir)("tracker_projects"))
+    return _merged(spark, source_dir, "project_category_dimension", batch, ["category_id"], UNKNOWN_ID)
+
+
 # --- issues -------------------------------------------------------------------------------------
 
 def issue_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -272,7 +325,7 @@ def issue_dimension(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _src(spark, source_dir)
     root = _state_root(spark, source_dir)
     target = read_table(spark, root, "issue_dimension")
-    merged = publish(issues.issue_dimension(t("tracker_issues"), target), "issue_dimension", root=root)
+    merged = publish(issues.issue_dimension(t("tracker_issues"), target, _load_time()), "issue_dimension", root=root)
     return merged.select(*issues.ISSUE_COLUMNS, F.col("is_deleted").alias("deleted"))
 
 
@@ -360,14 +413,14 @@ def worked_weeks(spark: SparkSession, source_dir: str) -> DataFrame:
 def plan_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The newest planning-cube export as person-days per project or deal, person and period."""
     t = _src(spark, source_dir)
-    return publish(planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists")),
+    return publish(planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons")),
                    "plan_fact")
 
 
 def _plan_versions(t: SourceTables) -> DataFrame:
     """The versioned plan, written once per run and read from there."""
-    sums = planning.plan_sums(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
-    return t.once("plan_versions", lambda: publish(planning.plan_versions(sums), "plan_versions"))
+    sums = planning.plan_sums(t("plan_cells"), t("pm_projects"), t("pm_persons"))
+    return t.once("plan_versions", lambda: publish(planning.plan_versions(sums, t("plan_cells")), "plan_versions"))
 
 
 def plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -376,7 +429,7 @@ def plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def daily_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _src(spark, source_dir)
-    plan = planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+    plan = planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"))
     return planning.daily_plan(plan, _daily_capacity(t), projects.mean_rates(t("assignments")))
 
 
@@ -388,7 +441,7 @@ def daily_plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def unmapped_plan_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """State of the plan-code error list after every export, upserted into the error table by code."""
     t = _src(spark, source_dir)
-    errors = planning.unmapped_plan_codes(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+    errors = planning.unmapped_plan_codes(t("plan_cells"), t("pm_projects"), t("pm_persons"))
     root = _state_root(spark, source_dir)
     stored = publish(planning.upsert_errors(read_table(spark, root, "plan_code_errors"), errors),
                      "plan_code_errors", root=root)
@@ -499,7 +552,7 @@ def _priced_bookings(t: SourceTables) -> DataFrame:
 
 
 def _project_budget(t: SourceTables) -> DataFrame:
-    plan = planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"), t("holiday_lists"))
+    plan = planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"))
     plan_days = planning.daily_plan(plan, _daily_capacity(t), projects.mean_rates(t("assignments")))
     return budget.project_budget(
         projects.project_batch(t("pm_projects"), t("pm_persons")), projects.budget_batch(t("pm_projects")),

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import date_key, iso_week_label, iso_weekday, key_date
+from starloom.functions.dates import date_key, iso_week_label, iso_weekday, key_date, period_days
 from starloom.operators.core import expand_days
 from starloom.plans.people import WEEKDAYS, holiday_entries, live_absences, work_pattern_dimension
 
@@ -134,19 +134,17 @@ def team_capacity(persons: DataFrame, calendars: DataFrame, intervals: DataFrame
 EXTERNAL_COLUMNS = ["person_code", "period", "date_key", "hours"]
 
 
-def external_capacity(cells: DataFrame, period_bounds: DataFrame) -> DataFrame:
+def external_capacity(cells: DataFrame) -> DataFrame:
     """Hours of the extended team spread evenly over the Monday-to-Friday days of each period.
 
     ``cells`` holds (person_code, period, hours) with periods written as ``yyyy-Www``,
-    ``yyyy-MM`` or ``yyyy-MM-dd``; ``period_bounds`` holds (__period, __first, __last) date keys
-    of every calendar label. A period missing from the calendar, or one without a weekday, gives
-    no days. Each cell is divided by its own number of weekdays, so periods that end on the same
-    day never dilute each other. The spread is a per-row expression: no window, no shuffle.
+    ``yyyy-MM`` or ``yyyy-MM-dd``. Any other period, or one without a weekday, gives no days. Each
+    cell is divided by its own number of weekdays, so periods that end on the same day never dilute
+    each other. The spread is a per-row expression: no window, no shuffle.
     """
-    c = cells.join(period_bounds, F.trim("period") == period_bounds["__period"], "inner")
-    first, last = key_date("__first"), key_date("__last")
+    first, last = period_days(F.trim("period"))
     weekdays = F.filter(F.sequence(first, last), lambda d: F.dayofweek(d).between(2, 6))
-    c = c.withColumn("__days", weekdays).where(F.size("__days") > 0)
+    c = cells.withColumn("__days", weekdays).where(F.size("__days") > 0)
     per_day = (F.col("hours").cast("decimal(18,4)") / F.size("__days")).cast("decimal(18,4)")
     return c.select("person_code", "period", F.explode("__days").alias("__day"), per_day.alias("hours")) \
         .select("person_code", "period", date_key("__day").alias("date_key"), "hours")

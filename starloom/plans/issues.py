@@ -88,7 +88,7 @@ def issue_dimension(issues: DataFrame, target: DataFrame | None = None, as_of=DE
                 .select(F.col("issue_id").alias("__vanished")).distinct())
     out = merged.join(vanished, F.col("issue_id") == F.col("__vanished"), "left")
     newly = F.col("__vanished").isNotNull() & ~F.col("is_deleted")
-    ts = F.lit(dt.datetime.combine(as_of, dt.time())).cast("timestamp")
+    ts = F.lit(as_of).cast("timestamp")
     return (out.withColumn("delete_ts", F.when(newly, ts).otherwise(F.col("delete_ts")))
             .withColumn("_action", F.when(newly, F.lit("delete")).otherwise(F.col("_action")))
             .withColumn("is_deleted", F.col("is_deleted") | F.col("__vanished").isNotNull())

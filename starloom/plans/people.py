@@ -191,8 +191,8 @@ def absence_window_start(as_of: dt.date) -> dt.date:
 
 
 def absence_load(absences: DataFrame, persons: DataFrame, target: DataFrame | None = None,
-                 as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
-    """Merge HR absences by e-mail, start and end.
+                 as_of: dt.date = DEFAULT_AS_OF, load_time: dt.datetime | None = None) -> DataFrame:
+    """Merge HR absences by e-mail, start and end; ``as_of`` sets the reload window.
 
     Stored absences starting inside the reload window that are missing from the export are
     flagged deleted; deleted absences that return are revived.
@@ -200,7 +200,7 @@ def absence_load(absences: DataFrame, persons: DataFrame, target: DataFrame | No
     batch = absence_batch(absences, persons).drop("is_deleted")
     start_key = int(absence_window_start(as_of).strftime("%Y%m%d"))
     merged = scd1_merge(target, batch, ["email", "date_from_key", "date_to_key"],
-                        ["person_id", "absence_type", "state"], as_of, sk=None, name="absence_load",
+                        ["person_id", "absence_type", "state"], load_time or as_of, sk=None, name="absence_load",
                         soft_delete=True, delete_missing=True,
                         delete_scope=lambda c: c("date_from_key") >= F.lit(start_key), revive=True)
     return merged

@@ -11,11 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import FIRST_START_KEY, OPEN_END_KEY, date_key, key_date
+from starloom.functions.dates import FIRST_START_KEY, OPEN_END_KEY, date_key, key_date, period_days
 from starloom.functions.keys import UNKNOWN_ID, match_key
 from starloom.functions.text import decode_ref
 from starloom.operators.core import expand_days, known_or_unknown
-from starloom.plans.calendar import period_rollup
 from starloom.plans.projects import project_by_number
 
 # Cube labels: the billable flag's false value and the reserved state.
@@ -33,58 +32,51 @@ PLAN_COLUMNS = ["project_id", "deal_id", "internal_id", "person_id", "start_date
                 "reserved", "days"]
 
 
-def period_bounds(holiday_lists: DataFrame) -> DataFrame:
-    """(label, first and last date key) of every ISO week, month and day of the calendar."""
-    r = period_rollup(holiday_lists).where(F.col("level").isin("week", "month", "day"))
-    return F.broadcast(r.select(F.col("period").alias("__period"), F.col("first_day").alias("__first"),
-                                F.col("last_day").alias("__last")))
-
-
-def resolve_cells(cells: DataFrame, projects: DataFrame, persons: DataFrame, holiday_lists: DataFrame) -> DataFrame:
+def resolve_cells(cells: DataFrame, projects: DataFrame, persons: DataFrame) -> DataFrame:
     """Cube cells with project, deal, internal and person ids, period bounds, flags and days."""
     nums = project_by_number(projects)
     c = cells.withColumn("__nk", match_key("ref_code"))
     c = c.join(nums, c["__nk"] == nums["number_key"], "left").drop("number_key", "__nk")
     c = c.withColumn("person_id", F.col("person_code").try_cast("bigint"))
     c = known_or_unknown(c, "person_id", persons, "person_id")
-    bounds = period_bounds(holiday_lists)
-    c = c.join(bounds, c["period"] == bounds["__period"], "left")
+    first, last = period_days("period")
     return c.select(
         "export_date",
         F.coalesce(F.col("project_id"), F.lit(UNKNOWN_ID)).cast("bigint").alias("project_id"),
         F.coalesce(decode_ref("ref_code", DEAL_PREFIX), F.lit(UNKNOWN_ID)).cast("bigint").alias("deal_id"),
         F.coalesce(decode_ref("ref_code", INTERNAL_PREFIX), F.lit(UNKNOWN_ID)).cast("bigint").alias("internal_id"),
         F.col("person_id").cast("bigint"),
-        F.col("__first").cast("int").alias("start_date_key"), F.col("__last").cast("int").alias("end_date_key"),
+        date_key(first).alias("start_date_key"), date_key(last).alias("end_date_key"),
         (~F.col("billable_label").eqNullSafe(F.lit(NOT_BILLABLE))).alias("billable"),
         F.col("plan_state").eqNullSafe(F.lit(RESERVED)).alias("reserved"),
         F.col("value").cast("decimal(9,4)").alias("days"),
         "ref_code")
 
 
-def plan_fact(cells: DataFrame, projects: DataFrame, persons: DataFrame, holiday_lists: DataFrame) -> DataFrame:
+def plan_fact(cells: DataFrame, projects: DataFrame, persons: DataFrame) -> DataFrame:
     """The newest export as plan rows, one per cell."""
     newest = cells.agg(F.max("export_date").alias("__newest"))
     latest = cells.join(F.broadcast(newest), cells["export_date"] == F.col("__newest")).drop("__newest")
-    return resolve_cells(latest, projects, persons, holiday_lists).select(*PLAN_COLUMNS)
+    return resolve_cells(latest, projects, persons).select(*PLAN_COLUMNS)
 
 
-def plan_sums(cells: DataFrame, projects: DataFrame, persons: DataFrame, holiday_lists: DataFrame) -> DataFrame:
+def plan_sums(cells: DataFrame, projects: DataFrame, persons: DataFrame) -> DataFrame:
     """Per export and key: summed days, without rows that match neither a project nor a deal."""
-    r = resolve_cells(cells, projects, persons, holiday_lists)
+    r = resolve_cells(cells, projects, persons)
     r = r.where(~((F.col("project_id") == UNKNOWN_ID) & (F.col("deal_id") == UNKNOWN_ID)))
     return r.groupBy("export_date", *PLAN_KEY).agg(F.sum("days").cast("decimal(18,4)").alias("days"))
 
 
-def plan_versions(sums: DataFrame) -> DataFrame:
+def plan_versions(sums: DataFrame, exports: DataFrame) -> DataFrame:
     """Day-versioned plan history over all exports in one pass.
 
-    Exports are loads in date order. The first load opens versions at 19000101; a later load
+    ``exports`` lists every ``export_date``, also of exports without any resolved row: those close
+    all versions. Exports are loads in date order. The first load opens versions at 19000101; a later load
     opens a version on its date when a key is new, returns after a gap, or changes its sum,
     and closes the previous one the day before; a key missing from a load closes the day
     before that load (not before its own start). Versions still open end 99991231.
     """
-    exports = sums.select("export_date").distinct()
+    exports = exports.select("export_date").distinct()
     # Numbering the exports needs one ordered pass over the distinct export dates: one row per
     # export, a list that grows by one a week, never with the plan cells.
     w_all = Window.orderBy("export_date")
@@ -177,22 +169,21 @@ def daily_plan_versions(versions: DataFrame, capacity: DataFrame) -> DataFrame:
         F.col("__share").alias("days"), "row_start", "row_end", "is_current")
 
 
-def failing_codes(cells: DataFrame, projects: DataFrame, persons: DataFrame, holiday_lists: DataFrame) -> DataFrame:
+def failing_codes(cells: DataFrame, projects: DataFrame, persons: DataFrame) -> DataFrame:
     """(export_date, ref_code) where a cell's code resolves to neither a project nor a deal."""
-    r = resolve_cells(cells, projects, persons, holiday_lists)
+    r = resolve_cells(cells, projects, persons)
     return r.where((F.col("project_id") == UNKNOWN_ID) & (F.col("deal_id") == UNKNOWN_ID)) \
         .select("export_date", "ref_code").distinct()
 
 
-def unmapped_plan_codes(cells: DataFrame, projects: DataFrame, persons: DataFrame,
-                        holiday_lists: DataFrame) -> DataFrame:
+def unmapped_plan_codes(cells: DataFrame, projects: DataFrame, persons: DataFrame) -> DataFrame:
     """State after all exports of the error list of plan codes that resolve to nothing.
 
     An entry opens at a code's first failing export, closes at a later export where it does
     not fail and reopens when it fails again; it is open after the newest export exactly when
     the code fails there.
     """
-    fails = failing_codes(cells, projects, persons, holiday_lists)
+    fails = failing_codes(cells, projects, persons)
     newest = cells.agg(F.max("export_date").alias("__newest"))
     agg = fails.groupBy("ref_code").agg(F.min("export_date").alias("first_failed"),
                                         F.max("export_date").alias("last_failed"))

@@ -168,46 +168,30 @@ def collapse_duplicate_keys(dim: DataFrame, facts: DataFrame, key: str, sk: str,
     """Repair a dimension whose business key was inserted more than once.
 
     Per key the row earliest by ``order`` is kept; every other surrogate key is mapped to it,
-    fact rows are repointed, and fact rows that become duplicates (same row twice after
-    repointing) are removed entirely, to be loaded again. Returns (dimension, facts, mapping).
+    fact rows are repointed, and of fact rows that are the same after that one stays. Returns (dimension, facts, mapping).
     """
     w = Window.partitionBy(key).orderBy(F.col(order).asc(), F.col(sk).asc())
     ranked = dim.withColumn("__keep_sk", F.first(sk).over(w))
     mapping = ranked.select(F.col(sk).alias("old_sk"), F.col("__keep_sk").alias("new_sk"), key)
     kept = ranked.where(F.col(sk) == F.col("__keep_sk")).drop("__keep_sk")
-    f = facts.join(mapping.select("old_sk", "new_sk"), facts[sk] == mapping["old_sk"], "left")
+    f = facts.join(mapping.select("old_sk", "new_sk"), F.col(sk) == F.col("old_sk"), "left")
     f = f.withColumn(sk, F.coalesce(F.col("new_sk"), F.col(sk))).drop("old_sk", "new_sk")
-    fact_cols = f.columns
-    dup = f.groupBy(*fact_cols).agg(F.count(F.lit(1)).alias("__n"))
-    clean = dup.where(F.col("__n") == 1).drop("__n")
-    return kept, clean, mapping
+    return kept, f.distinct(), mapping
 
 
 def collapse_duplicate_projects(projects: DataFrame, bookings_current: DataFrame) -> DataFrame:
-    """Repair report for a project dimension loaded once per extract row.
+    """Bookings after the repair of a project dimension that was loaded once per extract row.
 
-    Every extract row gets its own surrogate key (in record order), as a naive row-by-row
-    load does; bookings are attached by project id and so repeat once per duplicate. The
-    repair keeps the earliest row per project, repoints the bookings and removes the
-    duplicated ones. One row per project id listed more than once: kept key, merged keys,
-    bookings before and after the repair.
+    Such a load gives every extract row a surrogate key, and bookings take the newest key of their
+    project. The repair keeps the earliest row per project and repoints the bookings to it. Returns
+    every booking once: ``work_time_id``, ``project_id`` and the kept ``project_sk`` (-1 for an
+    unknown project).
     """
     dim = assign_keys(projects.select("project_id", "record_no"), ["record_no", "project_id"], "project_sk")
-    facts = bookings_current.select("work_time_id", "project_id").join(
-        dim.select("project_id", "project_sk"), "project_id")
-    kept, clean, mapping = collapse_duplicate_keys(dim, facts.drop("project_id"), "project_id", "project_sk",
-                                                   "record_no")
-    dups = mapping.groupBy("project_id").agg(
-        F.min("new_sk").alias("kept_sk"), F.sort_array(F.collect_set("old_sk")).alias("merged_sks"),
-        F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1).drop("rows")
-    before = facts.groupBy("project_id").agg(F.count(F.lit(1)).alias("bookings_before"))
-    after = clean.join(kept.select("project_sk", "project_id"), "project_sk") \
-        .groupBy("project_id").agg(F.count(F.lit(1)).alias("bookings_after"))
-    return dups.join(before, "project_id", "left").join(after, "project_id", "left").select(
-        F.col("project_id").cast("bigint"), "kept_sk", "merged_sks",
-        F.coalesce("bookings_before", F.lit(0)).alias("bookings_before"),
-        F.coalesce("bookings_after", F.lit(0)).alias("bookings_after"))
-
+    newest = dim.groupBy("project_id").agg(F.max_by("project_sk", F.struct("record_no", "project_sk")).alias("project_sk"))
+    facts = bookings_current.select("work_time_id", "project_id").join(newest, "project_id", "left").select(
+        "work_time_id", "project_id", F.coalesce("project_sk", F.lit(UNKNOWN_ID)).cast("bigint").alias("project_sk"))
+    return collapse_duplicate_keys(dim, facts, "project_id", "project_sk", "record_no")[1]
 
 
 # --- old projects from the history workbook -----------------------------------------------------

@@ -1,6 +1,7 @@
 -- Newest planning export as plan rows, one per cell, with reference, person and period resolved.
 WITH bounds AS (
-    SELECT min(year) AS y0, max(year) AS y1 FROM holiday_lists WHERE year IS NOT NULL
+    SELECT min(CAST(period[1:4] AS INTEGER)) - 1 AS y0, max(CAST(period[1:4] AS INTEGER)) + 1 AS y1
+    FROM plan_cells WHERE regexp_matches(period, '^\d{4}-')
 ), days AS (
     SELECT CAST(g.d AS DATE) AS d
     FROM bounds, generate_series(CAST(make_date(y0, 1, 1) AS TIMESTAMP), CAST(make_date(y1, 12, 31) AS TIMESTAMP),

@@ -32,6 +32,11 @@ SOURCE_COLUMNS: dict[str, list[str]] = {
     "invoices": ["invoice_id", "invoice_number", "invoice_date", "state_id", "amount", "project_number",
                  "period_from", "period_to", "hours_accountable", "hours_not_accountable",
                  "hours_travel_accountable", "hours_travel_not_accountable"],
+    "project_tasks": ["task_id", "snapshot_ts", "record_no", "project_id", "description", "parent_id",
+                      "work_actual_minutes", "work_actual_days", "work_planned_minutes", "work_planned_days",
+                      "work_estimated_minutes", "work_estimated_days", "budget_values"],
+    "tracker_projects": ["project_id", "snapshot_ts", "record_no", "project_key", "name", "category"],
+    "tracker_users": ["account_id", "snapshot_ts", "record_no", "display_name", "email"],
 }
 
 

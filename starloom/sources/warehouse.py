@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,8 +50,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
 
 
 def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None,
-                sort_within: list[str] | None = None) -> str:
-    """Write ``df`` as the new live version of ``name`` and return the version folder."""
+                sort_within: list[str] | None = None, check: Callable[[DataFrame], None] | None = None) -> str:
+    """Write ``df`` as the new live version of ``name`` and return the version folder.
+
+    ``check`` gets the written rows before they go live; if it raises, they are
+    removed and the old version stays live.
+    """
     spark = df.sparkSession
     if ACTION in df.columns:
         df = df.drop(ACTION)
@@ -62,6 +67,13 @@ def write_table(df: DataFrame, root: str, name: str, partition_by: list[str] | N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    if check:
+        try:
+            check(spark.read.schema(df.schema).parquet(target))
+        except Exception:
+            fs, rejected, _ = _fs(spark, target)
+            fs.delete(rejected, True)  # the version folder written above
+            raise
     seq = f"{time.time_ns():020d}"
     fs, tmp, jvm = _fs(spark, f"{root}/{name}/{MARKER}{seq}-{version}.tmp")
     fs.create(tmp, False).close()
@@ -88,12 +100,12 @@ def publish(df: DataFrame, name: str, partition_by: list[str] | None = None,
             not_null: tuple[str, ...] = (), unique: tuple[tuple[str, ...], ...] = ()) -> DataFrame:
     """Write ``df`` as the new live version of warehouse table ``name`` and return that table.
 
-    Declared ``not_null`` columns and ``unique`` keys are checked first; a violation fails the
-    load before anything is written. Readers of the returned DataFrame scan the written columnar
+    Declared ``not_null`` columns and ``unique`` keys are checked on the written
+    files; a violation fails the load and leaves the old version live. Readers of the returned DataFrame scan the written columnar
     files, not the lineage that
     produced them: several views built on one published intermediate compute it once, and a
     lost executor costs a re-read instead of a recomputation from the raw extracts.
     """
     spark = df.sparkSession
-    check_constraints(df, name, not_null, unique)
-    return spark.read.parquet(write_table(df, root or warehouse_root(spark), name, partition_by, sort_within))
+    return spark.read.parquet(write_table(df, root or warehouse_root(spark), name, partition_by, sort_within,
+                                          lambda written: check_constraints(written, name, not_null, unique)))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-from starloom.plans import capacity, ledger, planning, sales
+from starloom.plans import capacity, ledger, sales
 
 
 def test_state_list_keeps_first_record_and_adds_unknown(spark):
@@ -48,17 +48,12 @@ def test_deal_keeps_last_open_version(spark):
     assert got == {1: ("D1 v2", 2, 5, D("12.00")), 2: ("D2 b", 1, 5, D("2.00")), -1: ("<N/A>", -1, -1, None)}
 
 
-def _bounds(spark):
-    holidays = spark.createDataFrame([("BY", 2024, [])], "region string, year int, entries array<struct<name:string,datum:string>>")
-    return planning.period_bounds(holidays)
-
-
 def test_external_capacity_spreads_each_cell_over_its_weekdays(spark):
     cells = [("a", "2024-W05", D("10")), ("a", "2024-02", D("21")), ("a", "2024-02-03", D("8")),
              ("b", "2024-02-05", D("8")), ("b", "2024-W5", D("5")), ("b", "2024-13", D("5")), ("c", None, D("1")),
              ("a", "2024-W05", D("10"))]
     df = spark.createDataFrame(cells, "person_code string, period string, hours decimal(18,4)")
-    got = capacity.external_capacity(df, _bounds(spark)).collect()
+    got = capacity.external_capacity(df).collect()
     per_cell = {}
     for r in got:
         per_cell.setdefault((r.person_code, r.period), []).append(r)

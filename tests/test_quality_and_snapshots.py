@@ -13,7 +13,7 @@ from starloom.operators.quality import ConstraintViolation, backfill, check_cons
 from starloom.plans.people import active_people
 from starloom.plans.projects import running_projects
 from starloom.sources.snapshots import latest_snapshot_path
-from starloom.sources.warehouse import publish
+from starloom.sources.warehouse import publish, read_table
 
 
 def _df(spark):
@@ -37,7 +37,8 @@ def test_check_constraints_stops_a_write(spark, workdir):
     try:
         with pytest.raises(ConstraintViolation):
             publish(_df(spark), "people", unique=(("id",),))
-        assert not os.path.exists(os.path.join(workdir, "wh", "people"))
+        assert read_table(spark, os.path.join(workdir, "wh"), "people") is None
+        assert os.listdir(os.path.join(workdir, "wh", "people")) == []
         assert publish(_df(spark), "people", not_null=("id",)).count() == 5
     finally:
         spark.conf.unset("spark.starloom.warehouse.dir")
