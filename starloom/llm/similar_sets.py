@@ -10,7 +10,8 @@ similarity reaches a threshold. The search runs in these steps:
    stands out least from the others. What links, belongs to one group.
 4. A matrix of n-grams and groups holds the union of each group's prefixes. A set is looked up in the
    groups that it isn't part of; the n-grams found there bound its overlap with any member. Only
-   groups that pass this bound are opened, and their members compared.
+   groups that pass this bound are opened. There, short signatures bound the overlap with each member,
+   and the members left are compared.
 
 Members of a group are connected already, so a large group of near copies is never compared pair by
 pair with itself.
@@ -36,6 +37,9 @@ LEAST_FREQUENT = 4
 #: Bits of the filter that picks the texts to compare. Its size is fixed; if it fills up, more texts
 #: are read than are needed, with the same result.
 FILTER_BITS = 2**25
+#: 64-bit words of a set's signature, and sets of an opened group whose signatures meet at once.
+SIGNATURE_WORDS = 8
+SIGNATURE_BLOCK = 512
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -69,6 +73,22 @@ def digests(code: np.ndarray, count: np.ndarray) -> np.ndarray:
     return out
 
 
+def signatures(code: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """A row of ``SIGNATURE_WORDS`` words for each set; every n-gram flips one of its bits.
+
+    Two signatures differ in at most as many bits as there are n-grams in only one of the two sets.
+    """
+    out = np.zeros((len(count), SIGNATURE_WORDS), np.uint64)
+    if len(code):
+        full = count > 0
+        begins = (np.cumsum(count) - count)[full]
+        mark = np.uint64(1) << (code & np.uint64(63))
+        word = (code >> np.uint64(6)) % np.uint64(SIGNATURE_WORDS)
+        for k in range(SIGNATURE_WORDS):
+            out[full, k] = np.bitwise_xor.reduceat(np.where(word == k, mark, np.uint64(0)), begins)
+    return out
+
+
 def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_column: str = "doc_id",
                       text_column: str = "text") -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` for each row of ``docs``.
@@ -77,19 +97,21 @@ def similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_colu
     smallest id that links reach. Null and empty texts have no n-grams and link with nothing. A row
     with a null id has a null component unless it links with others.
     """
-    spark = docs.sparkSession
-    buckets = exchange.bucket_count(spark)
+    buckets = exchange.bucket_count(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
 
     def digest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             _, code, count = shingles(part["text"], size)
+            marks = pa.ListArray.from_arrays(pa.array(np.arange(len(count) + 1) * SIGNATURE_WORDS, pa.int32()),
+                                             pa.array(signatures(code, count).ravel().view(np.int64)))
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(count, pa.int64()),
-                                              pa.array(digests(code, count).view(np.int64))], ["doc_id", "n", "item"])
+                                              pa.array(digests(code, count).view(np.int64)), marks],
+                                             ["doc_id", "n", "item", "signature"])
 
-    sets = exchange.saved(docs.mapInArrow(digest, "doc_id bigint, n bigint, item bigint"), "sets")
+    sets = exchange.saved(docs.mapInArrow(digest, "doc_id bigint, n bigint, item bigint, signature array<bigint>"), "sets")
     first = sets.where("n > 0").groupBy("item").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"))
-    links = _links(spark, docs, first, size, percent, buckets)
+    links = _links(docs, sets.select("item", "signature"), first, size, percent, buckets)
     groups = components(links).withColumnsRenamed({"node": "item", "component": "head"})
     named = first.join(groups, "item", "left").select("item", "doc_id", F.coalesce("head", "item").alias("head"))
     lowest = named.groupBy("head").agg(F.min("doc_id").alias("component_id"))
@@ -158,7 +180,7 @@ def _prefixes(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFra
     return sent.groupBy("bucket").applyInArrow(meet, "code bigint, item bigint, n int")
 
 
-def _links(spark, docs: DataFrame, first: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+def _links(docs: DataFrame, marks: DataFrame, first: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
     """Links (a, b) between different sets; those inside a group are only as many as connect it."""
     shared = exchange.saved(_prefixes(docs, size, percent, buckets), "shared")
 
@@ -207,10 +229,48 @@ def _links(spark, docs: DataFrame, first: DataFrame, size: int, percent: int, bu
     opened = (queries.join(matrix, "code").where(asks & fits(F.col("n"), F.col("low"), F.col("high")))
               .groupBy("item", "head").agg(F.count("*").alias("found"), *(F.first(c).alias(c) for c in ("n", "low", "high")))
               .where(passes(F.col("n"), F.col("low"), F.col("high"), F.col("found")))
-              .select(F.col("item").alias("a"), "head", "n"))
-    members = placed.select("head", F.col("item").alias("b"), F.col("n").alias("m")).distinct()
-    pairs = opened.join(members, "head").where(fits(F.col("n"), F.col("m"), F.col("m"))).select("a", "b")
-    return links.union(check(pairs))
+              .select("item", "head", "n"))
+    opened = exchange.saved(opened, "opened")
+    return links.union(check(_candidates(opened, placed.select("head", "item", "n").distinct(), marks, percent, buckets)))
+
+
+def _candidates(opened: DataFrame, members: DataFrame, marks: DataFrame, percent: int, buckets: int) -> DataFrame:
+    """Pairs (a, b) of a set ``item`` and a member of a group ``head`` opened for it that may link.
+
+    Sets and members of a group meet in blocks of bounded size, however large the group is.
+    """
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("head").agg(F.ceil(F.count("*") / SIGNATURE_BLOCK).alias(name))
+
+    rows = (opened.select("head", "item", "n", F.lit(True).alias("asks"))
+            .union(members.join(opened.select("head").distinct(), "head", "left_semi").select("head", "item", "n", F.lit(False))))
+    marks = marks.join(rows.select("item").distinct(), "item", "left_semi").groupBy("item").agg(F.first("signature").alias("signature"))
+    rows = rows.join(marks, "item").join(blocks(opened, "asking").join(blocks(members, "asked"), "head"), "head")
+    own, others = (F.when(F.col("asks"), F.col(a)).otherwise(F.col(b)) for a, b in (("asking", "asked"), ("asked", "asking")))
+    rows = rows.select("head", "asks", "item", "n", "signature", F.pmod(F.xxhash64("item"), own).alias("own"),
+                       F.explode(F.sequence(F.lit(0).cast("bigint"), others - 1)).alias("other"))
+    block = F.xxhash64("head", F.when(F.col("asks"), F.col("own")).otherwise(F.col("other")), F.when(F.col("asks"), F.col("other")).otherwise(F.col("own")))
+
+    def meet(table: pa.Table) -> pa.Table:
+        block, item, n, asks = (table[c].to_numpy() for c in ("block", "item", "n", "asks"))
+        mark = exchange.flat(table, "signature").view(np.uint64).reshape(-1, SIGNATURE_WORDS)
+        order = np.lexsort((~asks, block))
+        block, item, n, asks, mark = block[order], item[order], n[order].astype(np.int64), asks[order], mark[order]
+        begins = np.flatnonzero(np.append(True, block[1:] != block[:-1])[: len(block)])
+        found = [np.zeros((0, 2), np.int64)]
+        for begin, end in zip(begins, np.append(begins[1:], len(block))):
+            middle = begin + np.count_nonzero(asks[begin:end])
+            apart = np.bitwise_count(mark[begin:middle, None] ^ mark[None, middle:end]).sum(axis=2, dtype=np.int64)
+            both = n[begin:middle, None] + n[None, middle:end]
+            common = np.minimum((both - apart) // 2, np.minimum(n[begin:middle, None], n[None, middle:end]))
+            a, b = np.nonzero(100 * common >= percent * (both - common))
+            found.append(np.stack([item[begin + a], item[middle + b]], axis=1))
+        pairs = np.concatenate(found)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return (rows.select("asks", "item", "n", "signature", block.alias("block"))
+            .groupBy(F.pmod("block", F.lit(buckets)).alias("bucket")).applyInArrow(meet, "a bigint, b bigint"))
 
 
 def _contents(docs: DataFrame, ids: DataFrame, size: int) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
 import pytest
 
+from starloom.llm import similar_sets
 from starloom.llm.components import components
 from starloom.llm.similar_sets import similar_documents
 
@@ -77,3 +79,30 @@ def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(0, 150)] + [(1000, 1000 + i) for i in range(1, 50)] + [(5, 5), (1, 0)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(151)}, **{1000 + i: 1000 for i in range(50)}}
+
+
+def test_signatures_bound_what_two_sets_have_apart():
+    rng = np.random.default_rng(5)
+    pool = rng.integers(0, 2**63, 600).astype(np.uint64)
+    sets = [np.sort(rng.choice(pool, n, replace=False)) for n in (1, 40, 300, 590)] + [pool[:0]]
+    marks = similar_sets.signatures(np.concatenate(sets), np.array([len(s) for s in sets]))
+    for a, x in zip(sets, marks):
+        for b, y in zip(sets, marks):
+            assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+
+
+def test_blocks_of_a_large_group_find_every_link(spark, monkeypatch):
+    """Made-up copies of one text with a few words changed, more of them than a block holds."""
+    monkeypatch.setattr(similar_sets, "SIGNATURE_BLOCK", 4)
+    rng = np.random.default_rng(1)
+    texts = []
+    for _ in range(60):
+        words = [f"w{i}" for i in range(120)]
+        for at in rng.choice(120, rng.integers(0, 5), replace=False):
+            words[at] = f"x{rng.integers(10**9)}"
+        texts.append(" ".join(words))
+    docs = list(enumerate(texts))
+    got = similar_documents(spark.createDataFrame(docs, "doc_id bigint, text string"), 4, 85).collect()
+    wanted = expected(docs, 4, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == wanted
+    assert len({c for _, c in wanted.values()}) > 1
