@@ -13,7 +13,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import (audit, budget, calendar, capacity, issues, ledger, people, planning, projects, tasks,
+from starloom.plans import (audit, budget, calendar, capacity, cubes, issues, ledger, people, planning, projects, tasks,
                             views, worklogs)
 from starloom.session import scratch_path
 from starloom.functions.keys import UNKNOWN_ID, UNKNOWN_TEXT
@@ -164,6 +164,26 @@ def week_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
     return calendar.week_hierarchy(_src(spark, source_dir)("holiday_lists"))
 
 
+def period_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number, first and last day and neighbours of each planning cube's years, quarters, months and weeks."""
+    return cubes.period_attributes(_src(spark, source_dir)("cube_days"))
+
+
+def day_hierarchy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The two day trees of each planning cube, with week weights."""
+    return cubes.day_hierarchy(_src(spark, source_dir)("cube_days"))
+
+
+def month_workdays(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Days and workdays per quarter, month and week segment of each planning cube."""
+    return cubes.month_workdays(_src(spark, source_dir)("cube_days"))
+
+
+def day_attributes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar attributes of every element of each planning cube's day trees."""
+    return cubes.day_attributes(_src(spark, source_dir)("cube_days"))
+
+
 # --- capacity -----------------------------------------------------------------------------------
 
 def _absence_table(t: SourceTables) -> DataFrame:

@@ -37,6 +37,7 @@ SOURCE_COLUMNS: dict[str, list[str]] = {
                       "work_estimated_minutes", "work_estimated_days", "budget_values"],
     "tracker_projects": ["project_id", "snapshot_ts", "record_no", "project_key", "name", "category"],
     "tracker_users": ["account_id", "snapshot_ts", "record_no", "display_name", "email"],
+    "cube_days": ["cube_id", "day"],
 }
 
 
