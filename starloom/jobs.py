@@ -13,8 +13,8 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.plans import (audit, budget, calendar, capacity, cubes, issues, ledger, people, planning, projects, tasks,
-                            views, worklogs)
+from starloom.plans import (audit, budget, calendar, capacity, cubes, issues, ledger, people, planning, projects,
+                            staffing_balance as balance, tasks, views, worklogs)
 from starloom.session import scratch_path
 from starloom.functions.keys import UNKNOWN_ID, UNKNOWN_TEXT
 from starloom.sources.tables import SourceTables, table_path
@@ -315,6 +315,13 @@ def task_effort_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return _merged(spark, source_dir, "task_effort", batch, ["task_id"], sk=None)
 
 
+def task_progress(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Planned, booked and remaining hours of every task's whole branch."""
+    t = _src(spark, source_dir)
+    return tasks.task_progress(tasks.task_batch(t("project_tasks"), t("pm_projects")),
+                               tasks.task_effort_batch(t("project_tasks")), _all_bookings(t))
+
+
 def budget_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Budget value per project, property, cost type and investment type, merged by these four."""
     t = _src(spark, source_dir)
@@ -458,6 +465,14 @@ def daily_plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return planning.daily_plan_versions(_plan_versions(t), _daily_capacity(t))
 
 
+def staffing_balance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Capacity, planned and booked person-days per person and ISO week."""
+    t = _src(spark, source_dir)
+    plan = planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"))
+    days = planning.daily_plan(plan, _daily_capacity(t), projects.mean_rates(t("assignments")))
+    return balance.staffing_balance(t("pm_persons"), _daily_capacity(t), days, _all_bookings(t))
+
+
 def unmapped_plan_codes(spark: SparkSession, source_dir: str) -> DataFrame:
     """State of the plan-code error list after every export, upserted into the error table by code."""
     t = _src(spark, source_dir)
@@ -524,6 +539,12 @@ def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return stored.where(~F.col("is_deleted")).select("table_name", "duplicated_keys", "covered_rows")
 
 
+def unresolved_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows of every reference between the extracts that would fall on the unknown member."""
+    t = _src(spark, source_dir)
+    return audit.unresolved_references({name: t(name) for reference in audit.REFERENCES for name in reference[::2]})
+
+
 def booking_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-snapshot merge counts of the bookings, written as the bookings' load-log table.
 

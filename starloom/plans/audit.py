@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from starloom.functions.keys import match_key
 from starloom.operators.core import keep_first
 
 # Keyed extract tables and their business keys, as audited for duplicates.
@@ -19,6 +22,24 @@ AUDITED_KEYS = {
     "invoices": ["invoice_id"],
 }
 
+# References between the extracts: referring table and column, referred table and column.
+REFERENCES = [
+    ("pm_bookings", "person_id", "pm_persons", "person_id"),
+    ("assignments", "person_id", "pm_persons", "person_id"),
+    ("pm_projects", "leader_id", "pm_persons", "person_id"),
+    ("pm_bookings", "project_id", "pm_projects", "project_id"),
+    ("assignments", "project_id", "pm_projects", "project_id"),
+    ("project_tasks", "project_id", "pm_projects", "project_id"),
+    ("pm_bookings", "task_id", "project_tasks", "task_id"),
+    ("project_tasks", "parent_id", "project_tasks", "task_id"),
+    ("tracker_worklogs", "issue_id", "tracker_issues", "issue_id"),
+    ("tracker_issues", "parent_id", "tracker_issues", "issue_id"),
+    ("tracker_issues", "assignee_account", "tracker_users", "account_id"),
+    ("invoices", "project_number", "pm_projects", "number"),
+]
+# Referring columns whose text matches without regard to case and trailing blanks.
+LOOSE_TEXT = {"project_number"}
+
 # Booking columns whose change counts as an update when snapshots are merged in turn.
 BOOKING_TRACKED = ["person_id", "project_id", "task_id", "activity_id", "work_date", "duration_ms", "comment",
                    "billable", "custom_values"]
@@ -39,6 +60,32 @@ def duplicate_keys(df: DataFrame, key: list[str], table_name: str) -> DataFrame:
                 F.col("covered_rows").cast("bigint"))
 
 
+def unresolved_reference(rows: DataFrame, column: str, target: DataFrame, key: str, loose: bool = False) -> DataFrame:
+    """One row: all rows, those without a reference, those whose reference has no target, and their distinct values.
+
+    Rows are counted per value before the join, so a frequent value costs no more than a rare one.
+    """
+    form = match_key if loose else F.col
+    counts = rows.groupBy(form(column).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    known = target.select(form(key).alias("value")).distinct().withColumn("known", F.lit(True))
+    lost = F.col("value").isNotNull() & F.col("known").isNull()
+
+    def total(rows_of):
+        return F.coalesce(F.sum(F.when(rows_of, F.col("n"))), F.lit(0)).cast("bigint")
+
+    return counts.join(known, "value", "left").agg(
+        total(F.lit(True)).alias("total_rows"), total(F.col("value").isNull()).alias("null_rows"),
+        total(lost).alias("unresolved_rows"), F.count_if(lost).alias("unresolved_values"))
+
+
+def unresolved_references(tables: dict[str, DataFrame]) -> DataFrame:
+    """For every reference between the extracts, how many rows would fall on the unknown member."""
+    parts = [unresolved_reference(tables[table], column, tables[target], key, column in LOOSE_TEXT)
+             .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+             for table, column, target, key in REFERENCES]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def duplicate_key_audit(tables: dict[str, DataFrame], keys: dict[str, list[str]] = AUDITED_KEYS) -> DataFrame:
     """Duplicate-key counts of every audited table (0 and 0 when clean)."""
     parts = [duplicate_keys(tables[name], key, name) for name, key in keys.items()]
