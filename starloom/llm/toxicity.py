@@ -1,38 +1,42 @@
 """Score texts for toxicity with one Kneser-Ney word model for each class.
 
-Each class has discounted counts of words and of word beginnings. A word that a class hasn't seen
-backs off to its beginning, and from there to counts that both classes share, so that a rare word
-speaks for neither. A text's evidence is the difference of the two log-likelihoods per word; a
-logistic curve, fitted on texts that the counts don't contain, turns it into a probability.
+Each class has discounted counts of word pairs. What the discount takes goes to a shared backoff: the
+number of different words that the word follows in each class, then the same for its beginning, and at
+last the classes' sizes. So a rare expression speaks softly, and louder the more often it is seen. A
+text's evidence is the difference of the two log-likelihoods per word; a logistic curve, fitted on texts
+that the counts don't contain, turns it into a probability.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import Words, find_words, slices, span_hashes
+from starloom.llm.exchange import saved
+from starloom.llm.words import Words, find_words, mix, multipliers, slices, span_hashes
 
 #: Labels used at most, which also bounds what is broadcast.
 LABELLED = 40_000
 #: One of so many labelled texts fits the curve; the others are counted.
 CURVE_SHARE = 5
 BEGINNING = 5
-#: Taken off each count and given to the shared counts; small counts differ between classes by chance.
+#: Taken off each count and given to the shared backoff.
 DISCOUNT = 0.75
-#: Counts must differ from the shared share by so many standard deviations to speak for a class.
-CLEAR = 4.0
+#: Share of expressions that are expected to differ between the classes by more than their backoff.
+TELLING = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Evidence for the toxic class by word and by word beginning (sorted hashes), and the curve."""
+    """Evidence for the toxic class by word pair, word and word beginning (sorted hashes), and the curve."""
 
+    pairs: np.ndarray
+    pair_evidence: np.ndarray
     words: np.ndarray
     word_evidence: np.ndarray
     beginnings: np.ndarray
@@ -42,56 +46,67 @@ class ToxicityModel:
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Mean evidence per word of each text; 0 for texts without words."""
-        words, word, begin = hashed(texts)
+        words, _, pair, word, begin = hashed(texts)
         value = _look_up(self.beginnings, self.beginning_evidence, begin, np.zeros(len(word)))
         value = _look_up(self.words, self.word_evidence, word, value)
+        value = _look_up(self.pairs, self.pair_evidence, pair, value)
         return words.per_row(value) / np.maximum(words.per_row(), 1)
 
     def probability(self, texts: pa.Array) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.offset + self.slope * self.evidence(texts), -50, 50)))
 
 
-def hashed(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Lower-cased words with the hash of each word and of its beginning."""
+def hashed(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-cased words with hashes of the word before (0 at a text's start), of both, of the word and of its beginning."""
     words = find_words(texts, lower=True)
     begin = span_hashes(words.data, words.start, np.minimum(words.end, words.start + BEGINNING))
-    return words, words.hashes().view(np.int64), begin.view(np.int64)
+    word = words.hashes()
+    before = np.append(np.uint64(0), word)[:-1]
+    before[np.append(True, words.row[1:] != words.row[:-1])[: len(word)]] = 0
+    one, other = multipliers(2, seed=2)
+    return words, *(x.view(np.int64) for x in (before, mix(before * one + word * other), word, begin))
 
 
 def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, other: np.ndarray) -> np.ndarray:
     if not len(keys):
         return other
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    distinct, back = np.unique(wanted, return_inverse=True)
+    at = np.minimum(np.searchsorted(keys, distinct), len(keys) - 1)[back]
     return np.where(keys[at] == wanted, values[at], other)
 
 
-def _model(word: np.ndarray, begin: np.ndarray, counts: np.ndarray) -> ToxicityModel:
-    """``counts``: for each word, its number in ordinary and in toxic texts."""
-    begins, of = np.unique(begin, return_inverse=True)
-    inner = np.stack([np.bincount(of, counts[:, k], minlength=len(begins)) for k in (0, 1)], axis=1)
-    total = np.maximum(inner.sum(0), 1)
-    shared = inner.sum(1, keepdims=True) / total.sum()
-    outer = (np.maximum(inner - DISCOUNT, 0) + np.minimum(inner, DISCOUNT).sum(0) * shared) / total
-    # What a beginning leaves to words that the class has hardly seen after it.
-    cut = np.stack([np.bincount(of, np.minimum(counts[:, k], DISCOUNT), minlength=len(begins)) for k in (0, 1)], axis=1)
-    left = np.where(inner > 0, cut / np.maximum(inner, 1), 1.0)
-    among = (counts.sum(1) / inner.sum(1)[of])[:, None]
-    within = np.maximum(counts - DISCOUNT, 0) / np.maximum(inner[of], 1) + left[of] * among
-    rate = counts[:, 1].sum() / max(counts.sum(), 1)
-    log = np.log(outer)
-    by_begin = np.where(_clear(inner, rate), log[:, 1] - log[:, 0], 0)
-    by_word = np.where(_clear(counts, rate), (log[:, 1] - log[:, 0])[of] + np.log(within[:, 1]) - np.log(within[:, 0]), 0)
-    # Words that are rare in both classes count by their beginning, common ones by themselves.
-    told = _clear(counts, rate) | (counts.sum(1) * min(rate, 1 - rate) >= CLEAR**2)
-    word, by_word = word[told], by_word[told]
-    order = np.argsort(word)
-    return ToxicityModel(word[order], by_word[order], begins[by_begin != 0], by_begin[by_begin != 0])
-
-
-def _clear(counts: np.ndarray, rate: float) -> np.ndarray:
-    """Where toxic counts lie outside of what chance makes of the shared counts."""
-    expected = counts.sum(1) * rate
-    return np.abs(counts[:, 1] - expected) > CLEAR * np.sqrt(expected * (1 - rate) + 1)
+def _odds(ordinary: np.ndarray, toxic: np.ndarray, backoff: np.ndarray | float) -> np.ndarray:
+    """Log odds of the toxic class by discounted counts; ``backoff`` has the log odds that they fall back to.
+
+    Both are mixed by the chance that the counts don't come from the backoff alone.
+    """
+    share = 1 / (1 + np.exp(-np.clip(backoff, -30, 30)))
+    weight = DISCOUNT * ((ordinary > 0) + 1.0 * (toxic > 0)) + 1
+    own = (np.log(np.maximum(toxic - DISCOUNT, 0) + weight * share)
+           - np.log(np.maximum(ordinary - DISCOUNT, 0) + weight * (1 - share)))
+    seen = ordinary + toxic + 1.0
+    gain = toxic * np.log((toxic + share) / seen / share) + ordinary * np.log((ordinary + 1 - share) / seen / (1 - share))
+    chance = 1 / (1 + np.exp(np.clip(0.5 * np.log(seen) - gain - np.log(TELLING), -50, 50)))
+    return backoff + chance * (own - backoff)
+
+
+def _model(words: dict[str, np.ndarray], pairs: dict[str, np.ndarray]) -> ToxicityModel:
+    """A model without its curve, from counts in ordinary (0) and toxic (1) texts.
+
+    ``words`` has tokens ``n0`` and ``n1`` and different words before, ``c0`` and ``c1``; ``pairs`` has tokens.
+    """
+    size = np.log(words["n1"].sum() + 1) - np.log(words["n0"].sum() + 1)
+    spread = np.log(words["c1"].sum() + 1) - np.log(words["c0"].sum() + 1)
+    begins, of = np.unique(words["begin"], return_inverse=True)
+    by_begin = _odds(*(np.bincount(of, words[c], minlength=len(begins)) for c in ("c0", "c1")), spread)
+    by_word = _odds(words["c0"], words["c1"], by_begin[of]) - spread
+    order = np.argsort(words["word"])
+    word, by_word = words["word"][order], by_word[order]
+    # The classes' odds after the word before; a text's start says nothing.
+    after = _look_up(word, _odds(words["n0"], words["n1"], size)[order], pairs["before"], np.full(len(pairs["before"]), size))
+    by_pair = _odds(pairs["n0"], pairs["n1"], after + _look_up(word, by_word, pairs["word"], np.zeros(len(after)))) - after
+    order = np.argsort(pairs["pair"])
+    return ToxicityModel(pairs["pair"][order], by_pair[order].astype(np.float32), word, by_word, begins, by_begin - spread)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -109,20 +124,28 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            words, word, begin = hashed(part["text"])
+            words, before, pair, word, begin = hashed(part["text"])
             toxic = part["label"].to_numpy()[words.row] == 1
-            _, first, back = np.unique(word, return_index=True, return_inverse=True)
+            _, first, back = np.unique(pair, return_index=True, return_inverse=True)
             n = np.bincount(back, minlength=len(first))
             t = np.bincount(back, toxic, minlength=len(first)).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (word[first], begin[first], n - t, t)], ["word", "begin", "n0", "n1"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (before[first], pair[first], word[first], begin[first], n - t, t)],
+                                             ["before", "pair", "word", "begin", "n0", "n1"])
+
+    def columns(df: DataFrame) -> dict[str, np.ndarray]:
+        table = df.toArrow()
+        return {c: table[c].to_numpy() for c in table.column_names}
 
     held = F.pmod(F.col("key"), F.lit(CURVE_SHARE)) == 0
-    found = (sample.where(~held).select("text", "label").mapInArrow(count, "word bigint, begin bigint, n0 bigint, n1 bigint")
-             .groupBy("word", "begin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")).toArrow())
-    if not len(found):
-        return ToxicityModel(*(np.zeros(0, t) for t in (np.int64, float, np.int64, float)), offset=-3.0)
-    columns = [found[c].to_numpy() for c in found.column_names]
-    model = _model(columns[0], columns[1], np.stack(columns[2:], axis=1).astype(float))
+    found = saved(sample.where(~held).select("text", "label")
+                  .mapInArrow(count, "before bigint, pair bigint, word bigint, begin bigint, n0 bigint, n1 bigint")
+                  .groupBy("before", "pair", "word", "begin").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")), "word-pairs")
+    words = columns(found.groupBy("word", "begin").agg(
+        *(F.sum(c).alias(c) for c in ("n0", "n1")), *(F.count_if(F.col(f"n{k}") > 0).alias(f"c{k}") for k in (0, 1))))
+    if not len(words["word"]):
+        return ToxicityModel(*(np.zeros(0, t) for t in (np.int64, float) * 3), offset=-3.0)
+    # A pair seen once, in an ordinary text, would move the odds by less than 0.03, so it counts as its word.
+    model = _model(words, columns(found.where("n1 > 0 or n0 > 1").select("before", "pair", "word", "n0", "n1")))
 
     def judge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -130,7 +153,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_colu
 
     rows = sample.where(held).select("text", "label").mapInArrow(judge, "x double, y int").toArrow()
     offset, slope = _curve(rows["x"].to_numpy(), rows["y"].to_numpy())
-    return ToxicityModel(model.words, model.word_evidence, model.beginnings, model.beginning_evidence, offset, slope)
+    return replace(model, offset=offset, slope=slope)
 
 
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

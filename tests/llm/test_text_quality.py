@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
 from starloom.llm import cleaning, neighbours, toxicity
 
@@ -41,6 +42,25 @@ def test_toxicity_separates_labelled_texts(spark):
     assert toxicity.fit(docs.limit(0), docs).words.size == 0
 
 
+def test_toxic_phrases_and_rare_words(spark):
+    rng = random.Random(8)
+
+    def text(k):  # made-up words; "w1 w2" in this order stands for an insult of ordinary words
+        words = [f"w{rng.randrange(3, 300)}" for _ in range(100)]
+        for _ in range(4):
+            words[(at := rng.randrange(49) * 2): at + 2] = ["w1", "w2"] if k % 10 == 0 else ["w2", "w1"]
+        return " ".join([*words, *["rareinsult"] * (k in rare)])
+
+    rare = {10, 20, 30, 40, 50, 60, 70}
+    rows = [(k, text(k), int(k % 10 == 0)) for k in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, toxic int")
+    model = toxicity.fit(docs.where("doc_id < 1000"), docs)
+    scored = toxicity.score_toxicity(docs.where("doc_id >= 1000"), model).collect()
+    assert sum((r.toxicity >= 0.5) == (r.toxic == 1) for r in scored) > 0.97 * len(scored)
+    rare_word, ordinary = model.evidence(pa.array(["rareinsult", "w7"]))
+    assert rare_word > 0.3 > abs(ordinary)
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(6)
     x = rng.standard_normal((600, 16)).astype("float32").astype(float)
