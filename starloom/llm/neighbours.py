@@ -2,7 +2,7 @@
 
 Each table hashes a vector by a few random Gaussian projections, cut into cells of one width. A query
 visits the cells of each table in the order of the estimated chance that a near vector lies there,
-until those chances add up to ``reach``. All vectors in the visited cells are compared exactly, and
+until those chances add up to ``reach`` and the cells hold enough vectors. All vectors in the visited cells are compared exactly, and
 the tables' candidates merged. Vectors are first put on a sphere with one more component, so that the
 largest inner product becomes the smallest distance.
 """
@@ -22,6 +22,8 @@ PROJECTIONS, WIDTH, SIDE = 3, 0.9, 2
 NEAR = 0.4
 #: Vectors compared in one task at most; a fuller cell is dealt out over several.
 CELL_ROWS = 50_000
+#: Lengths, from short to long, that stand for those of all vectors when the chances are estimated.
+LENGTHS = 8
 
 
 def _usable(vector: str):
@@ -37,15 +39,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4
     Both tables have the two named columns. A vector is no neighbour of the query with its own id.
     Equal scores go by the smaller id. Vectors that are null, zero, or hold null or non-finite
     components take no part; all others must have the same length. More ``tables`` and ``reach`` find
-    more of the true neighbours; with ``reach`` 1 the search is exhaustive.
+    more of the true neighbours; with ``reach`` 1 the search is exhaustive. Each query gets ``k`` rows, or
+    all other vectors if there are fewer.
     """
     def plain(df: DataFrame) -> DataFrame:
         df = df.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
         return df.where(F.col("id").isNotNull() & _usable("vector"))
 
     vectors, queries = plain(vectors), plain(queries)
-    shape = vectors.agg(F.max(F.size("vector")), F.max(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))).first()
+    square = F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)
+    shape = vectors.agg(F.max(F.size("vector")), F.max(square),
+                        F.percentile_approx(F.sqrt(square), [(i + 0.5) / LENGTHS for i in range(LENGTHS)])).first()
     size, longest = shape[0] or 1, (shape[1] or 1.0) ** 0.5 * (1 + 1e-12)
+    lengths, often = np.unique(np.round(np.array(shape[2] or [1.0]) / longest, 4), return_counts=True)
     random = np.random.default_rng(seed)
     lines = random.standard_normal((tables, size + 1, PROJECTIONS))
     shift = random.uniform(0, WIDTH, (tables, PROJECTIONS))
@@ -74,13 +80,18 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4
             x = matrix(batch["vector"])
             x = x / np.sqrt((x * x).sum(1))[:, None]
             for t in range(tables):
-                middle = NEAR * (x @ lines[t][:-1]) + shift[t] - WIDTH / 2
-                spread = np.sqrt(1 - NEAR**2)
-                chance = np.diff(chance_below((edges[None, None, :] - middle[:, :, None]) / spread), axis=2)
-                joint = np.prod([chance[:, d, cells[:, d]] for d in range(PROJECTIONS)], axis=0)
-                order = np.argsort(-joint, axis=1)
-                before = np.cumsum(np.take_along_axis(joint, order, 1), axis=1) - np.take_along_axis(joint, order, 1)
-                row, at = np.nonzero(before < reach)
+                joint = np.zeros((len(x), len(cells)))
+                for length, share in zip(lengths, often / often.sum()):
+                    # The shorter a vector, the nearer it lies to the axis of the added component.
+                    middle = length * NEAR * (x @ lines[t][:-1]) + np.sqrt(1 - length**2) * lines[t][-1] + shift[t] - WIDTH / 2
+                    spread = max(length, 1e-4) * np.sqrt(1 - NEAR**2)
+                    chance = np.diff(chance_below((edges[None, None, :] - middle[:, :, None]) / spread), axis=2)
+                    joint += share * np.prod([chance[:, d, cells[:, d]] for d in range(PROJECTIONS)], axis=0)
+                order = np.argsort(-joint, axis=1, kind="stable")
+                likely, rows_in = np.take_along_axis(joint, order, 1), held[t * len(cells) + cells @ base][order]
+                # One row more than asked for, as the query itself may be among them.
+                more = (np.cumsum(likely, axis=1) - likely < reach) | (np.cumsum(rows_in, axis=1) - rows_in < k + 1)
+                row, at = np.nonzero(more & (rows_in > 0))
                 rows = pa.array(row)
                 yield pa.RecordBatch.from_arrays([pa.array(t * len(cells) + cells[order[row, at]] @ base), batch["id"].take(rows),
                                                   batch["vector"].take(rows)], ["cell", "id", "vector"])
@@ -108,7 +119,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4
     columns = "cell bigint, id bigint, vector array<double>"
     placed = vectors.mapInArrow(place, columns)
     # As many rows as there are cells.
-    fill = {r["cell"]: -(-r["count"] // CELL_ROWS) for r in placed.groupBy("cell").count().collect()}
+    counts = placed.groupBy("cell").agg(F.count("*").alias("rows"), F.count_distinct("id").alias("ids")).collect()
+    fill = {r["cell"]: -(-r["rows"] // CELL_ROWS) for r in counts}
+    held = np.zeros(tables * len(cells), np.int64)
+    held[[r["cell"] for r in counts]] = [r["ids"] for r in counts]
     parts = F.element_at(F.lit([fill.get(c, 1) for c in range(tables * len(cells))]), F.col("cell").cast("int") + 1)
     placed = placed.withColumn("part", F.pmod(F.xxhash64("id"), parts))
     probes = queries.mapInArrow(probe, columns).withColumn("part", F.explode(F.sequence(F.lit(0).cast("bigint"), parts.cast("bigint") - 1)))
