@@ -25,6 +25,8 @@ MARK[[ord(c) for c in "!|{}[]=\\~^_"]] = True
 BOILERPLATE = ("licensed under|all rights reserved|terms of (?:use|service)|privacy policy|cookie|copyright|"
                "sign (?:in|up)|subscribe|click here|lorem ipsum|javascript")
 
+#: Words of a line up to which one notice fails it; longer lines need a notice in so many words.
+NOTICE_LINE, NOTICE_EVERY = 20, 12
 #: Limits per line, and the least share of a document's words that must remain.
 MOST_SYMBOLS_PER_WORD = 0.25
 MOST_MARKS_PER_WORD = 0.35
@@ -41,6 +43,11 @@ def _sums(flags: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.diff(np.append(0, np.cumsum(flags))[edges])
 
 
+def _matches(lines: pa.Array, pattern: str) -> np.ndarray:
+    """How often each line has the pattern, in either case."""
+    return pc.count_substring_regex(lines, pattern, ignore_case=True).to_numpy(zero_copy_only=False).astype(np.int64)
+
+
 def _again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which keys occur earlier, and which occur more than once."""
     _, first, back, times = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
@@ -64,7 +71,8 @@ def judge_lines(texts: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
     symbols, marks = _sums(SYMBOLS[data], edges), _sums(MARK[data], edges)
     upper, letters = _sums(UPPER[data], edges), _sums(LETTER[data], edges)
     lines = texts_from(data, edges)
-    notice = pc.match_substring_regex(lines, BOILERPLATE, ignore_case=True).to_numpy(zero_copy_only=False) if len(lines) else copied
+    notices = _matches(lines, BOILERPLATE)
+    notice = (notices > 0) & ((n <= NOTICE_LINE) | (notices * NOTICE_EVERY >= n))
     failed = full & (copied | notice | (symbols > MOST_SYMBOLS_PER_WORD * least) | (marks > MOST_MARKS_PER_WORD * least)
                      | ((upper > MOST_UPPER_SHARE * letters) & (n > 3)))
 
