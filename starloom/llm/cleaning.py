@@ -1,6 +1,8 @@
 """Judge documents by their lines: drop bad lines, then reject documents that lose too much text.
 
-A line fails if it looks like navigation (many separators), like boilerplate (notices of licences,
+A line fails if it looks like navigation (many separators, names of menu entries, a row of titles, or
+one of several short titles in a row), if it is a short line without closing punctuation that no text
+follows, if it looks like boilerplate (notices of licences,
 cookies, privacy and the like), like shouting or symbol noise, or if the text already had it.
 """
 
@@ -25,6 +27,12 @@ MARK[[ord(c) for c in "!|{}[]=\\~^_"]] = True
 BOILERPLATE = ("licensed under|all rights reserved|terms of (?:use|service)|privacy policy|cookie|copyright|"
                "sign (?:in|up)|subscribe|click here|lorem ipsum|javascript")
 
+MENU = (r"\b(?:home|about(?: us)?|contact(?: us)?|log ?in|log ?out|register|search|menu|sitemap|faq|help|news|blog|"
+        r"products|services|careers|next|previous|share|impressum|kontakt|accueil|inicio)\b")
+CLOSED = r"""[.!?:;,…。！？：；，、][\s"'”’»“」』)\]]*$"""
+
+#: Words of a line that may be a title, titles in a row that make a menu, and words that make a row of titles.
+TITLE_WORDS, MENU_LINES, MENU_WORDS = 6, 3, 12
 #: Words of a line up to which one notice fails it; longer lines need a notice in so many words.
 NOTICE_LINE, NOTICE_EVERY = 20, 12
 #: Limits per line, and the least share of a document's words that must remain.
@@ -54,6 +62,23 @@ def _again(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first[back] != np.arange(len(keys)), times[back] > 1
 
 
+def _fragments(short: np.ndarray, title: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """Short open lines that end their text, and those in a run of titles; a heading has text below it."""
+    if not len(short):
+        return short
+    first = np.append(True, row[1:] != row[:-1])
+
+    def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        begins = np.flatnonzero(first | np.append(True, flags[1:] != flags[:-1]))
+        return begins, np.diff(np.append(begins, len(flags)))
+
+    begins, length = runs(title)
+    menu = title & np.repeat(length >= MENU_LINES, length)
+    begins, length = runs(short)
+    ends = begins + length
+    return menu | short & np.repeat(np.append(first, True)[ends], length)
+
+
 def judge_lines(texts: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
     """Counts of each text (``COUNTS``), and the texts without their failed lines."""
     words = find_words(texts)
@@ -73,7 +98,15 @@ def judge_lines(texts: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
     lines = texts_from(data, edges)
     notices = _matches(lines, BOILERPLATE)
     notice = (notices > 0) & ((n <= NOTICE_LINE) | (notices * NOTICE_EVERY >= n))
-    failed = full & (copied | notice | (symbols > MOST_SYMBOLS_PER_WORD * least) | (marks > MOST_MARKS_PER_WORD * least)
+    is_open = _matches(lines, CLOSED) == 0
+    capital = np.bincount(in_line, UPPER[data[words.start]], minlength=len(start))
+    entries = _matches(lines, MENU)
+    menu = is_open & (((entries > 1) & (2 * entries >= n)) | ((n >= MENU_WORDS) & (capital >= 0.8 * n)))
+    short = is_open & (n <= TITLE_WORDS) & (end - start <= 12 * TITLE_WORDS)
+    initial = np.zeros(len(start), bool)
+    initial[full] = UPPER[data[words.start[np.searchsorted(in_line, np.flatnonzero(full))]]]
+    menu[full] |= _fragments(short[full], (short & initial)[full], row[full])
+    failed = full & (copied | notice | menu | (symbols > MOST_SYMBOLS_PER_WORD * least) | (marks > MOST_MARKS_PER_WORD * least)
                      | ((upper > MOST_UPPER_SHARE * letters) & (n > 3)))
 
     first, code = ngrams(words.hashes(), words.row, 3)

@@ -19,3 +19,16 @@ def test_notices_fail_short_lines_only():
     assert left(PROSE + "\nThis site uses cookies\n") == PROSE + "\n"
     notices = "Copyright 2020, all rights reserved. See our privacy policy and terms of use. " * 4
     assert left(notices) == ""
+
+
+def test_menus_without_separators_fail():
+    assert left("Home About Contact Login\n" + PROSE) == PROSE
+    assert left("Garden Tools\nKitchen\nToys and Games\nShoes\n" + PROSE) == PROSE
+    assert left("Garden Kitchen Toys Games Shoes Hats Coats Books Music Films Phones Cameras\n" + PROSE) == PROSE
+
+
+def test_lines_without_closing_punctuation():
+    assert left(PROSE + "\nread more here\n12 comments") == PROSE + "\n"
+    wrapped = PROSE.replace(" the ", "\nthe ")
+    for clean in ("How to Bake Bread\n" + PROSE, "Chapter One\n\nThe Oven\n\n" + PROSE, wrapped, PROSE[:-1]):
+        assert left(clean) == clean
