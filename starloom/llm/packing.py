@@ -51,6 +51,16 @@ def byte_ranks(path: str) -> dict[bytes, int]:
     return {bytes(byte[c] for c in token): i for token, i in vocabulary.items() if all(c in byte for c in token)}
 
 
+def added_tokens(path: str) -> dict[str, int]:
+    """Texts that the JSON file of the ``tokenizers`` library gives ids of their own, wherever they stand."""
+    with open(path, encoding="utf-8") as file:
+        tokens = json.load(file).get("added_tokens") or []
+    for token in tokens:
+        if any(token.get(k) for k in ("single_word", "lstrip", "rstrip", "normalized")) or SPACE[list(token["content"].encode())].any():
+            raise ValueError(f"added token {token['content']!r} depends on the text around it, which is not supported")
+    return {token["content"]: token["id"] for token in tokens}
+
+
 class Encoder:
     """Token ids of many texts. Each distinct word, with the white space before it, is encoded once.
 
@@ -62,8 +72,10 @@ class Encoder:
         import tiktoken
 
         ranks = byte_ranks(path)
-        ranks.pop(b"<|endoftext|>", None)
-        self.tokenizer = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.added = added_tokens(path)
+        for token in self.added:
+            ranks.pop(token.encode(), None)
+        self.tokenizer = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self.added)
         self.forget()
 
     def forget(self) -> None:
@@ -71,6 +83,11 @@ class Encoder:
         self.pool: list[np.ndarray] = []
         self.size = 0
 
+    def encode_part(self, part: str) -> list[int]:
+        if any(token in part for token in self.added):
+            return self.tokenizer.encode(part, allowed_special="all")
+        return self.tokenizer.encode_ordinary(part)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids in order, and their number for each text. Null texts are empty."""
         data, offsets = text_bytes(texts)
@@ -91,7 +108,7 @@ class Encoder:
         if new.any():
             raw = data.tobytes()
             parts = [raw[a:b].decode() for a, b in zip(start[first[new]].tolist(), end[first[new]].tolist())]
-            ids = list(map(self.tokenizer.encode_ordinary, parts))
+            ids = list(map(self.encode_part, parts))
             count = np.fromiter(map(len, ids), np.int64, len(ids))
             self.pool.append(np.fromiter(chain.from_iterable(ids), np.uint32, int(count.sum())))
             self.keys = np.insert(self.keys, at[new], distinct[new])

@@ -21,12 +21,11 @@ def reference(path):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
 ODD = ["", " ", "a", " a", "a ", "a  b", "a\n\nb", "a  b", "a  b", "é   è", "été à  là", "x  y　　 z", "don't we'll 's",
-       "\t\tint x = 12345;\r\n", "日本語 テキスト", "<|endoftext|> a", "a" * 5000, "👍🏽 ok", "é x", " \n \n x"]
+       "\t\tint x = 12345;\r\n", "日本語 テキスト", "<|endoftext|> a", "a<|endoftext|>b", "a  <|endoftext|>  b<|endoftext|><|endoftext|>\n", "a" * 5000, "👍🏽 ok", "é x", " \n \n x"]
 
 
 def test_ids_are_those_of_the_tokenizer(path):
