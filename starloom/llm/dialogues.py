@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -220,13 +221,13 @@ REPORT_TYPE = pa.schema([("conv_id", pa.int64()), *((n, pa.int64()) for n in ("g
                              ("chunk", pa.int64()), ("edits", pa.string()), ("place", pa.int64()), ("turns", pa.int64())])))])
 
 
-def cut_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted turns as chunks, numbered in their order."""
+def cut_chunks(batches: Iterable[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """Sorted turns as chunks of at most ``most`` turns, numbered in their order."""
     number = TaskContext.get().partitionId() << 33
     for batch in filter(len, batches):
         conv, place = batch["conv_id"].to_numpy(), np.arange(len(batch))
         new = np.append(True, conv[1:] != conv[:-1])
-        begin = np.flatnonzero(new | ((place - np.maximum.accumulate(np.where(new, place, 0))) % CHUNK_TURNS == 0))
+        begin = np.flatnonzero(new | ((place - np.maximum.accumulate(np.where(new, place, 0))) % most == 0))
         end = np.append(begin[1:], len(batch))
         turn, known = batch["turn"].fill_null(0).to_numpy(), batch["turn"].is_valid().to_numpy(zero_copy_only=False)
         # Nulls come first, so a chunk's known turns are its last rows.
@@ -317,7 +318,7 @@ def repair_conversations(rows: DataFrame, id_column: str = "conv_id", turn_colum
 
     order = ["conv_id", "turn", "key"]
     chunks = saved(light.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(
-        cut_chunks, "chunk bigint, conv_id bigint, codes binary, keys array<binary>, first_turn bigint, last_turn bigint, turns bigint"),
+        partial(cut_chunks, most=CHUNK_TURNS), "chunk bigint, conv_id bigint, codes binary, keys array<binary>, first_turn bigint, last_turn bigint, turns bigint"),
         "conversation-chunks")
     judged = saved(chunks.drop("keys").repartition("conv_id").sortWithinPartitions("conv_id", "chunk").mapInArrow(judge, REPORT),
                    "conversation-reports")

@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import cleaning, language_model, neighbours, packing, personal_data, segmentation, sharding, similar_sets, substrings, toxicity
+from starloom.llm import archives, cleaning, language_model, neighbours, packing, personal_data, segmentation, sharding, similar_sets, substrings, toxicity
+from starloom.session import scratch_path
 
 BLANKS = "[\\x20\\x09-\\x0D]+"
 
@@ -96,3 +97,10 @@ def segmented_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The two best segmentations of each document by ``piece_bpe_32k.model`` in TOKENIZER_DIR."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return segmentation.encode_documents(documents(spark, source_dir), model, n=2)
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to WARC files, then read back through the index."""
+    pages = spark.read.parquet(f"{source_dir}/pages.parquet").select("page_id", "url", "html")
+    index = archives.write_archives(pages, scratch_path(spark, "page-archives"))
+    return archives.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
