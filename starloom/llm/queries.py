@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import archives, cleaning, language_model, neighbours, packing, personal_data, segmentation, sharding, similar_sets, substrings, toxicity
+from starloom.llm import alignment, archives, cleaning, language_model, neighbours, packing, personal_data, segmentation, sharding, similar_sets, substrings, toxicity
 from starloom.session import scratch_path
 
 BLANKS = "[\\x20\\x09-\\x0D]+"
@@ -104,3 +104,10 @@ def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{source_dir}/pages.parquet").select("page_id", "url", "html")
     index = archives.write_archives(pages, scratch_path(spark, "page-archives"))
     return archives.read_records(index).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the tokens of ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` line up in each document."""
+    folder = os.environ["TOKENIZER_DIR"]
+    return alignment.align_documents(documents(spark, source_dir), os.path.join(folder, "byte_bpe_50k.json"),
+                                     os.path.join(folder, "piece_bpe_32k.model"))
