@@ -25,11 +25,13 @@ from pyspark.sql import functions as F
 ARCHIVE_BYTES = 256_000_000
 #: Unselected bytes between two records that are read rather than skipped, and the bytes read at once.
 GAP_BYTES, READ_BYTES = 64_000, 8_000_000
+#: Bytes of records that a task reads.
+TASK_BYTES = 64_000_000
 #: Bytes of payloads handed back at once.
 BATCH_BYTES = 16_000_000
 
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-RECORD_ID = re.compile(r"<urn:page:(-?\d+)(?:\.\d+)?>")
+RECORD_ID = re.compile(r"<urn:page:(-?\d+):.*>")
 
 INDEX = ("page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, payload_digest string, "
          "file string, offset bigint, length bigint")
@@ -51,12 +53,12 @@ def record(page_id: int, copy: int, url: str | None, digest: str, payload: bytes
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = http + payload if response is None else http
     headers = {"WARC-Type": "response" if response is None else "revisit",
-               "WARC-Record-ID": f"<urn:page:{page_id}.{copy}>" if copy else f"<urn:page:{page_id}>", "WARC-Date": date}
+               "WARC-Record-ID": f"<urn:page:{page_id}:{digest[:16]}{f'.{copy}' if copy else ''}>", "WARC-Date": date}
     if url is not None:
         headers["WARC-Target-URI"] = re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url)
     headers["WARC-Payload-Digest"] = f"sha256:{digest}"
     if response is not None:
-        headers |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<urn:page:{response}>"}
+        headers |= {"WARC-Profile": SAME_PAYLOAD, "WARC-Refers-To": f"<urn:page:{response}:{digest[:16]}>"}
     headers |= {"Content-Type": "application/http; msgtype=response", "Content-Length": len(block)}
     head = "WARC/1.1\r\n" + "".join(f"{name}: {value}\r\n" for name, value in headers.items()) + "\r\n"
     packer = zlib.compressobj(3, zlib.DEFLATED, 31)  # each record is a gzip member of its own
@@ -105,9 +107,8 @@ def write_archives(pages: DataFrame, folder: str, least: int = 100, id_column: s
         for batch in batches:
             index = []
             for page_id, url, data, digest, response in zip(*(batch[c].to_pylist() for c in ("page_id", "url", "payload", "digest", "response"))):
-                copy, again = (copy + 1 if last and page_id == last[0] else 0), last == (page_id, digest)
-                last = page_id, digest
-                if response == page_id and not again:
+                copy, last = (copy + 1 if last == (page_id, digest) else 0), (page_id, digest)
+                if response == page_id and not copy:
                     response = None
                 if out is None or at > ARCHIVE_BYTES:
                     if out is not None:
@@ -124,7 +125,9 @@ def write_archives(pages: DataFrame, folder: str, least: int = 100, id_column: s
         if out is not None:
             out.close()
 
-    placed = rows.join(copies, ["page_id", "digest"], "left").repartition("page_id").sortWithinPartitions("page_id", "digest")
+    # Dealt out by the join's own keys, payloads move once, and rows that repeat a page meet in one task.
+    key = ["page_id", "digest"]
+    placed = rows.repartition(*key).join(copies, key, "left").sortWithinPartitions(*key)
     placed.mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.schema(INDEX).parquet(f"{folder}/index")
 
@@ -160,4 +163,6 @@ def read_records(index: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(found, RECORD_TYPE)
 
     places = index.select("file", "offset", "length")
-    return places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
+    size = places.agg(F.sum("length")).first()[0] or 0
+    tasks = max(int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // TASK_BYTES))
+    return places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(read, RECORD)
