@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,9 @@ from starloom.plans import (audit, budget, calendar, capacity, cubes, issues, le
                             staffing_balance as balance, tasks, views, worklogs)
 from starloom.session import scratch_path
 from starloom.functions.keys import UNKNOWN_ID, UNKNOWN_TEXT
+from starloom.sources import landing
 from starloom.sources.tables import SourceTables, table_path
-from starloom.operators.merge import ensure_unknown_member, replace_window, scd1_merge
+from starloom.operators.merge import ensure_unknown_member, replace_scope, replace_window, scd1_merge
 from starloom.sources.warehouse import publish, read_table, warehouse_root
 from starloom.streaming import bookings as bookings_stream
 
@@ -27,14 +29,22 @@ def _src(spark: SparkSession, source_dir: str) -> SourceTables:
     return SourceTables(spark, source_dir)
 
 
+def _source_id(source_dir: str) -> str:
+    return hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
+
+
 def _state_root(spark: SparkSession, source_dir: str) -> str:
     """Folder of the tables that loads merge into, one per source folder.
 
     Merging loads (staged balances, edges, error lists, the audit, the issue dimension) read the
     previous version of their table from here, so loads of different sources never mix.
     """
-    source_id = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return f"{warehouse_root(spark)}/sources/{source_id}"
+    return f"{warehouse_root(spark)}/sources/{_source_id(source_dir)}"
+
+
+def _landing_folder(spark: SparkSession, source_dir: str, name: str) -> str:
+    """Folder of one source folder's landed documents."""
+    return f"{warehouse_root(spark)}/landing/{_source_id(source_dir)}/{name}"
 
 
 def _load_time() -> dt.datetime:
@@ -368,12 +378,64 @@ def tracker_project_dimension(spark: SparkSession, source_dir: str) -> DataFrame
     return issues.tracker_project_dimension(_src(spark, source_dir)("tracker_issues"))
 
 
+def landed_tracker_projects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tracker projects from landed JSON documents, with the times they first came and last changed.
+
+    Each extract is landed as a dated document. The documents are then merged in turn, so a project that
+    later documents lack keeps its row.
+    """
+    extracts = _src(spark, source_dir)("tracker_projects")
+    folder = _landing_folder(spark, source_dir, "tracker_projects")
+    landing.land_json(extracts, folder)
+    root, dim = _state_root(spark, source_dir), None
+    for time, extract in _extracts(landing.landed_json(spark, folder, extracts.schema)):
+        batch = issues.listed_tracker_projects(extract)
+        dim = publish(scd1_merge(dim, batch, ["tracker_project_id"], batch.columns[1:], time, name="tracker_projects"),
+                      "tracker_projects", root=root, unique=(("tracker_project_id",), ("sk",)))
+    return dim.select("tracker_project_id", "project_key", "project_name", "category_id", F.col("insert_ts").alias("inserted_ts"),
+                      F.col("update_ts").alias("updated_ts"))
+
+
 def issue_effort_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Initial load of the issue effort table: every sprint-planned issue, all rows replaced."""
     return publish(issues.issue_effort_load(_src(spark, source_dir)("tracker_issues")), "issue_effort",
                    root=_state_root(spark, source_dir))
 
 
+def _extracts(rows: DataFrame) -> Iterator[tuple[dt.datetime, DataFrame]]:
+    """The rows of each extract, oldest first. There is one extract a load, so their times are few."""
+    times = [r[0] for r in rows.select("snapshot_ts").distinct().orderBy("snapshot_ts").collect()]
+    return ((time, rows.where(F.col("snapshot_ts") == F.lit(time))) for time in times)
+
+
+def issue_effort_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Issue efforts kept current: all of the first extract, then those of recent and future sprints.
+
+    Each extract is a load of its own. It writes the effort table as one new version, so readers see the
+    old rows or the new ones, and a repeated load changes nothing.
+    """
+    root = _state_root(spark, source_dir)
+    effort = sprints = None
+    for _, extract in _extracts(_src(spark, source_dir)("tracker_issues")):
+        sprints = publish(issues.latest_sprints(sprints, extract), "issue_sprints", root=root)
+        effort = publish(issues.refresh_issue_effort(effort, extract, sprints), "issue_effort_refreshed", root=root,
+                         unique=(("issue_id",),))
+    return effort
+
+
+def refresh_tracker_worklogs(spark: SparkSession, source_dir: str, extract: DataFrame, initial: bool = False) -> DataFrame:
+    """Load an extract of tracker worklogs into their table and return the table.
+
+    The initial load replaces all rows. A regular load replaces the worklogs of issues in recent sprints
+    and leaves all others. Deleted and inserted rows go live together.
+    """
+    root, name = _state_root(spark, source_dir), "tracker_worklog_refreshed"
+    stored = None if initial else read_table(spark, root, name)
+    tracker_issues = _src(spark, source_dir)("tracker_issues")
+    return publish(replace_scope(stored, extract, issues.issues_of_recent_sprints(tracker_issues), ["issue_id"]), name, root=root,
+                   unique=(("worklog_id",),))
+
+
 def issue_ancestors(spark: SparkSession, source_dir: str) -> DataFrame:
     return issues.issue_ancestors(issues.issue_batch(_src(spark, source_dir)("tracker_issues")))
 
@@ -567,13 +629,21 @@ def land_booking_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     folder by reading them back.
     """
     bookings = _src(spark, source_dir)("pm_bookings")
-    source_id = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    root = f"{warehouse_root(spark)}/landing/{source_id}/pm_bookings"
+    root = _landing_folder(spark, source_dir, "pm_bookings")
     audit.land_snapshots(bookings, root)
     landed = spark.read.schema(audit.landed_schema(bookings.schema)).parquet(root)
     return landed.groupBy("year", "month", "day", "hhmm").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
 
 
+def landed_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every booking row after a round through XML documents, billable and other bookings apart."""
+    rows = _src(spark, source_dir)("pm_bookings")
+    folder, by = _landing_folder(spark, source_dir, "pm_bookings_xml"), ("snapshot_ts", "billable")
+    landing.land_xml(rows, folder, "booking", by)
+    found = landing.landed_xml(spark, folder, rows.schema, "booking", by)
+    return found.withColumns({c: F.col(c).cast("timestamp") for c in ("snapshot_ts", "last_changed")})
+
+
 def booking_stream_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current version of every booking after streaming all extract rows through the upsert."""
     t = _src(spark, source_dir)

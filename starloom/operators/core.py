@@ -21,16 +21,19 @@ def _cols(cs) -> list:
     return list(cs)
 
 
-def tie_break(df: DataFrame, skip=()) -> list[Column]:
-    """Ascending order over the remaining columns, NULLs last, to make an order total.
+def nulls_last_form(c: Column, data_type: T.DataType) -> Column:
+    """A value that sorts like ``c``, with nulls inside lists and structs after all other values."""
+    if isinstance(data_type, T.StructType):
+        parts = [part for f in data_type.fields for part in (c[f.name].isNull(), nulls_last_form(c[f.name], f.dataType))]
+        return F.when(c.isNotNull(), F.struct(*[p.alias(f"_{i}") for i, p in enumerate(parts)]))
+    if isinstance(data_type, T.ArrayType):
+        return F.transform(c, lambda x: F.struct(x.isNull().alias("_0"), nulls_last_form(x, data_type.elementType).alias("_1")))
+    return F.to_json(c) if isinstance(data_type, T.MapType) else c
 
-    Atomic columns come first in schema order, then nested ones by their JSON text.
-    """
-    fields = [f for f in df.schema.fields if f.name not in skip]
-    nested = (T.ArrayType, T.MapType, T.StructType)
-    atomic = [F.col(f.name).asc_nulls_last() for f in fields if not isinstance(f.dataType, nested)]
-    deep = [F.to_json(F.col(f.name)).asc_nulls_last() for f in fields if isinstance(f.dataType, nested)]
-    return atomic + deep
+
+def tie_break(df: DataFrame, skip=()) -> list[Column]:
+    """Ascending order over the remaining columns as they stand in the table, nulls last, to make an order total."""
+    return [nulls_last_form(F.col(f.name), f.dataType).asc_nulls_last() for f in df.schema.fields if f.name not in skip]
 
 
 def keep_first(df: DataFrame, keys, order: Sequence[Column], total: bool = True) -> DataFrame:

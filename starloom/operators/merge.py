@@ -216,7 +216,7 @@ def replace_scope(target: DataFrame | None, batch: DataFrame, scope: DataFrame,
     """Delete stored rows whose ``on`` values occur in ``scope``, then insert the batch."""
     if target is None:
         return batch
-    return target.join(scope.select(*on).distinct(), list(on), "left_anti").unionByName(batch)
+    return target.join(scope.select(*on).distinct(), list(on), "left_anti").select(*batch.columns).unionByName(batch)
 
 
 def default_for(data_type: T.DataType):

@@ -11,8 +11,8 @@ from starloom.functions.dates import FIRST_START_KEY, date_key
 from starloom.functions.keys import MISSING_TEXT, UNKNOWN_ID, UNKNOWN_TEXT, match_key
 from starloom.functions.text import seconds_to_whole_minutes, short_sprint_name
 from starloom.operators.core import keep_first
-from starloom.operators.merge import ensure_unknown_member, scd1_merge
-from starloom.operators.recursion import until_empty
+from starloom.operators.merge import ensure_unknown_member, replace_scope, scd1_merge
+from starloom.operators.recursion import closure
 
 DEFAULT_AS_OF = dt.date(2025, 1, 6)
 # Number of sprints before the first active one that still count as recent.
@@ -52,11 +52,11 @@ def sprint_rows(issues: DataFrame) -> DataFrame:
                       [F.col("snapshot_ts").desc(), F.col("record_no").asc(), F.col("pos").asc()])
 
 
-def recent_sprints(issues: DataFrame, n_before: int = RECENT_BEFORE_ACTIVE) -> DataFrame:
+def recent_sprints(issues: DataFrame, n_before: int = RECENT_BEFORE_ACTIVE, future: bool = False) -> DataFrame:
     """Active sprints plus the ``n_before`` latest-starting sprints before the earliest active start.
 
     Sprint states are those of :func:`sprint_rows`. Fewer earlier sprints are used when fewer
-    exist; equal starts are ordered by sprint id.
+    exist; equal starts are ordered by sprint id. ``future`` adds the sprints that are still to come.
     """
     s = sprint_rows(issues).select("sprint_id", "state", "start_ts")
     active = s.where(F.col("state") == "active")
@@ -66,7 +66,13 @@ def recent_sprints(issues: DataFrame, n_before: int = RECENT_BEFORE_ACTIVE) -> D
     # The window runs over the sprints before the first active one, a list bounded by the
     # number of sprints (a few per board and month), never over a fact.
     earlier = before.withColumn("__rank", F.row_number().over(w)).where(F.col("__rank") <= n_before)
-    return active.select("sprint_id").unionByName(earlier.select("sprint_id")).distinct()
+    running = s.where(F.col("state").isin("active", "future")) if future else active
+    return running.select("sprint_id").unionByName(earlier.select("sprint_id")).distinct()
+
+
+def issues_of_recent_sprints(issues: DataFrame) -> DataFrame:
+    """Ids of the issues whose newest row lists a recent sprint first."""
+    return issue_batch(issues).join(recent_sprints(issues), "sprint_id", "left_semi").select("issue_id")
 
 
 def issue_dimension(issues: DataFrame, target: DataFrame | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -126,6 +132,13 @@ def tracker_project_dimension(issues: DataFrame) -> DataFrame:
     return ensure_unknown_member(out, "tracker_project_id", {"project_key": UNKNOWN_TEXT, "issue_count": 0})
 
 
+def listed_tracker_projects(extract: DataFrame) -> DataFrame:
+    """The tracker's own project list: key, name and category of each project's first record."""
+    first = keep_first(extract, "project_id", [F.col("record_no").asc()])
+    return first.select(F.col("project_id").cast("bigint").alias("tracker_project_id"), "project_key", F.col("name").alias("project_name"),
+                        F.coalesce("category.id", F.lit(UNKNOWN_ID)).cast("bigint").alias("category_id"))
+
+
 def issue_effort_load(issues: DataFrame) -> DataFrame:
     """Estimate, spent and remaining seconds of issues planned in at least one sprint."""
     v = newest_issue_rows(issues).where(F.size("sprints") > 0)
@@ -137,24 +150,39 @@ def issue_effort_load(issues: DataFrame) -> DataFrame:
         F.col("time_estimate").cast("bigint").alias("remaining"))
 
 
+EFFORT_COLUMNS = ["issue_id", "sprint_id", "original_estimate", "time_spent", "remaining", "loaded_ts"]
+
+
+def latest_sprints(known: DataFrame | None, extract: DataFrame) -> DataFrame:
+    """``issue_id`` and ``sprint_id`` of every issue seen so far; those in ``extract`` take its value."""
+    new = newest_issue_rows(extract).select("issue_id", F.try_element_at("sprints", F.lit(1))["id"].alias("sprint_id"))
+    return new if known is None else known.join(new, "issue_id", "left_anti").unionByName(new)
+
+
+def refresh_issue_effort(stored: DataFrame | None, extract: DataFrame, sprints: DataFrame) -> DataFrame:
+    """The effort table after one extract: a full load at first, then only issues of recent and future sprints.
+
+    ``sprints`` is the result of :func:`latest_sprints` with this extract included. Issues that moved into
+    the scope, out of the extract or to another sprint in scope lose their old row.
+    """
+    loaded = F.broadcast(extract.agg(F.max("snapshot_ts").cast("timestamp").alias("loaded_ts")))
+    batch = issue_effort_load(extract).crossJoin(loaded).select(*EFFORT_COLUMNS)
+    if stored is None:
+        return batch
+    scope = recent_sprints(extract, future=True)
+    return replace_scope(stored.select(*EFFORT_COLUMNS), batch.join(scope, "sprint_id", "left_semi").select(*EFFORT_COLUMNS),
+                         sprints.join(scope, "sprint_id", "left_semi"), ["issue_id"])
+
+
 def issue_ancestors(issue_dim: DataFrame) -> DataFrame:
     """Closure of the parent chain: each issue with itself (0), its parent (1) and so on.
 
     A chain follows parents that are known issues and stops before repeating a node, so cycles
-    end. Each step joins the chain ends to their parents; chains may have any length.
+    end. Chains may have any length.
     """
-    known = issue_dim.select(F.col("issue_id").cast("bigint").alias("issue_id"), F.col("parent_issue_id").cast("bigint").alias("parent"))
-    parents = known.join(known.select(F.col("issue_id").alias("parent")), "parent", "left_semi").select(
-        F.col("issue_id").alias("ancestor_id"), "parent")
-    first = known.select("issue_id", F.col("issue_id").alias("ancestor_id"), F.lit(0).alias("distance"),
-                         F.array("issue_id").alias("path"))
-
-    def up(chain: DataFrame) -> DataFrame:
-        return (chain.join(parents, "ancestor_id").where(~F.array_contains("path", F.col("parent")))
-                .select("issue_id", F.col("parent").alias("ancestor_id"), (F.col("distance") + 1).alias("distance"),
-                        F.array_append("path", F.col("parent")).alias("path")))
-
-    return until_empty(first, up, "issue-chains").select("issue_id", "ancestor_id", "distance")
+    known = issue_dim.select(F.col("issue_id").cast("bigint").alias("node"), F.col("parent_issue_id").cast("bigint").alias("above"))
+    links = known.join(known.select(F.col("node").alias("above")), "above", "left_semi")
+    return closure(known, links).select(F.col("node").alias("issue_id"), F.col("above").alias("ancestor_id"), "distance")
 
 
 def project_of_issue_keys(bookings: DataFrame) -> DataFrame:

@@ -108,31 +108,25 @@ def _capacity_day_keys(capacity: DataFrame) -> DataFrame:
     return capacity.select(F.col("person_id").alias("__cap_person"), F.col("date_key").alias("__cap_day")).distinct()
 
 
-def _spread(plan: DataFrame, capacity: DataFrame, ident: list[str]) -> tuple[DataFrame, DataFrame]:
-    """(spread rows, plan rows without any capacity day) for plan rows with a period.
+def _spread(plan: DataFrame, capacity: DataFrame, ident: list[str]) -> DataFrame:
+    """Plan rows with a period, one for each ``day_key`` that takes a share; ``capacity_days`` is their number.
 
     Each plan row is expanded to the days of its period (at most a month) and matched to the
-    person's capacity days by an equi-join on (person, day); its days are divided by the number
-    of matched days.
+    person's capacity days by an equi-join on (person, day). A plan row without any capacity day
+    keeps its start date, with 0 capacity days.
     """
     p = plan.where(F.col("start_date_key").isNotNull() & F.col("end_date_key").isNotNull())
     days = expand_days(p.withColumn("__s", key_date("start_date_key")).withColumn("__e", key_date("end_date_key")),
-                       "__s", "__e", "__day").withColumn("__day_key", date_key("__day")).drop("__s", "__e", "__day")
+                       "__s", "__e", "__day").withColumn("day_key", date_key("__day")).drop("__s", "__e", "__day")
     cap = _capacity_day_keys(capacity)
-    hit = days.join(cap, (days["person_id"] == cap["__cap_person"]) & (days["__day_key"] == cap["__cap_day"]))
-    w = Window.partitionBy(*ident)
-    spread = hit.withColumn("__share", (F.col("days") / F.count(F.lit(1)).over(w)).cast("decimal(18,6)"))
-    matched = hit.select(*[F.col(c).alias(f"__h_{c}") for c in ident]).distinct()
-    missing = p.join(matched, _null_safe_all(ident), "left_anti")
-    return spread, missing
+    matched = days.join(cap, (days["person_id"] == cap["__cap_person"]) & (days["day_key"] == cap["__cap_day"]), "left")
+    matched = matched.withColumn("capacity_days", F.count("__cap_day").over(Window.partitionBy(*ident)))
+    takes = F.col("__cap_day").isNotNull() | ((F.col("capacity_days") == 0) & (F.col("day_key") == F.col("start_date_key")))
+    return matched.where(takes).drop("__cap_person", "__cap_day")
 
 
-def _null_safe_all(cols: list[str]):
-    cond = None
-    for c in cols:
-        e = F.col(c).eqNullSafe(F.col(f"__h_{c}"))
-        cond = e if cond is None else cond & e
-    return cond
+def _even_share():
+    return F.col("days") / F.greatest("capacity_days", F.lit(1))
 
 
 def daily_plan(plan_rows: DataFrame, capacity: DataFrame, rates: DataFrame) -> DataFrame:
@@ -143,10 +137,8 @@ def daily_plan(plan_rows: DataFrame, capacity: DataFrame, rates: DataFrame) -> D
     result rows appear once (identical plan rows give identical rows, so they are merged first).
     """
     plan = plan_rows.select(*PLAN_COLUMNS).distinct()
-    spread, missing = _spread(plan, capacity, PLAN_COLUMNS)
-    rows = spread.select(*PLAN_COLUMNS, F.col("__day_key").alias("date_key"), F.col("__share").alias("share")) \
-        .unionByName(missing.select(*PLAN_COLUMNS, F.col("start_date_key").alias("date_key"),
-                                    F.col("days").cast("decimal(18,6)").alias("share")))
+    rows = _spread(plan, capacity, PLAN_COLUMNS).select(*PLAN_COLUMNS, F.col("day_key").alias("date_key"),
+                                                        _even_share().cast("decimal(18,6)").alias("share"))
     rows = rows.join(rates, ["person_id", "project_id"], "left")
     cost = F.round(F.col("share") * F.lit(HOURS_PER_DAY) * F.col("rate"), 4).cast("decimal(18,4)")
     return rows.select(
@@ -159,14 +151,30 @@ def daily_plan(plan_rows: DataFrame, capacity: DataFrame, rates: DataFrame) -> D
 
 def daily_plan_versions(versions: DataFrame, capacity: DataFrame) -> DataFrame:
     """Each plan version spread over the person's capacity days in its period (no fallback)."""
-    ident = PLAN_KEY + ["row_start"]
-    spread, _ = _spread(versions, capacity, ident)
+    spread = _spread(versions, capacity, PLAN_KEY + ["row_start"]).where(F.col("capacity_days") > 0)
     return spread.select(
         F.col("person_id").cast("bigint"),
         F.when(F.col("deal_id") != UNKNOWN_ID, F.lit(DEAL_PROJECT)).otherwise(F.col("project_id"))
         .cast("bigint").alias("project_id"),
-        F.col("deal_id").cast("bigint"), F.col("__day_key").cast("int").alias("date_key"), "billable", "reserved",
-        F.col("__share").alias("days"), "row_start", "row_end", "is_current")
+        F.col("deal_id").cast("bigint"), F.col("day_key").cast("int").alias("date_key"), "billable", "reserved",
+        _even_share().cast("decimal(18,6)").alias("days"), "row_start", "row_end", "is_current")
+
+
+def plan_accuracy(versions: DataFrame, capacity: DataFrame, bookings: DataFrame) -> DataFrame:
+    """Planned and booked person-days per project, person and day.
+
+    A past day shows the plan version that was valid on it; from the newest export on, the newest plan
+    counts. Each version is spread over its whole period before its validity cuts it, so a change in
+    the middle of a period moves only the days after it. Deals get project -2.
+    """
+    shares = _spread(versions, capacity, PLAN_KEY + ["row_start"]).where(F.col("day_key").between(F.col("row_start"), F.col("row_end")))
+    project = F.when(F.col("deal_id") != UNKNOWN_ID, F.lit(DEAL_PROJECT)).otherwise(F.col("project_id")).cast("bigint")
+    planned = shares.select(project.alias("project_id"), "person_id", F.col("day_key").alias("date_key"),
+                            (F.col("days").cast("double") / F.greatest("capacity_days", F.lit(1))).alias("planned"), F.lit(0.0).alias("booked"))
+    booked = bookings.select("project_id", "person_id", "date_key", F.lit(0.0).alias("planned"),
+                             (F.col("minutes").cast("double") / (60 * HOURS_PER_DAY)).alias("booked"))
+    return planned.unionByName(booked).groupBy("project_id", "person_id", "date_key").agg(
+        F.coalesce(F.sum("planned"), F.lit(0.0)).alias("planned_days"), F.coalesce(F.sum("booked"), F.lit(0.0)).alias("booked_days"))
 
 
 def failing_codes(cells: DataFrame, projects: DataFrame, persons: DataFrame) -> DataFrame:

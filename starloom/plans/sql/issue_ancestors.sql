@@ -3,9 +3,9 @@ WITH RECURSIVE v AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (
                    PARTITION BY issue_id ORDER BY snapshot_ts DESC, record_no, issue_key NULLS LAST,
-                   summary NULLS LAST, project_id NULLS LAST, project_key NULLS LAST, assignee_account NULLS LAST,
-                   parent_id NULLS LAST, time_original_estimate NULLS LAST, time_spent NULLS LAST,
-                   time_estimate NULLS LAST) AS rn
+                   summary NULLS LAST, issue_type NULLS LAST, project_id NULLS LAST, project_key NULLS LAST,
+                   assignee_account NULLS LAST, parent_id NULLS LAST, sprints NULLS LAST,
+                   time_original_estimate NULLS LAST, time_spent NULLS LAST, time_estimate NULLS LAST) AS rn
         FROM tracker_issues)
     WHERE rn = 1
 ), dim AS (
