@@ -95,6 +95,13 @@ def reconcile_worklogs(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(worklogs.reconcile(_all_bookings(t), tr_rows, t("pm_persons")), "reconciled_worklog")
 
 
+def unmatched_worklogs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tracker worklogs without a booking, with hints at bookings that differ in one respect."""
+    t = _src(spark, source_dir)
+    tr_rows = worklogs.tracker_worklog_load(t("tracker_worklogs"), t("tracker_issues"))
+    return worklogs.unmatched_worklogs(worklogs.reconcile(_all_bookings(t), tr_rows, t("pm_persons")))
+
+
 # --- people and calendars -----------------------------------------------------------------------
 
 def _known_members(dim: DataFrame | None, key: str) -> DataFrame | None:
@@ -516,12 +523,22 @@ def plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     return _plan_versions(_src(spark, source_dir))
 
 
-def daily_plan(spark: SparkSession, source_dir: str) -> DataFrame:
-    t = _src(spark, source_dir)
+def _daily_plan(t: SourceTables) -> DataFrame:
     plan = planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"))
     return planning.daily_plan(plan, _daily_capacity(t), projects.mean_rates(t("assignments")))
 
 
+def daily_plan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The newest plan spread over capacity days and priced."""
+    return _daily_plan(_src(spark, source_dir))
+
+
+def plan_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The plan valid on each past day, and the newest plan after it, against the days booked."""
+    t = _src(spark, source_dir)
+    return planning.plan_accuracy(_plan_versions(t), _daily_capacity(t), _all_bookings(t))
+
+
 def daily_plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _src(spark, source_dir)
     return planning.daily_plan_versions(_plan_versions(t), _daily_capacity(t))
@@ -530,9 +547,7 @@ def daily_plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 def staffing_balance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Capacity, planned and booked person-days per person and ISO week."""
     t = _src(spark, source_dir)
-    plan = planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"))
-    days = planning.daily_plan(plan, _daily_capacity(t), projects.mean_rates(t("assignments")))
-    return balance.staffing_balance(t("pm_persons"), _daily_capacity(t), days, _all_bookings(t))
+    return balance.staffing_balance(t("pm_persons"), _daily_capacity(t), _daily_plan(t), _all_bookings(t))
 
 
 def unmapped_plan_codes(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -584,6 +599,12 @@ def account_structure(spark: SparkSession, source_dir: str) -> DataFrame:
     return ledger.account_structure(ledger.ledger_accounts(t("ledger_lines")), _account_edges(t))
 
 
+def ledger_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly and year-to-date balance of every report line and account."""
+    t = _src(spark, source_dir)
+    return ledger.ledger_statement(ledger.ledger_accounts(t("ledger_lines")), _account_edges(t), ledger.ledger_actuals(t("ledger_lines")))
+
+
 # --- audits, landing and streaming --------------------------------------------------------------
 
 def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -663,12 +684,10 @@ def _priced_bookings(t: SourceTables) -> DataFrame:
 
 
 def _project_budget(t: SourceTables) -> DataFrame:
-    plan = planning.plan_fact(t("plan_cells"), t("pm_projects"), t("pm_persons"))
-    plan_days = planning.daily_plan(plan, _daily_capacity(t), projects.mean_rates(t("assignments")))
     return budget.project_budget(
         projects.project_batch(t("pm_projects"), t("pm_persons")), projects.budget_batch(t("pm_projects")),
-        projects.invoice_batch(t("invoices"), t("pm_projects")), _priced_bookings(t), _issue_costs(t), plan_days,
-        _all_bookings(t), projects.mean_rates(t("assignments")))
+        projects.invoice_batch(t("invoices"), t("pm_projects")), _priced_bookings(t), _issue_costs(t), _daily_plan(t),
+        _all_bookings(t), tasks.task_batch(t("project_tasks"), t("pm_projects")))
 
 
 def project_budget(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -676,6 +695,22 @@ def project_budget(spark: SparkSession, source_dir: str) -> DataFrame:
     return _project_budget(_src(spark, source_dir))
 
 
+def budget_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each project's budget in person-days: invoiced, worked, estimated, planned, and what remains after each."""
+    t = _src(spark, source_dir)
+    ids = t("pm_projects").select("project_id").unionByName(
+        spark.createDataFrame([(UNKNOWN_ID,), (planning.DEAL_PROJECT,)], "project_id bigint")).distinct()
+    return budget.budget_days(ids, tasks.task_batch(t("project_tasks"), t("pm_projects")),
+                              projects.invoice_batch(t("invoices"), t("pm_projects")), _priced_worklog(t), _issue_costs(t), _daily_plan(t))
+
+
+def revenue_outlook(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Money worked, invoiced and planned per project and month, with the running total against the budget."""
+    t = _src(spark, source_dir)
+    return budget.revenue_outlook(_all_bookings(t), projects.mean_rates(t("assignments")), _daily_plan(t),
+                                  projects.invoice_batch(t("invoices"), t("pm_projects")), projects.budget_batch(t("pm_projects")))
+
+
 def budget_remaining(spark: SparkSession, source_dir: str) -> DataFrame:
     t = _src(spark, source_dir)
     return budget.budget_remaining(_open_projects(t), _project_budget(t), _priced_bookings(t))

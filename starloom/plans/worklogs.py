@@ -191,6 +191,30 @@ def reconcile(pm_rows: DataFrame, tracker_rows: DataFrame, persons: DataFrame,
     )
 
 
+def unmatched_worklogs(reconciled: DataFrame) -> DataFrame:
+    """Tracker worklogs without a booking, and whether an unmatched booking differs only in day, issue or comment.
+
+    ``reconciled`` is the result of :func:`reconcile`. The unknown person equals nobody.
+    """
+    def side(prefix: str, state: str) -> DataFrame:
+        return reconciled.where(F.col("state") == state).select(
+            F.col(f"{prefix}_person_id").alias("person_id"), F.col(f"{prefix}_date_key").alias("date_key"),
+            loose_key(f"{prefix}_issue_key").alias("issue_key"), loose_key(f"{prefix}_comment").alias("comment"),
+            F.col(f"{prefix}_minutes").alias("minutes"))
+
+    key = ["person_id", "date_key", "issue_key", "comment"]
+    rows = side("tracker", "tracker_only").groupBy(*key).agg(F.sum("minutes").cast("decimal(18,2)").alias("minutes"))
+    bookings = side("pm", "pm_only").where(F.col("person_id") != UNKNOWN_ID)
+    for name, left_out in (("other_day", "date_key"), ("other_issue", "issue_key"), ("other_comment", "comment")):
+        same = [c for c in key if c != left_out]
+        hits = bookings.select(*[F.col(c).alias(f"__{c}") for c in same]).distinct().withColumn("__hit", F.lit(True))
+        match = F.lit(True)
+        for c in same:
+            match &= F.col(c).eqNullSafe(F.col(f"__{c}"))
+        rows = rows.join(hits, match, "left").withColumn(name, F.coalesce("__hit", F.lit(False))).drop("__hit", *[f"__{c}" for c in same])
+    return rows
+
+
 def priced_worklog(pm_rows: DataFrame, tracker_rows: DataFrame, persons: DataFrame, archive: DataFrame,
                    issue_projects: DataFrame, rates: DataFrame) -> DataFrame:
     """Reconciled bookings plus the archive, priced at the person's mean rate on the project.
