@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.plans import (audit, budget, calendar, capacity, cubes, issues, ledger, people, planning, projects,
@@ -20,8 +21,8 @@ from starloom.session import scratch_path
 from starloom.functions.keys import UNKNOWN_ID, UNKNOWN_TEXT
 from starloom.sources import landing
 from starloom.sources.tables import SourceTables, table_path
-from starloom.operators.merge import ensure_unknown_member, replace_scope, replace_window, scd1_merge
-from starloom.sources.warehouse import publish, read_table, warehouse_root
+from starloom.operators.merge import ensure_unknown_member, insert_new, merge_extract, replace_scope, scd1_merge
+from starloom.sources.warehouse import load_log, publish, read_table, replace_months, warehouse_root
 from starloom.streaming import bookings as bookings_stream
 
 
@@ -56,16 +57,14 @@ def _load_time() -> dt.datetime:
 def pm_worklog_load(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bookings of the two-month reload window, newest version per booking, with lookups.
 
-    Stored bookings dated on or after the window start are replaced by the whole batch in one
-    new table version, so a rerun after a stop leaves the same table. Returns the window's rows.
+    The table is kept by months. Those from the window start on are replaced by the whole batch in one
+    step, so a rerun after a stop leaves the same table; earlier ones are not touched. Returns the window's rows.
     """
     t = _src(spark, source_dir)
     batch = worklogs.pm_worklog_batch(t("pm_bookings"), t("pm_projects"), t("pm_persons"), months=2)
     start = worklogs.window_start_key(months=2)
     root = _state_root(spark, source_dir)
-    stored = publish(replace_window(read_table(spark, root, "pm_worklog"), batch, "date_key", start), "pm_worklog",
-                     root=root)
-    return stored.where(F.col("date_key") >= start)
+    return replace_months(batch, root, "pm_worklog_months", "date_key", start // 100)
 
 
 def pm_worklog_load_long(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -642,6 +641,38 @@ def booking_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish(log, "load_log_pm_bookings").select("snapshot_ts", "inserted", "updated", "unchanged", "deleted")
 
 
+def nightly_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log of all nightly loads: what each extract inserted, updated and left unchanged in its table."""
+    t, root = _src(spark, source_dir), f"{_state_root(spark, source_dir)}/nightly-{uuid.uuid4().hex}"
+    for name in audit.NIGHTLY_TABLES:
+        rows, stored = t(name), None
+        tracked = [c for c in rows.columns[1:] if c not in audit.EXTRACTION_COLUMNS]
+        for time, extract in _extracts(rows):
+            stored = publish(merge_extract(stored, audit.extract_versions(extract), rows.columns[0], tracked), name, root=root, extract=time)
+    return load_log(spark, root, audit.NIGHTLY_TABLES).select(
+        "table_name", F.col("extract_ts").alias("snapshot_ts"), "inserted", "updated", "unchanged", "missing")
+
+
+def late_task_repair(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per load of tasks and bookings: new tasks, bookings repaired because their task arrived, and those still without one."""
+    t, root = _src(spark, source_dir), _state_root(spark, source_dir)
+    bookings, task_rows = t("pm_bookings"), t("project_tasks").select("task_id", "snapshot_ts")
+    log, known, stored = [], None, None
+    for time, _ in _extracts(bookings.select("snapshot_ts").unionByName(task_rows.select("snapshot_ts"))):
+        at = F.col("snapshot_ts") == F.lit(time)
+        ids = task_rows.where(at & F.col("task_id").isNotNull()).select("task_id").distinct().withColumn("first_seen", F.lit(time))
+        known = publish(insert_new(known, ids, ["task_id"]), "repair_tasks", root=root)
+        counts = Observation()
+        merged = tasks.merge_bookings(stored, audit.extract_versions(bookings.where(at)), known).observe(
+            counts, F.count_if("repaired").alias("repaired"), F.count(F.lit(1)).alias("stored"),
+            F.count_if(F.col("stored_task_id") == UNKNOWN_ID).alias("unknown"))
+        stored = publish(merged.drop("repaired"), "repair_bookings", root=root)
+        new = known.where(F.col("first_seen") == F.lit(time)).count()
+        log.append((time, new, *(counts.get[c] for c in ("repaired", "stored", "unknown"))))
+    rows = spark.createDataFrame(log, "snapshot_ts timestamp_ntz, new_tasks bigint, repaired bigint, stored bigint, unknown bigint")
+    return rows.withColumn("snapshot_ts", F.col("snapshot_ts").cast("timestamp"))
+
+
 def land_booking_snapshots(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the booking extracts under year/month/day/hhmm folders and report what was written.
 

@@ -194,6 +194,25 @@ def _initial_load(src: DataFrame, key, attrs, ts: Column, sk: str | None, preser
     return src.select(*cols)
 
 
+def merge_extract(stored: DataFrame | None, extract: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
+    """The stored rows after an extract with one row per ``key``: new keys added, changed rows replaced.
+
+    A row counts as changed when one of the ``tracked`` columns differs; nulls equal each other. Rows that
+    the extract lacks stay (action ``keep``).
+    """
+    new = extract.select(F.col(key).alias("__key"), F.struct(*extract.columns).alias("__new"))
+    if stored is None:
+        return new.select("__new.*", F.lit("insert").alias(ACTION))
+    old = stored.select(F.col(key).alias("__key"), F.struct(*extract.columns).alias("__old"))
+    same = F.lit(True)
+    for c in tracked:
+        same &= F.col(f"__new.{c}").eqNullSafe(F.col(f"__old.{c}"))
+    action = (F.when(F.col("__old").isNull(), "insert").when(F.col("__new").isNull(), "keep").when(same, "unchanged").otherwise("update"))
+    rows = old.join(new, "__key", "full").withColumn(ACTION, action)
+    row = F.when(F.col(ACTION).isin("insert", "update"), F.col("__new")).otherwise(F.col("__old"))
+    return rows.select(row.alias("__row"), ACTION).select("__row.*", ACTION)
+
+
 def insert_new(target: DataFrame | None, source: DataFrame, key: Sequence[str]) -> DataFrame:
     """Insert-only merge: batch rows whose key is not stored yet are appended."""
     if target is None:

@@ -123,6 +123,18 @@ def booking_load_log(bookings: DataFrame) -> DataFrame:
         F.lit(0).cast("bigint").alias("deleted"))
 
 
+# Extracts that are loaded every night, each keyed by its first column.
+NIGHTLY_TABLES = ["pm_bookings", "tracker_worklogs", "tracker_issues", "project_tasks", "tracker_projects", "tracker_users"]
+# Columns that say when and where a record was extracted; a change there alone is no update.
+EXTRACTION_COLUMNS = ["snapshot_ts", "record_no", "last_changed"]
+
+
+def extract_versions(extract: DataFrame) -> DataFrame:
+    """One row per key (the first column) of an extract: the last change, then the first record."""
+    changed = [F.col("last_changed").desc()] if "last_changed" in extract.columns else []
+    return keep_first(extract, extract.columns[0], [*changed, F.col("record_no").asc()])
+
+
 def landing_parts(df: DataFrame, ts_col: str = "snapshot_ts") -> DataFrame:
     """Add the landing folder columns: year, month, day and hhmm of the UTC extraction time in Berlin."""
     local = F.convert_timezone(F.lit("UTC"), F.lit(LANDING_TIME_ZONE), F.col(ts_col).cast("timestamp_ntz"))
