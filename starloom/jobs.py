@@ -512,10 +512,22 @@ def plan_fact(spark: SparkSession, source_dir: str) -> DataFrame:
                    "plan_fact")
 
 
+VERSION_COLUMNS = [*planning.PLAN_KEY, "days", "row_start", "row_end", "is_current"]
+
+
 def _plan_versions(t: SourceTables) -> DataFrame:
-    """The versioned plan, written once per run and read from there."""
-    sums = planning.plan_sums(t("plan_cells"), t("pm_projects"), t("pm_persons"))
-    return t.once("plan_versions", lambda: publish(planning.plan_versions(sums, t("plan_cells")), "plan_versions"))
+    """The versioned plan: past exports in one pass, then the newest as a regular load. Written once per run."""
+    def build() -> DataFrame:
+        exports = t("plan_cells")
+        newest = exports.agg(F.max("export_date")).first()[0]
+        if newest is None:
+            return planning.plan_versions(planning.plan_sums(exports, t("pm_projects"), t("pm_persons")), exports)
+        sums, past = planning.plan_sums(exports, t("pm_projects"), t("pm_persons")), F.col("export_date") < F.lit(newest)
+        stored = None if exports.where(past).isEmpty() else publish(
+            planning.plan_versions(sums.where(past), exports.where(past)), "plan_versions")
+        return publish(planning.load_plan(stored, sums.where(~past), int(newest.strftime("%Y%m%d"))), "plan_versions")
+
+    return t.once("plan_versions", lambda: build().select(*VERSION_COLUMNS))
 
 
 def plan_versions(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ Stored dimension and fact tables carry a surrogate key (where they have one), th
 columns, the tracked attributes and four audit columns: ``hash_key``, ``hash_value``,
 ``insert_ts`` and ``update_ts``. Soft-deleting tables add ``is_deleted`` and ``delete_ts``.
 Every merge returns the complete new table plus an ``_action`` column (insert, update,
-unchanged, keep, delete, revive) that :func:`load_log` counts and writers drop.
+unchanged, keep, delete, revive) that writers count for the load log and drop.
 """
 
 from __future__ import annotations
@@ -220,17 +220,6 @@ def insert_new(target: DataFrame | None, source: DataFrame, key: Sequence[str])
     return target.unionByName(source.join(target.select(*key), list(key), "left_anti"))
 
 
-def replace_window(target: DataFrame | None, batch: DataFrame, date_col: str, start) -> DataFrame:
-    """Delete stored rows dated on or after ``start`` and insert the whole batch.
-
-    A month that became empty in the source is emptied too, which partition overwrite alone
-    would miss.
-    """
-    if target is None:
-        return batch
-    return target.where(F.col(date_col) < F.lit(start)).unionByName(batch)
-
-
 def replace_scope(target: DataFrame | None, batch: DataFrame, scope: DataFrame, on: Sequence[str]) -> DataFrame:
     """Delete stored rows whose ``on`` values occur in ``scope``, then insert the batch."""
     if target is None:
@@ -367,15 +356,3 @@ def last_load_day(target: DataFrame) -> int | None:
     """Newest load day recorded in a versioned table (one scalar)."""
     row = target.agg(F.greatest(F.max("opened_on"), F.max("closed_on")).alias("d")).first()
     return None if row is None else row["d"]
-
-
-def load_log(merged: DataFrame, table: str, started, ended) -> DataFrame:
-    """One row per load: counts of inserted, updated, unchanged and deleted rows, with times."""
-    counts = merged.agg(
-        F.count_if(F.col(ACTION) == "insert").alias("inserted"),
-        F.count_if(F.col(ACTION).isin("update", "revive")).alias("updated"),
-        F.count_if(F.col(ACTION) == "unchanged").alias("unchanged"),
-        F.count_if(F.col(ACTION) == "delete").alias("deleted"),
-    )
-    return counts.select(F.lit(table).alias("table_name"), _ts(started).alias("load_start"),
-                         _ts(ended).alias("load_end"), "inserted", "updated", "unchanged", "deleted")

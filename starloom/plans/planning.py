@@ -1,9 +1,9 @@
 """Planning jobs: planning-cube cells to plan facts, versioned plan history and daily spreads.
 
 The plan arrives as weekly exports of cube cells. Every export is a full picture of the plan,
-so the day-versioned history over all exports is computed in one pass with window functions
+so the day-versioned history over past exports is computed in one pass with window functions
 (no loop of loads): per key, consecutive exports with an unchanged sum form one version.
-:func:`starloom.operators.merge.scd2_merge` applies the same rules to one incremental load.
+:func:`load_plan` then adds one export at a time to the stored history.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from starloom.functions.dates import FIRST_START_KEY, OPEN_END_KEY, date_key, ke
 from starloom.functions.keys import UNKNOWN_ID, match_key
 from starloom.functions.text import decode_ref
 from starloom.operators.core import expand_days, known_or_unknown
+from starloom.operators.merge import last_load_day, scd2_merge
 from starloom.plans.projects import project_by_number
 
 # Cube labels: the billable flag's false value and the reserved state.
@@ -101,7 +102,20 @@ def plan_versions(sums: DataFrame, exports: DataFrame) -> DataFrame:
         F.greatest(date_key(F.date_sub("__after", 1)), row_start))
     return v.select(*PLAN_KEY, F.col("days").cast("decimal(18,4)").alias("days"),
                     row_start.cast("int").alias("row_start"), row_end.cast("int").alias("row_end"),
-                    current.alias("is_current"))
+                    current.alias("is_current"), date_key("__first_export").alias("opened_on"),
+                    F.when(~current, date_key("__after")).alias("closed_on"))
+
+
+def load_plan(stored: DataFrame | None, sums: DataFrame, load_key: int) -> DataFrame:
+    """The stored plan history after one export, ``load_key`` being its day (yyyyMMdd).
+
+    A second load on a day replaces what the first one did. An export older than the last one loaded
+    is an error.
+    """
+    last = last_load_day(stored) if stored is not None else None
+    if last is not None and last > load_key:
+        raise ValueError(f"plan export of {load_key} is older than the last one loaded, {last}")
+    return scd2_merge(stored, sums, PLAN_KEY, "days", load_key)
 
 
 def _capacity_day_keys(capacity: DataFrame) -> DataFrame:

@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from starloom.functions.dates import date_as_written, date_key, iso_week_label, month_start
 from starloom.functions.keys import MISSING_TEXT, UNKNOWN_ID, loose_key, match_key
@@ -87,18 +90,42 @@ def pm_worklog_archive(bookings: DataFrame, projects: DataFrame, persons: DataFr
 # A ``text`` field with its JSON string, at any depth. Quotes inside strings are escaped, so the
 # pattern can't match there; possessive quantifiers keep long texts from overflowing the stack.
 TEXT_FIELD = r'"text"\s*:\s*("(?:[^"\\]++|\\.)*+")'
+# Another field than those of plain text nodes, or one that follows a node's list of children. In such a
+# document the first text field need not belong to the first node with text.
+OTHER_FIELD = r'"(?!(?:type|text|content|version)"\s*:)(?:[^"\\]++|\\.)*+"\s*:|\]\s*,\s*"'
+
+
+@F.pandas_udf(StringType())
+def walked_text(docs: pd.Series) -> pd.Series:
+    """Text of the first node that has any: a node comes before its children, these in their order."""
+    def first(doc: str | None) -> str | None:
+        stack = [json.loads(doc)] if doc is not None else []
+        while stack:
+            node = stack.pop()
+            if isinstance(node, dict):
+                if isinstance(node.get("text"), str):
+                    return node["text"]
+                node = node.get("content")
+            if isinstance(node, list):
+                stack += reversed(node)
+        return None
+
+    return docs.map(first, na_action="ignore").astype(object)
 
 
 def first_comment_text(doc_col: str) -> tuple:
     """(comment, state) of a rich-text comment document.
 
     ``ok``: the first node carrying text in a depth-first walk; ``none``: no such node or no
-    document (comment ``N/A``); ``malformed``: the text is not JSON (comment NULL).
+    document (comment ``N/A``); ``malformed``: the text is not JSON (comment NULL). Only documents
+    with mentions, links and the like are walked in Python.
     """
     doc = F.col(doc_col)
-    found = F.nullif(F.regexp_extract(doc, TEXT_FIELD, 1), F.lit(""))
-    first = F.from_json(F.concat(F.lit("["), found, F.lit("]")), "array<string>")[0]
     valid = F.try_parse_json(doc).isNotNull()
+    rich = valid & doc.rlike(OTHER_FIELD)
+    found = F.nullif(F.regexp_extract(doc, TEXT_FIELD, 1), F.lit(""))
+    plain = F.from_json(F.concat(F.lit("["), found, F.lit("]")), "array<string>")[0]
+    first = F.when(rich, walked_text(F.when(rich, doc))).otherwise(plain)
     state = (F.when(doc.isNull(), F.lit("none"))
              .when(~valid, F.lit("malformed"))
              .when(first.isNull(), F.lit("none"))

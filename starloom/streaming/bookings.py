@@ -11,7 +11,8 @@ broadcast list of at most ``buckets`` values, so the scan of the stored table is
 partitions, and the merged buckets replace them with a dynamic partition overwrite. The work
 per batch therefore grows with the batch and the buckets it touches, not with the whole table.
 The merged buckets are first written to a staging folder of their own, because a query may not
-overwrite the files it reads. A batch replayed after a stop merges the same rows into buckets
+overwrite the files it reads. If a load stops while it replaces buckets, some may be missing; the next
+batch first finishes that replacement from the complete staged copy. A batch replayed after a stop merges the same rows into buckets
 that may already hold them; keeping the newest version is idempotent, so the content is the
 same, and the stream resumes from its checkpoint without losing or double-counting rows.
 """
@@ -30,6 +31,8 @@ CURRENT_TABLE = "current_bookings"
 # Hash buckets of the current-booking table. Size them so one bucket holds what one task can
 # sort comfortably at the expected table size (for example a few hundred at billions of rows).
 DEFAULT_BUCKETS = 16
+# Marks a staged copy whose buckets are all in the table.
+DONE = "_replaced"
 
 
 def newest_versions(rows: DataFrame) -> DataFrame:
@@ -48,11 +51,31 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def _replace_buckets(spark: SparkSession, staged: str, table: str) -> None:
+    """Put staged buckets in place of the table's, then mark them as done. Doing so twice changes nothing."""
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(table))
+    fs, done = _fs(spark, f"{staged}/{DONE}")
+    fs.create(done, True).close()
+
+
+def finish_replacements(spark: SparkSession, table_root: str) -> None:
+    """Finish replacements that a stop interrupted after their staged copy was complete."""
+    fs, staging = _fs(spark, f"{table_root}/_staging")
+    if not fs.exists(staging):
+        return
+    for status in fs.listStatus(staging):
+        staged = f"{table_root}/_staging/{status.getPath().getName()}"
+        if _exists(spark, f"{staged}/_SUCCESS") and not _exists(spark, f"{staged}/{DONE}"):
+            _replace_buckets(spark, staged, f"{table_root}/{CURRENT_TABLE}")
+
+
 def upsert_batch(spark: SparkSession, table_root: str, batch: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
     """Merge one micro-batch into the buckets of the current-booking table it touches."""
     table = f"{table_root}/{CURRENT_TABLE}"
     bucket = F.pmod(F.xxhash64("work_time_id"), F.lit(buckets)).cast("int")
     incoming = newest_versions(batch).withColumn("bucket", bucket)
+    finish_replacements(spark, table_root)
     if _exists(spark, table):
         touched = F.broadcast(incoming.select("bucket").distinct())
         stored = spark.read.parquet(table).join(touched, "bucket", "left_semi")
@@ -61,8 +84,7 @@ def upsert_batch(spark: SparkSession, table_root: str, batch: DataFrame, buckets
         merged = incoming
     staged = f"{table_root}/_staging/{CURRENT_TABLE}-{uuid.uuid4().hex}"
     merged.write.mode("errorifexists").partitionBy("bucket").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(table))
+    _replace_buckets(spark, staged, table)
     fs, p = _fs(spark, staged)
     fs.delete(p, True)
 
