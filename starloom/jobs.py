@@ -49,7 +49,7 @@ def _landing_folder(spark: SparkSession, source_dir: str, name: str) -> str:
 
 
 def _load_time() -> dt.datetime:
-    return dt.datetime.now().replace(microsecond=0)
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
 
 
 # --- bookings ----------------------------------------------------------------------------------
@@ -582,6 +582,24 @@ def ledger_accounts(spark: SparkSession, source_dir: str) -> DataFrame:
     return merged.join(batch.select("account"), "account", "left_semi").select("account", "account_name", "is_leaf")
 
 
+def name_accounts(spark: SparkSession, source_dir: str, names: DataFrame) -> None:
+    """Store hand-kept reporting names (account, reporting_name) in the account table."""
+    root = _state_root(spark, source_dir)
+    publish(ledger.set_reporting_names(read_table(spark, root, "ledger_accounts"), names), "ledger_accounts", root=root)
+
+
+def load_ledger_plan(spark: SparkSession, source_dir: str, sheet: DataFrame, year: int, load_date: dt.date) -> tuple[DataFrame, DataFrame]:
+    """(plan, errors): the plan sheet's months matched to stored accounts, and the labels that match none.
+
+    The plan table is replaced whole. The error list keeps its entries from load to load: they close when a
+    label finds its account and reopen when it loses it.
+    """
+    root = _state_root(spark, source_dir)
+    plan = publish(ledger.ledger_plan(sheet, read_table(spark, root, "ledger_accounts"), year), "ledger_plan", root=root)
+    errors = planning.track_unmapped(read_table(spark, root, "ledger_plan_errors"), ledger.unmatched_labels(plan), load_date, "label")
+    return plan, publish(errors, "ledger_plan_errors", root=root, unique=(("label",),))
+
+
 def _account_edges(t: SourceTables) -> DataFrame:
     lines = t("ledger_lines")
     return ledger.account_edges(lines, ledger.ledger_accounts(lines))
@@ -627,7 +645,7 @@ def duplicate_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     batch = audit.duplicate_key_audit({name: t(name) for name in audit.AUDITED_KEYS})
     root = _state_root(spark, source_dir)
     target = read_table(spark, root, "duplicate_key_audit")
-    merged = scd1_merge(target, batch, ["table_name"], ["duplicated_keys", "covered_rows"], dt.datetime.now(),
+    merged = scd1_merge(target, batch, ["table_name"], ["duplicated_keys", "covered_rows"], dt.datetime.now(dt.timezone.utc),
                         sk=None, name="duplicate_key_audit", soft_delete=True, delete_missing=True, revive=True)
     stored = publish(merged, "duplicate_key_audit", root=root)
     return stored.where(~F.col("is_deleted")).select("table_name", "duplicated_keys", "covered_rows")
@@ -644,9 +662,9 @@ def booking_load_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The stored log also records when the load started and ended.
     """
-    started = dt.datetime.now()
+    started = dt.datetime.now(dt.timezone.utc)
     counts = publish(audit.booking_load_log(_src(spark, source_dir)("pm_bookings")), "booking_load_counts")
-    ended = dt.datetime.now()
+    ended = dt.datetime.now(dt.timezone.utc)
     log = counts.select("*", F.lit("pm_bookings").alias("table_name"),
                         F.lit(started).cast("timestamp").alias("load_started"),
                         F.lit(ended).cast("timestamp").alias("load_ended"))

@@ -80,20 +80,6 @@ def lookup(df: DataFrame, on: Column | str, dim: DataFrame, dim_key: str, value:
     return j.withColumn(out, F.coalesce(F.col("__lv"), F.lit(default))).drop("__lk", "__lv", "__lkey")
 
 
-def union_distinct(*dfs: DataFrame) -> DataFrame:
-    """Set union: duplicates across and within the branches are removed."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d)
-    return out.distinct()
-
-
-def spread_evenly(df: DataFrame, group_keys, value: str, out: str, scale: int = 6) -> DataFrame:
-    """Divide a group's value by its number of rows (one window per group, no join back)."""
-    w = Window.partitionBy(*_cols(group_keys))
-    return df.withColumn(out, (F.col(value) / F.count(F.lit(1)).over(w)).cast(f"decimal(38,{scale})"))
-
-
 def expand_days(df: DataFrame, start: str, end: str, out: str = "day",
                 lower=None, upper=None) -> DataFrame:
     """One row per calendar day from ``start`` to ``end`` (dates, both inclusive).
@@ -110,31 +96,12 @@ def expand_days(df: DataFrame, start: str, end: str, out: str = "day",
     return df.withColumn(out, F.explode(F.when(s <= e, F.sequence(s, e)).otherwise(F.array().cast("array<date>"))))
 
 
-def close_intervals(df: DataFrame, keys, start: str, final_end: Column, out: str) -> DataFrame:
-    """End of each row is the day before the next start of the same key; the last row ends at ``final_end``."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(F.col(start))
-    return df.withColumn(out, F.coalesce(F.date_sub(F.lead(start).over(w), 1), final_end))
-
-
 def fill_down(df: DataFrame, col: str, partition, order) -> DataFrame:
     """Carry the last non-null value forward within a partition."""
     w = Window.partitionBy(*_cols(partition)).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
     return df.withColumn(col, F.last(col, ignorenulls=True).over(w))
 
 
-def attach_group_total(df: DataFrame, keys, value: str, out: str) -> DataFrame:
-    """Put the group's sum on each row."""
-    return df.withColumn(out, F.sum(value).over(Window.partitionBy(*_cols(keys))))
-
-
-def add_members(df: DataFrame, rows: list[dict]) -> DataFrame:
-    """Append constant member rows (cast to ``df``'s schema)."""
-    spark = df.sparkSession
-    schema = df.schema
-    lit_rows = spark.createDataFrame([tuple(r.get(f.name) for f in schema.fields) for r in rows], schema)
-    return df.unionByName(lit_rows)
-
-
 def add_member_unless_present(df: DataFrame, key: str, row: dict) -> DataFrame:
     """Append a constant member unless its key already occurs in ``df``."""
     spark = df.sparkSession

@@ -221,19 +221,18 @@ def upsert_errors(target: DataFrame | None, errors: DataFrame) -> DataFrame:
         .unionByName(errors)
 
 
-def track_unmapped(errors: DataFrame | None, failing: DataFrame, export_date) -> DataFrame:
-    """One incremental step of the error list: open, close and reopen entries for one export.
+def track_unmapped(errors: DataFrame | None, failing: DataFrame, load_date, column: str = "ref_code") -> DataFrame:
+    """The error list after one load: entries of ``failing`` open or reopen, all others close.
 
-    ``errors`` holds (ref_code, is_open, first_failed, last_failed); ``failing`` the codes that
-    fail in the export of ``export_date``.
+    ``errors`` holds ``column``, is_open, first_failed and last_failed. Repeating a load changes nothing.
     """
-    d = F.lit(export_date).cast("date")
-    f = failing.select("ref_code").distinct().withColumn("__fails", F.lit(True))
+    d = F.lit(load_date).cast("date")
+    f = failing.select(column).distinct().withColumn("__fails", F.lit(True))
     if errors is None:
-        return f.select("ref_code", F.lit(True).alias("is_open"), d.alias("first_failed"), d.alias("last_failed"))
-    j = errors.join(f, "ref_code", "full")
+        return f.select(column, F.lit(True).alias("is_open"), d.alias("first_failed"), d.alias("last_failed"))
+    j = errors.join(f, column, "full")
     fails = F.coalesce(F.col("__fails"), F.lit(False))
     return j.select(
-        "ref_code", fails.alias("is_open"),
+        column, fails.alias("is_open"),
         F.coalesce(F.col("first_failed"), d).alias("first_failed"),
         F.when(fails, d).otherwise(F.col("last_failed")).alias("last_failed"))

@@ -50,6 +50,21 @@ def state_list(records: DataFrame, as_of=DEFAULT_AS_OF, unknown_member: bool = T
     return merged
 
 
+def deal_state_dimension(records: DataFrame) -> DataFrame:
+    """(state_id, state_name, pipeline) of (id, name, pipeline, record_no) records: the first per id, and the unknown member."""
+    first = keep_first(records.where(F.col("id").isNotNull()), "id", [F.col("record_no").asc()])
+    rows = first.select(F.col("id").cast("bigint").alias("state_id"), cut(F.trim("name"), NAME_LEN).alias("state_name"),
+                        cut(F.trim("pipeline"), NAME_LEN).alias("pipeline"))
+    return ensure_unknown_member(rows, "state_id")
+
+
+def deals_by_state(deals: DataFrame, states: DataFrame) -> DataFrame:
+    """Deals with the name and pipeline of their state; a state that the list lacks shows the unknown member."""
+    named = deals.where(F.col("deal_id") != UNKNOWN_ID).join(states, "state_id", "left")
+    return named.select("deal_id", "deal_name", "state_id", *[F.coalesce(c, F.lit(UNKNOWN_TEXT)).alias(c) for c in ("state_name", "pipeline")],
+                        "customer_id", "planned_days")
+
+
 def state_dimensions(lists: dict[str, DataFrame], as_of=DEFAULT_AS_OF) -> DataFrame:
     """All state lists as one table (list_name, state_id, state_name)."""
     out = None

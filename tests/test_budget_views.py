@@ -5,6 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from starloom import jobs
+from starloom.plans import budget
 
 CENT = Decimal("0.01")
 
@@ -41,3 +42,33 @@ def test_budget_remaining_identities(spark, tiny_dir):
         assert r.worked_days is not None and r.worked_days >= 0
         assert _close(r.days_left, None if r.budget_days is None else r.budget_days - r.worked_days)
         assert _close(r.money_left, _minus(r.budget, r.invoiced))
+
+
+def test_budget_measures_of_made_up_rows(spark):
+    """Two projects: one with every kind of row, one with a budget alone."""
+    def table(rows, schema):
+        return spark.createDataFrame(rows, schema)
+
+    day, D = 20250110, Decimal
+    projects = table([(1, "P1"), (2, "P2"), (-1, "<N/A>")], "project_id long, project_number string")
+    tasks = table([(1, D(40)), (1, D(24)), (1, None), (2, None)], "project_id long, planned_hours decimal(18,4)")
+    invoices = table([(1, D(1000), D(8), D(0)), (1, D(500), D(4), D(2))],
+                     "project_id long, amount decimal(9,2), hours_accountable decimal(9,2), hours_travel_accountable decimal(9,2)")
+    worked = table([(1, day, True, D(960), D(1600)), (1, day + 5, False, D(60), D(100))],
+                   "project_id long, date_key int, billable boolean, minutes decimal(18,2), cost decimal(18,4)")
+    costs = table([(1, 120, D(200))], "project_id long, remaining_minutes long, remaining_cost decimal(18,4)")
+    # Days up to the last booking, billable or not, are no longer ahead.
+    plan = table([(1, day + 5, True, D(1), D(800)), (1, day + 6, True, D(2), D(1600)), (1, day + 6, False, D(1), D(0)), (-2, day + 9, True, D(3), None)],
+                 "project_id long, date_key int, billable boolean, days decimal(18,6), cost decimal(18,4)")
+    budgets = table([(1, D(10000)), (2, D(500))], "project_id long, budget decimal(9,2)")
+
+    days = {r.project_id: tuple(None if v is None else float(v) for v in r[1:]) for r in budget.budget_days(
+        table([(1,), (2,), (-1,), (-2,)], "project_id long"), tasks, invoices, worked, costs, plan).collect()}
+    assert days[1] == (8.0, 1.5, 2.0, 0.25, 2.0, 6.5, 0.5, 6.0, 5.75, 3.75)
+    assert days[2] == days[-1] == days[-2] == (None, None, None, 0.0, 0.0, None, None, None, None, None)
+
+    rows = {r.project_id: r for r in budget.project_budget(projects, budgets, invoices, worked, costs, plan, worked, tasks).collect()}
+    assert set(rows) == {1, 2}
+    assert [rows[1][c] for c in ("budget", "budget_less_invoiced", "budget_less_worked", "left_after_estimates")] == [10000, 8500, 8400, 8200]
+    assert [rows[1][c + "_hours"] for c in ("budget", "invoiced", "budget_less_worked", "left_after_estimates")] == [64, 14, 48, 46]
+    assert rows[2].budget == 500 and rows[2].budget_hours is None

@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal as D
 
-from starloom.plans import capacity, ledger, sales
+from starloom.plans import capacity, ledger, planning, sales
 
 
 def test_state_list_keeps_first_record_and_adds_unknown(spark):
@@ -85,8 +85,8 @@ def test_ledger_plan(spark):
         [("Umsatz ", "1.234,56", "", "-2,50", *[""] * 9), ("Kosten", *["1,00"] * 12), ("Doppelt", *[""] * 12),
          ("Fremd", *["3,00"] * 12)],
         "label string, " + ", ".join(f"m{m:02d} string" for m in range(1, 13)))
-    accounts = spark.createDataFrame([("100", "umsatz"), ("200", "Kosten"), ("300", "Doppelt"), ("301", "doppelt")],
-                                     "account string, account_name string")
+    accounts = spark.createDataFrame([("100", "umsatz"), ("200", "Kosten"), ("300", "Doppelt"), ("301", "doppelt"), ("400", None)],
+                                     "account string, reporting_name string")
     rows = ledger.ledger_plan(sheet, accounts, 2024, labels=["Umsatz", "Kosten", "Doppelt"]).collect()
     by = {(r.label.strip(), r.month_key): (r.account, r.amount, r.matched) for r in rows}
     assert len(rows) == 36
@@ -97,3 +97,26 @@ def test_ledger_plan(spark):
     assert by[("Doppelt", 20240101)] == (None, None, False)
     unmatched = [r.label for r in ledger.unmatched_labels(ledger.ledger_plan(sheet, accounts, 2024)).collect()]
     assert sorted(unmatched) == ["Doppelt", "Fremd"]
+
+
+def test_labels_close_and_reopen(spark):
+    """An error list over three loads of a made-up plan."""
+    def step(errors, day, *labels):
+        failing = spark.createDataFrame([(x,) for x in labels], "label string")
+        return planning.track_unmapped(errors, failing, dt.date(2025, 1, day), "label")
+
+    first = step(None, 6, "Kosten", "Fremd")
+    second = step(first, 13, "Fremd")
+    third = step(step(second, 20, "Kosten"), 20, "Kosten")
+    got = {r.label: (r.is_open, r.first_failed.day, r.last_failed.day) for r in third.collect()}
+    assert {r.label: r.is_open for r in second.collect()} == {"Kosten": False, "Fremd": True}
+    assert got == {"Kosten": (True, 6, 20), "Fremd": (False, 6, 13)}
+
+
+def test_deal_states(spark):
+    states = sales.deal_state_dimension(spark.createDataFrame(
+        [(1, " Offer", "New ", 1), (1, "Old", "x", 2), (None, "none", "x", 3)], "id long, name string, pipeline string, record_no int"))
+    deals = spark.createDataFrame([(7, "A", 1, 3, None), (8, "B", 9, 3, None), (-1, "<N/A>", -1, -1, None)],
+                                  "deal_id long, deal_name string, state_id long, customer_id long, planned_days decimal(18,2)")
+    got = sorted((r.deal_id, r.state_name, r.pipeline) for r in sales.deals_by_state(deals, states).collect())
+    assert got == [(7, "Offer", "New"), (8, "<N/A>", "<N/A>")]
