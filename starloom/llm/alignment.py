@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.exchange import saved
 from starloom.llm.packing import SPLIT, added_tokens, byte_ranks
-from starloom.llm.words import SPACE, slices, span_hashes, text_bytes
+from starloom.llm.words import SPACE, gather, slices, span_hashes, text_bytes
 
 #: Distinct words that a Python worker remembers; then it starts anew.
 REMEMBERED = 1_000_000
@@ -39,12 +39,6 @@ SLICE = ("slice bigint, doc_id array<bigint>, n_a array<bigint>, n_b array<bigin
          "plain_docs array<int>, pair array<bigint>, pair_docs array<int>")
 
 
-def gather(start: np.ndarray, count: np.ndarray) -> np.ndarray:
-    """Places of several runs, one after another."""
-    ends = np.cumsum(count)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(start - ends + count, count)
-
-
 class Aligner:
     """A byte-level BPE and a SentencePiece model with byte fallback, and the words lined up so far."""
 

@@ -8,30 +8,36 @@ still to come (A*), so it finds the best path first, then the second best, and s
 from __future__ import annotations
 
 import heapq
-import re
+from bisect import insort
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.words import slices
+from starloom.llm.words import BYTE_CODES, gather, multipliers, slices, span_hashes, text_bytes
 
 #: Stands for a space in pieces. Pieces hold it only at their start, so a text can be cut before it.
 SPACE = "▁"
-PARTS = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
 #: What a character costs that no piece covers, below the worst piece; its bytes are written instead.
 BYTES_PENALTY = 10.0
-#: Distinct parts that a task remembers.
-REMEMBERED = 200_000
+#: Distinct parts that a Python worker remembers; then it starts anew.
+REMEMBERED = 1_000_000
+#: Factor of the hashes of byte strings.
+BASE = int(multipliers(1, seed=99)[0])
 
 Path = tuple[float, tuple[int, ...]]
 
 
 class Segmenter:
-    """The pieces of a model file with their scores."""
+    """The pieces of a model file with their scores, and the parts of texts segmented so far.
+
+    In pieces and texts alike, a space is the byte 32, so places are those of UTF-8 bytes.
+    """
 
     def __init__(self, path: str):
         import sentencepiece
@@ -39,88 +45,203 @@ class Segmenter:
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.pieces: dict[str, tuple[float, int]] = {}
         self.bytes: dict[int, int] = {}
-        self.texts: dict[int, str] = {}
+        self.raw: list[bytes] = [b""] * model.vocab_size()
         for i in range(model.vocab_size()):
             if model.is_byte(i):
-                self.bytes[int(model.id_to_piece(i)[3:-1], 16)] = i
+                value = int(model.id_to_piece(i)[3:-1], 16)
+                self.bytes[value], self.raw[i] = i, bytes([value])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 self.pieces[model.id_to_piece(i)] = (model.get_score(i), i)
-                self.texts[i] = model.id_to_piece(i)
-        self.longest = max(map(len, self.pieces), default=1)
+                self.raw[i] = model.id_to_piece(i).replace(SPACE, " ").encode()
         self.fallback = min((s for s, _ in self.pieces.values()), default=0.0) - BYTES_PENALTY
-        self.known: dict[tuple[str, int], list[Path]] = {}
-
-    def paths(self, part: str, n: int) -> list[Path]:
-        """The n best segmentations of a part of a text, the best first; ties by the order of ids."""
-        best = [0.0] + [-np.inf] * len(part)
-        into: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(len(part) + 1)]
-        get = self.pieces.get
-        for i in range(len(part)):
-            for j in range(i + 1, min(i + self.longest, len(part)) + 1):
-                if found := get(part[i:j]):
-                    into[j].append((i, found[0], (found[1],)))
-                    if best[i] + found[0] > best[j]:
-                        best[j] = best[i] + found[0]
-            if not any(edge[0] == i for edge in into[i + 1]):
-                raw = (" " if part[i] == SPACE else part[i]).encode()
-                into[i + 1].append((i, self.fallback, tuple(self.bytes[b] for b in raw)))
-                best[i + 1] = max(best[i + 1], best[i] + self.fallback)
-        heap: list[tuple[float, tuple[int, ...], int, float]] = [(-best[-1], (), len(part), 0.0)]
-        out: list[Path] = []
-        while heap and len(out) < n:
-            _, ids, at, score = heapq.heappop(heap)
-            if not at:
-                out.append((score, ids))
-                continue
-            for i, value, piece in into[at]:
-                heapq.heappush(heap, (-(score + value + best[i]), piece + ids, i, score + value))
+        self.single = [(i,) for i in range(len(self.raw))]
+        self.prefixes = self.by_length()
+        self.forget(0)
+
+    def by_length(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each length, the hashes of all beginnings of pieces in order, with id (-1: no whole piece) and score."""
+        found: list[dict[int, tuple[int, float]]] = []
+        for score, i in self.pieces.values():
+            code = 0
+            for k, byte in enumerate(self.raw[i]):
+                if k == len(found):
+                    found.append({})
+                code = (code * BASE + int(BYTE_CODES[byte])) % 2**64
+                if k == len(self.raw[i]) - 1:
+                    found[k][code] = i, score
+                else:
+                    found[k].setdefault(code, (-1, 0.0))
+        out = []
+        for of_length in found:
+            codes = np.array(sorted(of_length), np.uint64)
+            out.append((codes, np.array([of_length[c][0] for c in codes.tolist()]), np.array([of_length[c][1] for c in codes.tolist()])))
         return out
 
+    def forget(self, n: int) -> None:
+        self.n = n
+        self.keys, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.known: list[list[Path]] = []
+        # Score of the best path, what the second best loses, and the best path's place and length in the pool.
+        self.best, self.loss = np.zeros(0), np.zeros(0)
+        self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.pool = np.zeros(0, np.int32)
+
+    def lattice(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[int, ...]], np.ndarray]:
+        """All pieces in parts that end at ``ends``: begin, end, ids and score, by their end."""
+        limit = np.repeat(ends, np.diff(ends, prepend=0))
+        at, code = np.arange(len(data)), np.zeros(len(data), np.uint64)
+        begin, end, piece, score = [], [], [], []
+        for length, (codes, ids, scores) in enumerate(self.prefixes, 1):
+            inside = at + length <= limit[at]
+            at, code = at[inside], code[inside]
+            code = code * np.uint64(BASE) + BYTE_CODES[data[at + length - 1]]
+            place = np.minimum(np.searchsorted(codes, code), len(codes) - 1)
+            hit = codes[place] == code
+            at, code, place = at[hit], code[hit], place[hit]
+            whole = ids[place] >= 0
+            begin.append(at[whole]), end.append(at[whole] + length), piece.append(ids[place[whole]]), score.append(scores[place[whole]])
+            if not len(at):
+                break
+        begin, end, piece, score = map(np.concatenate, (begin, end, piece, score))
+        # Characters that are no piece of their own get their bytes.
+        first = np.flatnonzero((data & 0xC0) != 0x80)
+        after = np.append(first[1:], len(data))
+        following, covered = np.zeros(len(data), np.int64), np.zeros(len(data), bool)
+        following[first] = after
+        covered[begin[end == following[begin]]] = True
+        first, after = first[~covered[first]], after[~covered[first]]
+        spelled = [tuple(self.bytes[b] for b in data[i:j].tolist()) for i, j in zip(first.tolist(), after.tolist())]
+        begin, end, score = np.append(begin, first), np.append(end, after), np.append(score, np.full(len(first), self.fallback))
+        order = np.argsort(end, kind="stable")
+        names = np.append(piece, len(self.raw) + np.arange(len(spelled)))[order].tolist()
+        ids = self.single + spelled
+        return begin[order], end[order], [ids[k] for k in names], score[order]
+
+    def paths(self, parts: list[bytes], n: int) -> list[list[Path]]:
+        """The n best segmentations of each part of a text, the best first; ties by the order of ids."""
+        data = np.frombuffer(b"".join(parts), np.uint8)
+        part_end = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
+        begin, end, ids, value = self.lattice(data, part_end)
+        # Forward pass: the best score up to each place, from the first places of all parts to the last.
+        part_begin = part_end - np.diff(part_end, prepend=0)
+        best = np.full(len(data) + len(parts), -np.inf)
+        shift = np.searchsorted(part_end, begin, side="right")  # each part has a place of its own for its start
+        best[part_begin + np.arange(len(parts))] = 0.0
+        depth = end - part_begin[shift]
+        source, target, order = begin + shift, end + shift, np.argsort(depth, kind="stable")
+        for level in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
+            np.maximum.at(best, target[level], best[source[level]] + value[level])
+        # Edges into each place.
+        first = np.searchsorted(target, np.arange(len(best) + 1)).tolist()
+        best, source, value = best.tolist(), source.tolist(), value.tolist()
+        out = []
+        for start, stop in zip((part_begin + np.arange(len(parts))).tolist(), (part_end + np.arange(len(parts))).tolist()):
+            # Estimates are exact, so of all open paths only the best can matter, as many as are still to be found.
+            open_: list[tuple[float, tuple[int, ...], int, float]] = [(-best[stop], (), stop, 0.0)]
+            found: list[Path] = []
+            while open_ and len(found) < n:
+                _, path, at, score = open_.pop(0)
+                if at == start:
+                    found.append((score, path))
+                    continue
+                room = n - len(found)
+                for k in range(first[at], first[at + 1]):
+                    i, new = source[k], score + value[k]
+                    estimate = -(new + best[i])
+                    if len(open_) < room or estimate <= open_[room - 1][0]:
+                        insort(open_, (estimate, ids[k] + path, i, new))
+            out.append(found)
+        return out
+
+    def learn(self, parts: list[bytes], n: int) -> None:
+        paths = self.paths(parts, n)
+        count = np.fromiter((len(p[0][1]) for p in paths), np.int64, len(paths))
+        self.start = np.append(self.start, len(self.pool) + np.cumsum(count) - count)
+        self.count = np.append(self.count, count)
+        self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(p[0][1] for p in paths), np.int32))
+        self.best = np.append(self.best, [p[0][0] for p in paths])
+        self.loss = np.append(self.loss, [p[0][0] - p[1][0] if len(p) > 1 else np.inf for p in paths])
+        self.known += paths
+
+    def encode_all(self, texts: pa.Array, n: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
+        """Row, rank, score and ids of the n best segmentations of each text, or as many as there are."""
+        texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
+        data, offsets = text_bytes(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")))
+        if self.n != n or len(self.keys) > REMEMBERED:
+            self.forget(n)
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
+        cut[offsets] = True
+        start = np.flatnonzero(cut[:-1])
+        end = np.append(start[1:], len(data))
+        distinct, first, back = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
+        new = ~np.isin(distinct, self.keys, assume_unique=True)
+        if new.any():
+            raw, known = data.tobytes(), len(self.known)
+            self.learn([raw[i:j] for i, j in zip(start[first[new]].tolist(), end[first[new]].tolist())], n)
+            place = np.searchsorted(self.keys, distinct[new])
+            self.at = np.insert(self.at, place, np.arange(known, len(self.known)))
+            self.keys = np.insert(self.keys, place, distinct[new])
+        at = self.at[np.searchsorted(self.keys, distinct)][back]
+        count = self.count[at]
+        ids = self.pool[gather(self.start[at], count)]
+        begin = np.append(0, np.cumsum(count))
+        loss, edges = self.loss[at], np.searchsorted(start, offsets).tolist()
+        for row, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
+            plain, total = ids[begin[low]:begin[high]], float(self.best[at[low:high]].sum())
+            # The n best paths leave all parts at their best but those n - 1 that lose least.
+            few = np.argsort(loss[low:high], kind="stable")[:n - 1] if n != 2 or low == high else loss[low:high].argmin(keepdims=True)
+            open_ = few + low
+            choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
+            for k in sorted(open_[loss[open_] < np.inf].tolist(), key=lambda k: (loss[k], k)):
+                paths = self.known[at[k]]
+                more = [(lost + paths[0][0] - path[0], {**chosen, k: r}) for lost, chosen in choices for r, path in enumerate(paths)]
+                choices = heapq.nsmallest(n, more, key=lambda c: c[0])
+            for rank, (lost, chosen) in enumerate(choices, 1):
+                parts, done = [], begin[low]
+                for k in sorted(k for k, r in chosen.items() if r):
+                    parts += [ids[done:begin[k]], np.array(self.known[at[k]][chosen[k]][1], np.int32)]
+                    done = begin[k + 1]
+                yield row, rank, total - lost, np.concatenate([*parts, ids[done:begin[high]]]) if parts else plain
+
     def encode(self, text: str, n: int) -> list[tuple[float, np.ndarray]]:
-        """The n best segmentations of a text, or as many as there are."""
-        parts = []
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        for part in PARTS.findall(SPACE + text.replace(" ", SPACE)) if text else []:
-            if (found := self.known.get((part, n))) is None:
-                found = self.known[part, n] = self.paths(part, n)
-            parts.append(found)
-        # A text's n best paths leave all parts at their best but those n - 1 that lose least.
-        open_ = heapq.nsmallest(n - 1, (k for k, p in enumerate(parts) if len(p) > 1), key=lambda k: parts[k][0][0] - parts[k][1][0])
-        choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-        for k in open_:
-            more = [(loss + parts[k][0][0] - path[0], {**chosen, k: r}) for loss, chosen in choices for r, path in enumerate(parts[k])]
-            choices = heapq.nsmallest(n, more, key=lambda c: c[0])
-        total = sum(p[0][0] for p in parts)
-        return [(total - loss, np.fromiter(chain.from_iterable(p[chosen.get(k, 0)][1] for k, p in enumerate(parts)), np.int32))
-                for loss, chosen in choices]
+        """Score and ids of the n best segmentations of one text."""
+        return [(score, ids) for _, _, score, ids in self.encode_all(pa.array([text], pa.string()), n)]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of a segmentation; bytes that are no valid text become replacement characters."""
-        byte = {i: b for b, i in self.bytes.items()}
-        raw = b"".join(bytes([byte[i]]) if i in byte else self.texts[i].replace(SPACE, " ").encode() for i in ids)
-        return raw.decode(errors="replace")[1:]
+        return b"".join([self.raw[i] for i in ids]).decode(errors="replace")[1:]
+
+
+@lru_cache(maxsize=1)
+def segmenter(path: str) -> Segmenter:
+    """One segmenter for all tasks of a Python worker, so that parts stay known."""
+    return Segmenter(path)
 
 
 def encode_documents(docs: DataFrame, model_path: str, n: int = 2, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``doc_id``, ``rank`` from 1, ``score`` and ``ids`` of each text's n best segmentations.
 
-    Null and empty texts have one, without ids. The character U+2581 comes back as a space.
+    ``restored`` tells whether the ids give the text back. It is false only for texts with the character
+    U+2581, which comes back as a space. Null and empty texts have one segmentation, without ids. Rows that
+    repeat an id are segmented each on its own. An empty table gives no rows.
     """
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(model_path)
+        own = segmenter(model_path)
         for part in slices(batches):
-            row, rank, score, ids = [], [], [], []
-            for k, text in enumerate(part["text"].to_pylist()):
-                for r, (value, found) in enumerate(segmenter.encode(text or "", n)):
-                    row.append(k), rank.append(r + 1), score.append(value), ids.append(found)
-            lengths = np.cumsum([0, *map(len, ids)])
-            lists = pa.ListArray.from_arrays(pa.array(lengths, pa.int32()), pa.array(np.concatenate(ids) if ids else [], pa.int32()))
+            found = list(own.encode_all(part["text"], n))
+            if not found:
+                continue
+            row, rank, score, ids = zip(*found)
+            texts = part["text"].to_pylist()
+            restored = [own.decode(i.tolist()) == (texts[k] or "") for k, i in zip(row, ids)]
+            lists = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(np.concatenate(ids), pa.int32()))
             yield pa.RecordBatch.from_arrays([part["doc_id"].take(pa.array(row, pa.int64())), pa.array(rank, pa.int32()),
-                                              pa.array(score, pa.float64()), lists], ["doc_id", "rank", "score", "ids"])
+                                              pa.array(score, pa.float64()), lists, pa.array(restored)],
+                                             ["doc_id", "rank", "score", "ids", "restored"])
 
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"))
-    return docs.mapInArrow(encode, "doc_id bigint, rank int, score double, ids array<int>")
+    return docs.mapInArrow(encode, "doc_id bigint, rank int, score double, ids array<int>, restored boolean")
 
 
 def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
@@ -129,9 +250,9 @@ def decode_documents(encoded: DataFrame, model_path: str) -> DataFrame:
     schema = encoded.select("*", F.lit("").alias("text")).schema
 
     def decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        segmenter = Segmenter(model_path)
+        own = segmenter(model_path)
         for batch in batches:
-            texts = [None if ids is None else segmenter.decode(ids) for ids in batch["ids"].to_pylist()]
+            texts = [None if ids is None else own.decode(ids) for ids in batch["ids"].to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "text"])
 
     return encoded.mapInArrow(decode, schema)

@@ -39,3 +39,11 @@ def test_round_trip(spark, path):
     assert {r.doc_id for r in rows} == set(range(len(texts)))
     assert all(r.text == (texts[r.doc_id] or "") for r in rows)
     assert all(r.rank == 1 for r in rows if not texts[r.doc_id])
+    assert all(r.restored for r in rows)
+
+
+def test_repeated_rows_and_no_rows(spark, path):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (2, "x▁y")], "doc_id long, text string")
+    rows = encode_documents(docs, path, n=1).collect()
+    assert sorted((r.doc_id, r.restored) for r in rows) == [(1, True), (1, True), (2, False)]
+    assert encode_documents(docs.limit(0), path).collect() == []
