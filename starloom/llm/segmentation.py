@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 from bisect import insort
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain
 
@@ -27,12 +28,33 @@ SPACE = "▁"
 BYTES_PENALTY = 10.0
 #: Distinct parts that a Python worker remembers; then it starts anew.
 REMEMBERED = 1_000_000
+#: Parts searched at once.
+LEARNED = 40_000
 #: Factor of the hashes of byte strings.
 BASE = int(multipliers(1, seed=99)[0])
 
 Path = tuple[float, tuple[int, ...]]
 
 
+@dataclass
+class Lattice:
+    """Pieces as edges between places, in the order of ``target``, and the first and last place of each part."""
+
+    source: np.ndarray
+    target: np.ndarray
+    ids: list[tuple[int, ...]]
+    value: np.ndarray
+    best: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+
+
+def levels(depth: np.ndarray) -> list[np.ndarray]:
+    """Indices of equal depth together, the smallest depth first."""
+    order = np.argsort(depth, kind="stable")
+    return np.split(order, np.flatnonzero(np.diff(depth[order])) + 1)
+
+
 class Segmenter:
     """The pieces of a model file with their scores, and the parts of texts segmented so far.
 
@@ -56,7 +78,7 @@ class Segmenter:
         self.fallback = min((s for s, _ in self.pieces.values()), default=0.0) - BYTES_PENALTY
         self.single = [(i,) for i in range(len(self.raw))]
         self.prefixes = self.by_length()
-        self.forget(0)
+        self.forget()
 
     def by_length(self) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each length, the hashes of all beginnings of pieces in order, with id (-1: no whole piece) and score."""
@@ -77,10 +99,8 @@ class Segmenter:
             out.append((codes, np.array([of_length[c][0] for c in codes.tolist()]), np.array([of_length[c][1] for c in codes.tolist()])))
         return out
 
-    def forget(self, n: int) -> None:
-        self.n = n
+    def forget(self) -> None:
         self.keys, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.known: list[list[Path]] = []
         # Score of the best path, what the second best loses, and the best path's place and length in the pool.
         self.best, self.loss = np.zeros(0), np.zeros(0)
         self.start, self.count = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -117,25 +137,31 @@ class Segmenter:
         ids = self.single + spelled
         return begin[order], end[order], [ids[k] for k in names], score[order]
 
-    def paths(self, parts: list[bytes], n: int) -> list[list[Path]]:
-        """The n best segmentations of each part of a text, the best first; ties by the order of ids."""
+    def scored(self, parts: list[bytes]) -> Lattice:
+        """The lattice of several parts with the best score up to each place, from a forward pass."""
         data = np.frombuffer(b"".join(parts), np.uint8)
         part_end = np.cumsum(np.fromiter(map(len, parts), np.int64, len(parts)))
         begin, end, ids, value = self.lattice(data, part_end)
-        # Forward pass: the best score up to each place, from the first places of all parts to the last.
-        part_begin = part_end - np.diff(part_end, prepend=0)
+        number = np.arange(len(parts))
+        part_begin, part = part_end - np.diff(part_end, prepend=0), np.searchsorted(part_end, begin, side="right")
+        # Each part has a place of its own for its start, so places are shifted by the parts before them.
         best = np.full(len(data) + len(parts), -np.inf)
-        shift = np.searchsorted(part_end, begin, side="right")  # each part has a place of its own for its start
-        best[part_begin + np.arange(len(parts))] = 0.0
-        depth = end - part_begin[shift]
-        source, target, order = begin + shift, end + shift, np.argsort(depth, kind="stable")
-        for level in np.split(order, np.flatnonzero(np.diff(depth[order])) + 1):
+        best[part_begin + number] = 0.0
+        source, target = begin + part, end + part
+        for level in levels(end - part_begin[part]):
             np.maximum.at(best, target[level], best[source[level]] + value[level])
+        return Lattice(source, target, ids, value, best, part_begin + number, part_end + number)
+
+    def paths(self, parts: list[bytes], n: int) -> list[list[Path]]:
+        """The n best segmentations of each part of a text, the best first; ties by the order of ids."""
+        if not parts:
+            return []
+        found_in = self.scored(parts)
         # Edges into each place.
-        first = np.searchsorted(target, np.arange(len(best) + 1)).tolist()
-        best, source, value = best.tolist(), source.tolist(), value.tolist()
+        first = np.searchsorted(found_in.target, np.arange(len(found_in.best) + 1)).tolist()
+        best, source, value, ids = found_in.best.tolist(), found_in.source.tolist(), found_in.value.tolist(), found_in.ids
         out = []
-        for start, stop in zip((part_begin + np.arange(len(parts))).tolist(), (part_end + np.arange(len(parts))).tolist()):
+        for start, stop in zip(found_in.start.tolist(), found_in.stop.tolist()):
             # Estimates are exact, so of all open paths only the best can matter, as many as are still to be found.
             open_: list[tuple[float, tuple[int, ...], int, float]] = [(-best[stop], (), stop, 0.0)]
             found: list[Path] = []
@@ -153,54 +179,93 @@ class Segmenter:
             out.append(found)
         return out
 
-    def learn(self, parts: list[bytes], n: int) -> None:
-        paths = self.paths(parts, n)
-        count = np.fromiter((len(p[0][1]) for p in paths), np.int64, len(paths))
+    def learn(self, parts: list[bytes]) -> None:
+        """Find the best segmentation of new parts, and what their second best loses.
+
+        With exact estimates, the search for the best path never turns back, so all parts are searched at
+        once, a piece a step. Where several paths are equally good, :meth:`paths` decides.
+        """
+        lattice = self.scored(parts)
+        best, source, target, value = lattice.best, lattice.source, lattice.target, lattice.value
+        into = np.zeros(len(best), np.int64)
+        winners = np.flatnonzero(best[source] + value == best[target])[::-1]
+        into[target[winners]] = winners
+        steps, part, at = [], np.arange(len(parts)), lattice.stop
+        while len(part):
+            steps.append((part, into[at]))
+            at = source[into[at]]
+            going = at != lattice.start[part]
+            part, at = part[going], at[going]
+        part, edge = (np.concatenate(x)[::-1] for x in zip(*steps))
+        edge = edge[np.argsort(part, kind="stable")]
+        chosen = np.zeros(len(source), bool)
+        chosen[edge] = True
+
+        # The second best path is the best one through an edge that isn't on the best path.
+        ahead = np.full(len(best), -np.inf)
+        ahead[lattice.stop] = 0.0
+        of = np.searchsorted(lattice.stop, target)
+        for level in levels(lattice.stop[of] - source):
+            np.maximum.at(ahead, source[level], value[level] + ahead[target[level]])
+        second = np.full(len(parts), -np.inf)
+        np.maximum.at(second, of[~chosen], (best[source] + value + ahead[target])[~chosen])
+        top = best[lattice.stop]
+        own = np.bincount(part, minlength=len(parts))
+        ids = [lattice.ids[k] for k in edge.tolist()]
+        ends = np.cumsum(own).tolist()
+        tied = np.flatnonzero(second == top)
+        spelled = [tuple(chain.from_iterable(ids[e - n:e])) for e, n in zip(ends, own.tolist())]
+        for k, found in zip(tied.tolist(), self.paths([parts[k] for k in tied.tolist()], 1)):
+            spelled[k] = found[0][1]
+        count = np.fromiter(map(len, spelled), np.int64, len(spelled))
         self.start = np.append(self.start, len(self.pool) + np.cumsum(count) - count)
-        self.count = np.append(self.count, count)
-        self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(p[0][1] for p in paths), np.int32))
-        self.best = np.append(self.best, [p[0][0] for p in paths])
-        self.loss = np.append(self.loss, [p[0][0] - p[1][0] if len(p) > 1 else np.inf for p in paths])
-        self.known += paths
+        self.count, self.best, self.loss = np.append(self.count, count), np.append(self.best, top), np.append(self.loss, top - second)
+        self.pool = np.append(self.pool, np.fromiter(chain.from_iterable(spelled), np.int32))
 
     def encode_all(self, texts: pa.Array, n: int) -> Iterator[tuple[int, int, float, np.ndarray]]:
         """Row, rank, score and ids of the n best segmentations of each text, or as many as there are."""
         texts = pc.replace_substring(pc.fill_null(texts, ""), SPACE, " ")
         data, offsets = text_bytes(pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " ")))
-        if self.n != n or len(self.keys) > REMEMBERED:
-            self.forget(n)
+        if len(self.keys) > REMEMBERED:
+            self.forget()
         cut = np.zeros(len(data) + 1, bool)
         cut[1:-1] = (data[1:] == 32) & (data[:-1] != 32)
+        raw = data.tobytes()
         cut[offsets] = True
         start = np.flatnonzero(cut[:-1])
         end = np.append(start[1:], len(data))
         distinct, first, back = np.unique(span_hashes(data, start, end), return_index=True, return_inverse=True)
         new = ~np.isin(distinct, self.keys, assume_unique=True)
         if new.any():
-            raw, known = data.tobytes(), len(self.known)
-            self.learn([raw[i:j] for i, j in zip(start[first[new]].tolist(), end[first[new]].tolist())], n)
+            known = len(self.best)
+            for some in np.array_split(first[new], 1 + len(first) // LEARNED):
+                self.learn([raw[i:j] for i, j in zip(start[some].tolist(), end[some].tolist())])
             place = np.searchsorted(self.keys, distinct[new])
-            self.at = np.insert(self.at, place, np.arange(known, len(self.known)))
+            self.at = np.insert(self.at, place, np.arange(known, len(self.best)))
             self.keys = np.insert(self.keys, place, distinct[new])
         at = self.at[np.searchsorted(self.keys, distinct)][back]
         count = self.count[at]
         ids = self.pool[gather(self.start[at], count)]
         begin = np.append(0, np.cumsum(count))
         loss, edges = self.loss[at], np.searchsorted(start, offsets).tolist()
+        # The n best paths of a text leave all parts at their best but those n - 1 that lose least.
+        open_ = []
+        for low, high in zip(edges[:-1], edges[1:]):
+            least = loss[low:high].argmin(keepdims=True) if n == 2 and low < high else np.argsort(loss[low:high], kind="stable")[:n - 1]
+            open_.append([k for k in (least + low).tolist() if loss[k] < np.inf])
+        wanted = list({at[k]: k for k in chain.from_iterable(open_)}.values())
+        paths_of = dict(zip(at[wanted].tolist(), self.paths([raw[start[k]:end[k]] for k in wanted], n))) if wanted else {}
         for row, (low, high) in enumerate(zip(edges[:-1], edges[1:])):
             plain, total = ids[begin[low]:begin[high]], float(self.best[at[low:high]].sum())
-            # The n best paths leave all parts at their best but those n - 1 that lose least.
-            few = np.argsort(loss[low:high], kind="stable")[:n - 1] if n != 2 or low == high else loss[low:high].argmin(keepdims=True)
-            open_ = few + low
             choices: list[tuple[float, dict[int, int]]] = [(0.0, {})]
-            for k in sorted(open_[loss[open_] < np.inf].tolist(), key=lambda k: (loss[k], k)):
-                paths = self.known[at[k]]
+            for k in open_[row]:
+                paths = paths_of[int(at[k])]
                 more = [(lost + paths[0][0] - path[0], {**chosen, k: r}) for lost, chosen in choices for r, path in enumerate(paths)]
                 choices = heapq.nsmallest(n, more, key=lambda c: c[0])
             for rank, (lost, chosen) in enumerate(choices, 1):
                 parts, done = [], begin[low]
                 for k in sorted(k for k, r in chosen.items() if r):
-                    parts += [ids[done:begin[k]], np.array(self.known[at[k]][chosen[k]][1], np.int32)]
+                    parts += [ids[done:begin[k]], np.array(paths_of[int(at[k])][chosen[k]][1], np.int32)]
                     done = begin[k + 1]
                 yield row, rank, total - lost, np.concatenate([*parts, ids[done:begin[high]]]) if parts else plain
 
