@@ -103,9 +103,12 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, tables: int = 4
             ids, x = held["id"].to_numpy(), matrix(held["vector"].combine_chunks())
             asking, q = asked["id"].to_numpy(), matrix(asked["vector"].combine_chunks())
             step = max(1, 4_000_000 // len(ids))
+            # Equal vectors are multiplied once, so that their scores tie to the last bit.
+            rows = np.ascontiguousarray(x).view(np.dtype((np.void, x.shape[1] * 8))).ravel()
+            _, first, copy_of = np.unique(rows, return_index=True, return_inverse=True)
             for at in range(0, len(q), step):
                 part = q[at: at + step]
-                score = np.round(part @ x.T, 12)
+                score = (part @ x[first].T)[:, copy_of]
                 score[asking[at: at + step, None] == ids[None, :]] = -np.inf
                 top = np.argsort(-score, axis=1, kind="stable")[:, :k]
                 row = np.repeat(np.arange(len(part)), top.shape[1])
