@@ -41,6 +41,24 @@ def _iban(value: Column) -> Column:
     return F.length(plain).between(15, 34) & (number == 1)
 
 
+#: Length of an international bank account number by country.
+IBAN_LENGTHS = """
+AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BI27 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DJ27 DK18 DO28 EE20 EG29 ES24 FI18 FK18
+FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 HN28 HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21
+LY25 MC27 MD24 ME22 MK19 MN20 MR27 MT31 MU30 NI28 NL18 NO15 OM23 PK24 PL28 PS29 PT25 QA29 RO24 RS22 RU33 SA24 SC31 SD18 SE24
+SI19 SK24 SM27 SO23 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20 YE30
+""".split()
+
+
+def _iban_pattern() -> str:
+    """A number of its country's length, so that capitals after it don't belong to it."""
+    by_length: dict[int, list[str]] = {}
+    for entry in IBAN_LENGTHS:
+        by_length.setdefault(int(entry[2:]), []).append(entry[:2])
+    numbers = "|".join(f"(?:{'|'.join(c)})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, c in sorted(by_length.items()))
+    return f"(?<![A-Za-z0-9])(?:{numbers})(?![A-Za-z0-9])"
+
+
 @dataclass(frozen=True)
 class Kind:
     """A pattern with its validator; ``hint`` is a cheap test that a text can match at all."""
@@ -63,7 +81,7 @@ KINDS = (
     Kind("card", r"[0-9](?:[ -]?[0-9])++", "[0-9]{2}|[0-9][ -][0-9]", _card, 0.7, "card|visa|credit|pay"),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", r"\+[0-9]", lambda v: F.length(_digits(v)).between(9, 15), 0.7,
          "call|phone|tel|mobile|fax"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "[A-Z]{2}[0-9]{2}", _iban, 0.8,
+    Kind("iban", _iban_pattern(), "[A-Z]{2}[0-9]{2}", _iban, 0.8,
          "iban|account|bank|konto", always=False),
     Kind("secret", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+", "[A-Za-z0-9_-]{24}",
          lambda v: v.rlike("[0-9]") & v.rlike("[A-Za-z]"), 0.3, "token|secret|passw|api.?key|credential", always=False),

@@ -57,3 +57,17 @@ def test_masking(spark):
     rows = mask_personal_data(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
     assert [r.text for r in rows] == ["Write to été [email] or [phone]!", None, "", "clean  text\n", "[card]"]
     assert rows[0].asDict().keys() == {"text"}
+
+
+def test_bank_account_followed_by_capitals(spark):
+    """Published example numbers; what follows them isn't part of the number."""
+    numbers = ["DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "NO9386011117947", "MT84MALT011000012345MTLCAST001S"]
+    texts = [f"Pay {n}{after}" for n in numbers for after in ("", " BIC COBADEFFXXX", " PLEASE PAY 12", ", NOW")]
+    texts += ["DE89370400440532013001 BIC", "XDE89370400440532013000", "DE89370400440532013000X"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: [r.text[s.start:s.end] for s in r.personal_data if s.kind == "iban"] for r in find_personal_data(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == [[n] for n in numbers for _ in range(4)] + [[], [], []]
+
+
+def test_no_documents(spark):
+    assert find_personal_data(spark.createDataFrame([], "doc_id int, text string")).collect() == []
