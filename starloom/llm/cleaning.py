@@ -3,7 +3,8 @@
 A line fails if it looks like navigation (many separators, names of menu entries, a row of titles, or
 one of several short titles in a row), if it is a short line without closing punctuation that no text
 follows, if it looks like boilerplate (notices of licences,
-cookies, privacy and the like), like shouting or symbol noise, or if the text already had it.
+cookies, privacy and the like), like shouting or symbol noise, or if the text already had it. Where open lines make up much of a text, as in poems, dialogues, recipes and
+lists, short ones belong to it, and only names of menu entries fail among them.
 """
 
 from __future__ import annotations
@@ -24,10 +25,14 @@ UPPER, LETTER, MARK = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bo
 UPPER[65:91] = True
 LETTER[[*range(65, 91), *range(97, 123), *range(195, 256)]] = True
 MARK[[ord(c) for c in "!|{}[]=\\~^_"]] = True
+# Second bytes of capitals that begin with a byte of their script: Latin with accents, Greek, Cyrillic.
+CAPITAL = np.zeros((256, 256), bool)
+CAPITAL[65:91] = True
+CAPITAL[0xC3, 0x80:0x9F] = CAPITAL[0xCE, 0x86:0xAC] = CAPITAL[0xD0, 0x80:0xB0] = True
 BOILERPLATE = ("licensed under|all rights reserved|terms of (?:use|service)|privacy policy|cookie|copyright|"
                "sign (?:in|up)|subscribe|click here|lorem ipsum|javascript")
 
-MENU = (r"\b(?:home|about(?: us)?|contact(?: us)?|log ?in|log ?out|register|search|menu|sitemap|faq|help|news|blog|"
+MENU = (r"\b(?:home|about(?: us)?|über uns|contact(?: us)?|log ?in|log ?out|register|search|menu|sitemap|faq|help|news|blog|"
         r"products|services|careers|next|previous|share|impressum|kontakt|accueil|inicio)\b")
 CLOSED = r"""[.!?:;,…。！？：；，、][\s"'”’»“」』)\]]*$"""
 
@@ -40,6 +45,8 @@ MOST_SYMBOLS_PER_WORD = 0.25
 MOST_MARKS_PER_WORD = 0.35
 MOST_UPPER_SHARE = 0.6
 LEAST_KEPT_SHARE = 0.5
+#: Share of a text's words in open lines from which on its short ones are the text itself.
+LIST_SHARE = 0.35
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
 
@@ -99,13 +106,17 @@ def judge_lines(texts: pa.Array) -> tuple[dict[str, np.ndarray], pa.Array]:
     notices = _matches(lines, BOILERPLATE)
     notice = (notices > 0) & ((n <= NOTICE_LINE) | (notices * NOTICE_EVERY >= n))
     is_open = _matches(lines, CLOSED) == 0
-    capital = np.bincount(in_line, UPPER[data[words.start]], minlength=len(start))
+    begins_big = CAPITAL[data[words.start], data[np.minimum(words.start + 1, len(data) - 1)]] if len(data) else np.zeros(0, bool)
+    capital = np.bincount(in_line, begins_big, minlength=len(start))
     entries = _matches(lines, MENU)
     menu = is_open & (((entries > 1) & (2 * entries >= n)) | ((n >= MENU_WORDS) & (capital >= 0.8 * n)))
     short = is_open & (n <= TITLE_WORDS) & (end - start <= 12 * TITLE_WORDS)
     initial = np.zeros(len(start), bool)
-    initial[full] = UPPER[data[words.start[np.searchsorted(in_line, np.flatnonzero(full))]]]
-    menu[full] |= _fragments(short[full], (short & initial)[full], row[full])
+    initial[full] = begins_big[np.searchsorted(in_line, np.flatnonzero(full))]
+    loose = np.zeros(len(start), bool)
+    loose[full] = _fragments(short[full], (short & initial)[full], row[full])
+    share = np.bincount(row, is_open * n, minlength=len(offsets) - 1) >= LIST_SHARE * words.per_row()
+    menu |= loose & (~share[row] | (2 * entries >= least))
     failed = full & (copied | notice | menu | (symbols > MOST_SYMBOLS_PER_WORD * least) | (marks > MOST_MARKS_PER_WORD * least)
                      | ((upper > MOST_UPPER_SHARE * letters) & (n > 3)))
 
