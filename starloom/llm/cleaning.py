@@ -2,9 +2,9 @@
 
 A line fails if it looks like navigation (many separators, names of menu entries, a row of titles, or
 one of several short titles in a row), if it is a short line without closing punctuation that no text
-follows, if it looks like boilerplate (notices of licences,
-cookies, privacy and the like), like shouting or symbol noise, or if the text already had it. Where open lines make up much of a text, as in poems, dialogues, recipes and
-lists, short ones belong to it, and only names of menu entries fail among them.
+follows, if it looks like boilerplate (notices of licences, cookies, privacy and the like), like shouting
+or symbol noise, or if the text already had it. Where open lines make up much of a text, as in poems,
+dialogues, recipes and lists, short ones belong to it, and only names of menu entries fail among them.
 """
 
 from __future__ import annotations
