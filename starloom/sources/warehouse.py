@@ -124,16 +124,16 @@ LOG = ("load string, table_name string, extract_ts timestamp, started timestamp,
 
 
 def _log(spark: SparkSession, root: str, table: str, load: str, extract: dt.datetime | None, **values) -> None:
-    """Append one row to the log of a table."""
+    """Add one row to the log of a table, in a folder of its own, so that loads at the same time don't meet."""
     values |= {"load": load, "table_name": table, "extract_ts": extract}
     fields = [f.strip().split() for f in LOG.split(",")]
     row = spark.range(1, numPartitions=1).select(*[F.lit(values.get(name)).cast(kind).alias(name) for name, kind in fields])
-    row.write.mode("append").parquet(f"{root}/load_log/{table}")
+    row.write.parquet(f"{root}/load_log/{table}/{uuid.uuid4().hex}")
 
 
 def load_log(spark: SparkSession, root: str, tables: list[str]) -> DataFrame:
     """One row per load of the tables: start, end and counts; a load that failed has neither end nor counts."""
-    rows = spark.read.schema(LOG).parquet(*[f"{root}/load_log/{table}" for table in tables])
+    rows = spark.read.schema(LOG).option("recursiveFileLookup", "true").parquet(*[f"{root}/load_log/{table}" for table in tables])
     return rows.groupBy("load", "table_name", "extract_ts").agg(*[F.max(c).alias(c) for c in ("started", "ended", *COUNTED)])
 
 
