@@ -25,6 +25,12 @@ def bucket_count(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def buckets_for(docs: DataFrame, text_column: str = "text") -> int:
+    """Buckets for keys whose number grows with the text, so that a bucket's share stays about the same."""
+    size = docs.agg(F.sum(F.octet_length(F.col(text_column)))).first()[0] or 0
+    return max(bucket_count(docs.sparkSession), -(-size // (4 * BLOCK_BYTES)))
+
+
 def in_blocks(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Columns ``block`` and ``record`` (all columns of the row, whatever their names).
 

@@ -1,11 +1,15 @@
 """Score texts with a hashed maximum-entropy language model with word classes.
 
-A word's probability is that of its class after the two words before, times its share of the class.
-Classes are the most frequent words, one each, and groups of all other words by their spelling. The
-first factor is a softmax over classes whose features are the class before (bigram), the one before
-that (skip) and a hash of both (trigram). Its gradient is summed over all training texts by Spark in
-each step. The second factor uses exact counts; words that training texts lack share what
-words seen once suggest for them (Good and Turing).
+The base is a class-factored softmax: the class of a word after the two words before, times the word's
+share of its class. Classes are the most frequent words, one each, and groups of all other words by
+their spelling. The softmax over classes has the class before (bigram), the one before that (skip) and a
+hash of both (trigram) as features. Its gradient is summed over all training texts by Spark in each step.
+
+Hashed features of the words themselves, pairs and triples of all training texts, refine the base, so the
+model grows with the corpus. The features of one context exclude each other, so the softmax over them has
+its maximum-likelihood weights at the logarithms of their counts. Gates by the count of the context, fitted
+on texts that leave out the word to be predicted, mix triples, pairs and base; so probabilities add up
+to 1. Words that training texts lack share what words seen once suggest for them (Good and Turing).
 """
 
 from __future__ import annotations
@@ -15,11 +19,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm import exchange
-from starloom.llm.words import Words, find_words, mix, slices
+from starloom.llm.words import Words, find_words, mix, multipliers, slices
 
 #: Spelling groups: 3 ends (full stop, comma, other), 2 (only ASCII or not), 3 lengths.
 SPELLINGS = 18
@@ -29,6 +34,8 @@ OWN = CLASSES - SPELLINGS - 1
 #: Hashed weights of the trigram feature, gradient steps and their first length.
 HASHED, STEPS, RATE = 4096, 12, 2.0
 START = CLASSES
+#: Levels of a context's count (powers of two; the last is open), and passes that fit their gates.
+LEVELS, PASSES = 14, 6
 
 
 @dataclass(frozen=True)
@@ -70,6 +77,81 @@ def classes(words: Words, hashes: np.ndarray, frequent: np.ndarray) -> tuple[np.
     return token, one * (CLASSES + 1) + two, own
 
 
+def _before(values: np.ndarray, begins: np.ndarray, first: int) -> np.ndarray:
+    """The value of the token before; ``first`` at the beginning of a text."""
+    out = np.empty_like(values)
+    out[1:] = values[:-1]
+    out[begins] = first
+    return out
+
+
+def hashed_features(words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of each token with the one before, then of each with the two before; each text's first token; the words' places."""
+    number = words.per_row() + 1
+    begins = np.cumsum(number) - number
+    place = np.arange(len(hashes)) + words.row
+    token = np.full(number.sum(), 2, np.uint64)  # the end of a text
+    token[place] = hashes
+    one = _before(token, begins, 1)
+    near, far, farther = multipliers(3, seed=3)
+    pair = one * far + token * near
+    return np.concatenate([mix(pair), mix(pair + _before(one, begins, 1) * farther)]), begins, place
+
+
+def _level(count: np.ndarray) -> np.ndarray:
+    return np.minimum(np.frexp(count)[1], LEVELS - 1)
+
+
+def _share(count: np.ndarray, context: np.ndarray) -> np.ndarray:
+    return np.minimum(count, context) / np.maximum(context, 1)
+
+
+def gate_counts(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """How many tokens pairs (0) and triples (1) explain, and how many they were asked for, by level of the context's count.
+
+    Each token is predicted from the other tokens of the same texts. Each pass is a step of expectation
+    and maximization over the gates.
+    """
+    features, begins, place = hashed_features(words, hashes)
+    size, texts = len(features) // 2, len(begins)
+    _, back, times = np.unique(features, return_inverse=True, return_counts=True)
+    pair, triple = times[back[:size]], times[back[size:]]
+    _, back, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    single = np.full(size, texts)
+    single[place] = times[back]
+    after_one, after_two = _before(single, begins, texts) - 1, _before(pair, begins, texts) - 1
+    base, by_pair, by_triple = np.maximum(single - 1, 0.5) / size, _share(pair - 1, after_one), _share(triple - 1, after_two)
+    one, two = _level(after_one), _level(after_two)
+    gates = np.full((2, LEVELS), 0.5)
+    gates[:, 0] = 0
+    for _ in range(PASSES):
+        part = gates[0][one] * by_pair
+        lower = part + (1 - gates[0][one]) * base
+        top = gates[1][two] * by_triple
+        rest = (1 - gates[1][two]) * lower
+        explained = top / (top + rest)
+        asked = 1 - explained
+        sums = np.array([[np.bincount(one, asked * part / lower, LEVELS), np.bincount(one, asked, LEVELS)],
+                         [np.bincount(two, explained, LEVELS), np.bincount(two, minlength=LEVELS)]])
+        gates = (sums[:, 0] + 0.01) / (sums[:, 1] + 0.02)
+        gates[:, 0] = 0
+    return sums
+
+
+def _gates(sums: np.ndarray) -> np.ndarray:
+    """Gates of pairs and triples by level; a level with few tokens follows the one below."""
+    gates = np.zeros((2, LEVELS))
+    for level in range(1, LEVELS):
+        gates[:, level] = (sums[:, 0, level] + 10 * gates[:, level - 1]) / (sums[:, 1, level] + 10)
+    return gates
+
+
+def _by_bucket(keys: np.ndarray, buckets: int) -> pa.Array:
+    """Offsets that cut sorted 64-bit hashes into equal ranges, one for each bucket."""
+    bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    return pa.array(np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64)), pa.int32())
+
+
 def _features(context: np.ndarray) -> np.ndarray:
     one, two = np.divmod(context, CLASSES + 1)
     hashed = (mix(context.astype(np.uint64)) % np.uint64(HASHED)).astype(np.int64)
@@ -125,22 +207,31 @@ def count_words(texts: DataFrame, buckets: int) -> Counts:
                   np.sort(np.array([r["word"] for r in top], np.int64)), tokens, once)
 
 
-def train(texts: DataFrame, counts: Counts) -> np.ndarray:
-    """Weights of the class softmax after ``STEPS`` gradient steps over all training texts."""
+def train(texts: DataFrame, counts: Counts) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the class softmax after ``STEPS`` gradient steps over all training texts, and the gates."""
     frequent = counts.frequent
 
     def gather(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((CLASSES + 1) ** 2 * CLASSES, np.int64)
+        seen = np.zeros((CLASSES + 1) ** 2 * CLASSES)
+        gates = np.zeros((2, 2, LEVELS))
         for part in slices(batches):
             words = find_words(part["text"], lower=True)
-            token, context, _ = classes(words, words.hashes(), frequent)
+            hashes = words.hashes()
+            gates += gate_counts(words, hashes)
+            token, context, _ = classes(words, hashes, frequent)
             seen += np.bincount(context * CLASSES + token, minlength=len(seen))
         key = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(key), pa.array(seen[key])], ["key", "times"])
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(key, np.arange(-gates.size, 0))),
+                                          pa.array(np.append(seen[key], gates))], ["key", "times"])
 
     # Texts with the same classes in a row give the same gradient, so equal cases are counted once.
-    cases = exchange.saved(texts.select("text").mapInArrow(gather, "key bigint, times bigint").groupBy("key")
+    # Keys below 0 are the sums for the gates.
+    found = exchange.saved(texts.select("text").mapInArrow(gather, "key bigint, times double").groupBy("key")
                            .agg(F.sum("times").alias("times")), "cases")
+    sums = np.zeros(4 * LEVELS)
+    for r in found.where("key < 0").collect():
+        sums[r["key"]] = r["times"]
+    cases = found.where("key >= 0")
     weights = np.zeros((2 * (CLASSES + 1) + HASHED + 1, CLASSES))
     squares = np.full_like(weights, 1e-8)
     for _ in range(STEPS):
@@ -164,7 +255,7 @@ def train(texts: DataFrame, counts: Counts) -> np.ndarray:
         change = change.reshape(weights.shape)
         squares = squares + change**2
         weights = weights + RATE * change / np.sqrt(squares) / 3
-    return weights
+    return weights, _gates(sums.reshape(2, 2, LEVELS))
 
 
 def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -175,53 +266,73 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
     (single words with one added to each count) and ``score`` (the model). Null and empty texts have
     the end alone. A row whose condition is null counts as held out.
     """
-    buckets = exchange.bucket_count(docs.sparkSession)
     docs = docs.select(F.col(id_column).cast("bigint").alias("doc_id"), F.col(text_column).alias("text"),
                        F.coalesce(F.expr(held_out), F.lit(True)).alias("held_out"))
     texts = docs.where("not held_out")
+    buckets = exchange.buckets_for(docs)
     counts = count_words(texts, buckets)
-    weights = train(texts, counts)
+    weights, gates = train(texts, counts)
     blocks = exchange.in_blocks(docs).groupBy("block")
 
     def ask(key: tuple, table: pa.Table) -> pa.Table:
+        """For each bucket, the block's distinct words and features in order, with their number in training texts."""
         records = table["record"].combine_chunks()
         words = find_words(records.field("text"), lower=True)
         learned = ~records.field("held_out").to_numpy(zero_copy_only=False)
-        order, begins, times = _word_counts(words.hashes(), learned[words.row].astype(np.int64))
-        word = words.hashes()[order][begins]
-        rows = exchange.pack(((word >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64), "bucket", words=word.view(np.int64), times=times)
-        return pa.table([rows["bucket"], pa.array(np.full(len(rows), key[0].as_py(), np.int32)), *rows.columns[1:]], ["bucket", "block", "words", "times"])
+        hashes = words.hashes()
+        features, _, _ = hashed_features(words, hashes)
+        columns = [pa.array(np.arange(buckets), pa.int32()), pa.array(np.full(buckets, key[0].as_py()), pa.int32())]
+        for keys, known in (hashes, learned[words.row]), (features, np.tile(np.repeat(learned, words.per_row() + 1), 2)):
+            order, begins = exchange.runs(keys)
+            times = np.add.reduceat(known[order].astype(np.int32), begins) if len(begins) else np.zeros(0, np.int32)
+            distinct = keys[order][begins]
+            offsets = _by_bucket(distinct, buckets)
+            # A feature is known by its bucket and 32 bits more, a word by all 64 bits.
+            sent = distinct.view(np.int64) if keys is hashes else distinct.astype(np.uint32).view(np.int32)
+            columns += [pa.ListArray.from_arrays(offsets, pa.array(sent)), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32)))]
+        return pa.table(columns, ["bucket", "block", "words", "times", "features", "seen"])
 
     def answer(table: pa.Table) -> pa.Table:
-        word = exchange.flat(table, "words")
-        order, begins, times = _word_counts(word, exchange.flat(table, "times"))
-        back = exchange.spread(begins, order, times)
-        rows = exchange.pack(table["block"].to_numpy()[exchange.row_numbers(table, "words")], "block", words=word, times=back)
-        return pa.Table.from_batches([rows])
+        """The same lists with the numbers in all training texts."""
+        columns = []
+        for keys, name in (("words", "times"), ("features", "seen")):
+            order, begins, times = _word_counts(exchange.flat(table, keys), exchange.flat(table, name).astype(np.int64))
+            offsets = np.append(0, np.cumsum(pc.list_value_length(table[keys]).to_numpy()))
+            columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(exchange.spread(begins, order, times))))
+        return pa.table([table["block"], table["bucket"], *columns], ["block", "bucket", "times", "seen"])
 
     def score(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         records = table["record"].combine_chunks()
         words = find_words(records.field("text"), lower=True)
         hashes = words.hashes()
-        word, times = exchange.flat(told, "words"), exchange.flat(told, "times")
-        order = np.argsort(word)
-        times = times[order][np.searchsorted(word[order], hashes.view(np.int64))] if len(word) else np.zeros(0, np.int64)
+        told = told.sort_by("bucket")
+        order, begins = exchange.runs(hashes)
+        times = exchange.spread(begins, order, exchange.flat(told, "times"))
+        features, first, place = hashed_features(words, hashes)
+        order, begins = exchange.runs(features)
+        pair, triple = np.split(exchange.spread(begins, order, exchange.flat(told, "seen")), 2)
         token, context, own = classes(words, hashes, counts.frequent)
         distinct, back = np.unique(context, return_inverse=True)
-        chance = _log_softmax(weights, distinct)[back, token]
-        rows = np.repeat(np.arange(len(records)), words.per_row() + 1)
+        chance = np.exp(_log_softmax(weights, distinct))[back, token]
         n = words.per_row() + 1
         group = np.maximum(own - 1 - OWN, 0)
         unseen = (counts.group_once[group] + 1) / (counts.group_tokens[group] + 2)
         share = np.where(times > 0, (1 - unseen) * times / np.maximum(counts.group_tokens[group], 1), unseen)
-        within = np.where(own > OWN, np.log10(np.maximum(share, 1e-300)), 0.0)
+        chance[place] *= np.where(own > OWN, share, 1.0)
+        single = np.full(len(token), counts.texts)
+        single[place] = times
+        for count, before, gate in ((pair, single, gates[0]), (triple, pair, gates[1])):
+            before = _before(before, first, counts.texts)
+            gate = gate[_level(before)]
+            chance = gate * _share(count, before) + (1 - gate) * chance
+        rows = np.repeat(np.arange(len(records)), n)
         base = words.per_row(np.log10(times + 1.0)) + np.log10(counts.texts + 1.0) - n * np.log10(counts.tokens + counts.distinct + 1.0)
         return pa.table({"doc_id": records.field("doc_id"), "held_out": records.field("held_out"), "n_tokens": pa.array(n, pa.int64()),
                          "n_known": pa.array((words.per_row(times > 0) + (counts.texts > 0)).astype(np.int64)),
                          "train_tokens": pa.array(np.full(len(n), counts.tokens)), "base_score": base,
-                         "score": np.bincount(rows, chance, minlength=len(n)) / np.log(10) + words.per_row(within)})
+                         "score": np.bincount(rows, np.log10(np.maximum(chance, 1e-300)), minlength=len(n))})
 
-    told = (blocks.applyInArrow(ask, "bucket int, block int, words array<bigint>, times array<bigint>")
-            .groupBy("bucket").applyInArrow(answer, "block int, words array<bigint>, times array<bigint>"))
+    told = (blocks.applyInArrow(ask, "bucket int, block int, words array<bigint>, times array<int>, features array<int>, seen array<int>")
+            .groupBy("bucket").applyInArrow(answer, "block int, bucket int, times array<bigint>, seen array<bigint>"))
     return blocks.cogroup(told.groupBy("block")).applyInArrow(
         score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

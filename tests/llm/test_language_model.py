@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import random
 import re
@@ -31,5 +32,42 @@ def test_counts_are_exact_and_context_helps(spark):
     assert sum(r.score for r in held) > 0.9 * sum(r.base_score for r in held)
 
 
+def test_rare_words_follow_each_other(spark):
+    """Which word follows which is learned for all words, not for frequent ones alone."""
+    rng = random.Random(6)
+    follower = list(range(3000))
+    rng.shuffle(follower)
+    docs = []
+    for k in range(500):
+        walk = [rng.randrange(3000)]
+        while len(walk) < 80:
+            walk.append(follower[walk[-1]] if rng.random() < 0.9 else rng.randrange(3000))
+        docs.append((k, " ".join(f"w{n}" for n in walk)))
+    rows = score_texts(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id % 5 = 0").where("held_out").collect()
+    assert sum(r.score for r in rows) > 0.5 * sum(r.base_score for r in rows)
+
+
+def test_probabilities_add_up_to_one(spark):
+    """All texts of up to three words, where one unknown word stands for all of its spelling."""
+    training = ["a", "b", "a b", "", "b", "a", "b a", "a"] * 30
+    unknown = [stem + end for stem in ("q", "qqqqq", "q" * 9, "é", "éqqqq", "é" + "q" * 8) for end in ("", ".", ",")]
+    vocabulary = ["a", "b", *unknown]
+    texts = [" ".join(words) for n in range(4) for words in itertools.product(vocabulary, repeat=n)]
+    docs = [(-1 - k, t) for k, t in enumerate(training)] + list(enumerate(texts))
+    scored = score_texts(spark.createDataFrame(docs, "doc_id long, text string"), "doc_id >= 0").where("held_out")
+    total = sum(10 ** r.score for r in scored.collect())
+    assert 0.95 < total < 1 + 1e-6
+
+
+def test_odd_rows(spark):
+    """Repeated rows score alike and each comes back; a very long text and further columns do no harm."""
+    docs = [(1, "a b c", "x"), (1, "a b c", "x"), (2, "a b " * 200_000, None), (None, "a", "y"), (3, None, "z")]
+    rows = score_texts(spark.createDataFrame(docs, "doc_id long, text string, score string"), "doc_id = 3").collect()
+    assert sorted((r.doc_id or 0, r.n_tokens, r.held_out) for r in rows) == [
+        (0, 2, True), (1, 4, False), (1, 4, False), (2, 400_001, False), (3, 1, True)]
+    assert len({r.score for r in rows if r.doc_id == 1}) == 1
+    assert all(math.isfinite(r.score) for r in rows)
+
+
 def test_empty_table(spark):
     assert score_texts(spark.createDataFrame([], "doc_id long, text string"), "doc_id = 1").collect() == []
