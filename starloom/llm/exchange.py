@@ -64,9 +64,9 @@ def row_numbers(table: pa.Table, column: str) -> np.ndarray:
     return np.repeat(np.arange(len(table)), pc.list_value_length(table[column]).to_numpy())
 
 
-def runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order that sorts the keys, and where each distinct key begins in it."""
-    order = np.argsort(keys, kind="stable")
+def runs(keys: np.ndarray, kind: str = "stable") -> tuple[np.ndarray, np.ndarray]:
+    """Order that sorts the keys, and where each distinct key begins in it; ``kind`` is numpy's kind of sort."""
+    order = np.argsort(keys, kind=kind)
     ordered = keys[order]
     return order, np.flatnonzero(np.append(True, ordered[1:] != ordered[:-1])) if len(keys) else np.zeros(0, np.int64)
 
@@ -78,6 +78,20 @@ def spread(begins: np.ndarray, order: np.ndarray, values: np.ndarray) -> np.ndar
     return out
 
 
+def squeeze(values: np.ndarray) -> bytes:
+    """Integers as compressed bytes, first all lowest bytes, then the next; small numbers take little room."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T), "zstd", asbytes=True) if len(values) else b""
+
+
+def unsqueeze(data: bytes, count: int, kind: type) -> np.ndarray:
+    """The ``count`` integers of a type that ``squeeze`` was given."""
+    if not count:
+        return np.zeros(0, kind)
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data, count * size, "zstd"), np.uint8).reshape(size, count)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a result that several steps read to the shared folder, and read it from there."""
     path = scratch_path(df.sparkSession, name)

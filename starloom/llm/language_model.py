@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,9 @@ OWN = CLASSES - SPELLINGS - 1
 HASHED, STEPS, RATE = 4096, 12, 2.0
 START = CLASSES
 #: Levels of a context's count (powers of two; the last is open), and passes that fit their gates.
-LEVELS, PASSES = 14, 6
+LEVELS, PASSES = 14, 4
+#: Hashed features are told apart by their upper 40 bits.
+FEATURE_SHIFT = np.uint64(24)
 
 
 @dataclass(frozen=True)
@@ -146,10 +147,15 @@ def _gates(sums: np.ndarray) -> np.ndarray:
     return gates
 
 
-def _by_bucket(keys: np.ndarray, buckets: int) -> pa.Array:
-    """Offsets that cut sorted 64-bit hashes into equal ranges, one for each bucket."""
+def _bucket_bounds(keys: np.ndarray, buckets: int) -> np.ndarray:
+    """Places that cut sorted 64-bit hashes into equal ranges, one for each bucket."""
     bucket = ((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
-    return pa.array(np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64)), pa.int32())
+    return np.searchsorted(bucket, np.arange(buckets + 1, dtype=np.uint64))
+
+
+def _steps(keys: np.ndarray) -> np.ndarray:
+    """Sorted keys as differences, which squeeze well; ``np.cumsum`` gives them back."""
+    return np.diff(keys, prepend=keys.dtype.type(0))
 
 
 def _features(context: np.ndarray) -> np.ndarray:
@@ -281,36 +287,45 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
         learned = ~records.field("held_out").to_numpy(zero_copy_only=False)
         hashes = words.hashes()
         features, _, _ = hashed_features(words, hashes)
-        columns = [pa.array(np.arange(buckets), pa.int32()), pa.array(np.full(buckets, key[0].as_py()), pa.int32())]
+        sent = []
         for keys, known in (hashes, learned[words.row]), (features, np.tile(np.repeat(learned, words.per_row() + 1), 2)):
-            order, begins = exchange.runs(keys)
-            times = np.add.reduceat(known[order].astype(np.int32), begins) if len(begins) else np.zeros(0, np.int32)
-            distinct = keys[order][begins]
-            offsets = _by_bucket(distinct, buckets)
-            # A feature is known by its bucket and 32 bits more, a word by all 64 bits.
-            sent = distinct.view(np.int64) if keys is hashes else distinct.astype(np.uint32).view(np.int32)
-            columns += [pa.ListArray.from_arrays(offsets, pa.array(sent)), pa.ListArray.from_arrays(offsets, pa.array(times.astype(np.int32)))]
-        return pa.table(columns, ["bucket", "block", "words", "times", "features", "seen"])
+            order, begins = exchange.runs(keys, "quicksort")
+            times = np.add.reduceat(known[order].astype(np.int64), begins) if len(begins) else np.zeros(0, np.int64)
+            keys = keys[order][begins]
+            cuts = _bucket_bounds(keys, buckets)
+            if sent:
+                keys >>= FEATURE_SHIFT
+            ranges = [slice(*cut) for cut in zip(cuts, cuts[1:])]
+            sent += [np.diff(cuts), [exchange.squeeze(_steps(keys[r])) for r in ranges], [exchange.squeeze(times[r]) for r in ranges]]
+        return pa.table([pa.array(range(buckets), pa.int32()), pa.array([key[0].as_py()] * buckets, pa.int32()), *sent],
+                        ["bucket", "block", "n_words", "words", "times", "n_features", "features", "seen"])
 
     def answer(table: pa.Table) -> pa.Table:
-        """The same lists with the numbers in all training texts."""
-        columns = []
-        for keys, name in (("words", "times"), ("features", "seen")):
-            order, begins, times = _word_counts(exchange.flat(table, keys), exchange.flat(table, name).astype(np.int64))
-            offsets = np.append(0, np.cumsum(pc.list_value_length(table[keys]).to_numpy()))
-            columns.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(exchange.spread(begins, order, times))))
-        return pa.table([table["block"], table["bucket"], *columns], ["block", "bucket", "times", "seen"])
+        """The numbers in all training texts, in the order of the words and features asked for."""
+        told = []
+        for count, keys, times in ("n_words", "words", "times"), ("n_features", "features", "seen"):
+            sizes = table[count].to_pylist()
+            asked = np.concatenate([np.cumsum(exchange.unsqueeze(k.as_py(), n, np.uint64), dtype=np.uint64) for k, n in zip(table[keys], sizes)])
+            given = np.concatenate([exchange.unsqueeze(t.as_py(), n, np.int64) for t, n in zip(table[times], sizes)])
+            order, begins = exchange.runs(asked, "quicksort")
+            sums = np.add.reduceat(given[order], begins) if len(begins) else np.zeros(0, np.int64)
+            ends = np.cumsum(sizes)
+            told += [table[count], [exchange.squeeze(part) for part in np.split(exchange.spread(begins, order, sums), ends[:-1])]]
+        return pa.table([table["block"], table["bucket"], *told], ["block", "bucket", "n_words", "times", "n_features", "seen"])
+
+    def read(told: pa.Table, count: str, name: str) -> np.ndarray:
+        return np.concatenate([exchange.unsqueeze(t.as_py(), n, np.int64) for t, n in zip(told[name], told[count].to_pylist())])
 
     def score(key: tuple, table: pa.Table, told: pa.Table) -> pa.Table:
         records = table["record"].combine_chunks()
         words = find_words(records.field("text"), lower=True)
         hashes = words.hashes()
         told = told.sort_by("bucket")
-        order, begins = exchange.runs(hashes)
-        times = exchange.spread(begins, order, exchange.flat(told, "times"))
+        order, begins = exchange.runs(hashes, "quicksort")
+        times = exchange.spread(begins, order, read(told, "n_words", "times"))
         features, first, place = hashed_features(words, hashes)
-        order, begins = exchange.runs(features)
-        pair, triple = np.split(exchange.spread(begins, order, exchange.flat(told, "seen")), 2)
+        order, begins = exchange.runs(features, "quicksort")
+        pair, triple = np.split(exchange.spread(begins, order, read(told, "n_features", "seen")), 2)
         token, context, own = classes(words, hashes, counts.frequent)
         distinct, back = np.unique(context, return_inverse=True)
         chance = np.exp(_log_softmax(weights, distinct))[back, token]
@@ -332,7 +347,7 @@ def score_texts(docs: DataFrame, held_out: str, id_column: str = "doc_id", text_
                          "train_tokens": pa.array(np.full(len(n), counts.tokens)), "base_score": base,
                          "score": np.bincount(rows, np.log10(np.maximum(chance, 1e-300)), minlength=len(n))})
 
-    told = (blocks.applyInArrow(ask, "bucket int, block int, words array<bigint>, times array<int>, features array<int>, seen array<int>")
-            .groupBy("bucket").applyInArrow(answer, "block int, bucket int, times array<bigint>, seen array<bigint>"))
+    told = (blocks.applyInArrow(ask, "bucket int, block int, n_words bigint, words binary, times binary, n_features bigint, features binary, seen binary")
+            .groupBy("bucket").applyInArrow(answer, "block int, bucket int, n_words bigint, times binary, n_features bigint, seen binary"))
     return blocks.cogroup(told.groupBy("block")).applyInArrow(
         score, "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
