@@ -2,7 +2,7 @@
 
 Interval facts (work-pattern validity, absences) are expanded to days with ``sequence`` after
 clamping to the reporting range, so an open end never explodes and no range join runs as a
-nested loop: days are matched to holidays and absences by equi-joins on (person or region, day).
+nested loop. A person's intervals and absences meet before that, so the days are not shuffled.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import date_key, iso_week_label, iso_weekday, key_date, period_days
-from starloom.operators.core import expand_days
+from starloom.operators.core import days_between, expand_days
 from starloom.plans.people import WEEKDAYS, holiday_entries, live_absences, work_pattern_dimension
 
 # Reporting range of daily capacity.
@@ -21,6 +21,8 @@ CAPACITY_FROM = dt.date(2022, 1, 1)
 CAPACITY_TO = dt.date(2024, 12, 31)
 # Hours in a person-day.
 HOURS_PER_DAY = 8
+# People whose days one task works out.
+PEOPLE_PER_TASK = 500
 # Unstaffed placeholder person of the plan.
 PLACEHOLDER_PERSON = -2
 
@@ -29,20 +31,11 @@ def _weekday_minutes(pattern_cols=WEEKDAYS):
     return F.element_at(F.array(*[F.col(c) for c in pattern_cols]), iso_weekday("day").cast("int"))
 
 
-def pattern_days(intervals: DataFrame, patterns: DataFrame, lower=CAPACITY_FROM, upper=CAPACITY_TO) -> DataFrame:
-    """Monday-to-Friday days of each work-pattern interval with that weekday's minutes."""
-    iv = intervals.select("person_id", "calendar_id", key_date("start_date_key").alias("s"),
-                          key_date("end_date_key").alias("e"))
-    days = expand_days(iv, "s", "e", "day", lower, upper).where(iso_weekday("day") <= 5)
-    days = days.join(patterns.select("calendar_id", *WEEKDAYS), "calendar_id")
-    return days.select("person_id", "day", _weekday_minutes().alias("minutes"))
-
-
-def absence_day_keys(absence_table: DataFrame, lower=None, upper=None) -> DataFrame:
-    """(person_id, date_key) of every day covered by a live absence of a known person."""
+def absent_days(absence_table: DataFrame, lower, upper) -> DataFrame:
+    """(person_id, absent): the days covered by live absences of each known person; days can repeat."""
     a = live_absences(absence_table).where(F.col("person_id") != -1).select(
         "person_id", key_date("date_from_key").alias("s"), key_date("date_to_key").alias("e"))
-    return expand_days(a, "s", "e", "day", lower, upper).select("person_id", date_key("day").alias("date_key"))
+    return a.groupBy("person_id").agg(F.flatten(F.collect_set(days_between("s", "e", lower, upper))).alias("absent"))
 
 
 def daily_capacity(persons: DataFrame, calendars: DataFrame, holiday_lists: DataFrame,
@@ -54,17 +47,28 @@ def daily_capacity(persons: DataFrame, calendars: DataFrame, holiday_lists: Data
     weekdays stay. Distinct (person, day, hours): overlapping intervals with different hours
     keep both rows.
     """
-    days = pattern_days(intervals, work_pattern_dimension(calendars), lower, upper)
-    days = days.select("person_id", date_key("day").alias("date_key"),
-                       F.floor(F.col("minutes") / 60).cast("decimal(12,2)").alias("hours"))
-    region = persons.select("person_id", "region")
+    iv = intervals.select("person_id", "calendar_id", key_date("start_date_key").alias("s"), key_date("end_date_key").alias("e"))
+    iv = (iv.join(work_pattern_dimension(calendars).select("calendar_id", *WEEKDAYS), "calendar_id")
+          .join(persons.select("person_id", "region"), "person_id", "left")
+          .join(absent_days(absence_table, lower, upper).hint("merge"), "person_id", "left"))
+    # A row here becomes hundreds of days, so its size says little: the people decide the number of tasks.
+    iv = iv.repartition(max(1, -(-persons.count() // PEOPLE_PER_TASK)), "person_id")
+    worked = F.array_except(days_between("s", "e", lower, upper), F.coalesce("absent", F.array().cast("array<date>")))
+    days = iv.withColumn("day", F.explode(worked)).where(iso_weekday("day") <= 5)
+    days = days.select("person_id", "region", date_key("day").alias("date_key"),
+                       F.floor(_weekday_minutes() / 60).cast("decimal(12,2)").alias("hours"))
     holidays = holiday_entries(holiday_lists).select("region", "date_key").distinct()
-    days = days.join(region, "person_id", "left")
-    days = days.join(holidays, ["region", "date_key"], "left_anti")
-    days = days.join(absence_day_keys(absence_table, lower, upper).distinct(), ["person_id", "date_key"], "left_anti")
+    days = days.join(F.broadcast(holidays), ["region", "date_key"], "left_anti")
     return days.select("person_id", "date_key", "hours").distinct()
 
 
+def capacity_months(capacity: DataFrame) -> DataFrame:
+    """Capacity days of each person and month (yyyyMM): bit ``d - 1`` of ``capacity_bits`` stands for day ``d``."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("date_key") % 100 - 1)
+    return capacity.groupBy("person_id", F.floor(F.col("date_key") / 100).cast("int").alias("month")).agg(
+        F.bit_or(bit).alias("capacity_bits"))
+
+
 def absence_days(absence_table: DataFrame, persons: DataFrame, holiday_lists: DataFrame,
                  intervals: DataFrame) -> DataFrame:
     """Workdays covered by each live absence of a known person, with the absence type.
@@ -160,9 +164,8 @@ def yearly_targets(targets: DataFrame, capacity: DataFrame) -> DataFrame:
     already removed); daily target hours are ``target_days / workdays * 8``, NULL when a person
     has no workday that year.
     """
-    days = (capacity.select("person_id", F.col("date_key")).distinct()
-            .groupBy("person_id", (F.col("date_key") / 10000).cast("int").alias("year"))
-            .agg(F.count(F.lit(1)).alias("workdays")))
+    days = (capacity_months(capacity).groupBy("person_id", F.floor(F.col("month") / 100).cast("int").alias("year"))
+            .agg(F.sum(F.bit_count("capacity_bits")).alias("workdays")))
     t = targets.join(days, ["person_id", "year"], "left")
     workdays = F.coalesce(F.col("workdays"), F.lit(0)).cast("int")
     hours = F.try_divide(F.col("target_days").cast("decimal(18,4)"), workdays) * F.lit(HOURS_PER_DAY)
