@@ -31,6 +31,9 @@ CURRENT_TABLE = "current_bookings"
 # Hash buckets of the current-booking table. Size them so one bucket holds what one task can
 # sort comfortably at the expected table size (for example a few hundred at billions of rows).
 DEFAULT_BUCKETS = 16
+# Bytes of new files that one micro-batch takes. Each batch rewrites the buckets it touches, so a stream
+# that catches up on many small files must not do so for each of them.
+BATCH_BYTES = 4 << 30
 # Marks a staged copy whose buckets are all in the table.
 DONE = "_replaced"
 
@@ -90,9 +93,13 @@ def upsert_batch(spark: SparkSession, table_root: str, batch: DataFrame, buckets
 
 
 def start_upsert(spark: SparkSession, source_path: str, schema, table_root: str, checkpoint: str,
-                 files_per_batch: int = 1, buckets: int = DEFAULT_BUCKETS):
-    """Start the stream from ``source_path`` (Parquet files) into the current-booking table."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                 files_per_batch: int | None = None, buckets: int = DEFAULT_BUCKETS):
+    """Start the stream from ``source_path`` (Parquet files) into the current-booking table.
+
+    A micro-batch takes ``files_per_batch`` files, or else files of about ``BATCH_BYTES``.
+    """
+    reader = spark.readStream.schema(schema)
+    reader = reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader.option("maxBytesPerTrigger", BATCH_BYTES)
     if os.path.isfile(source_path):
         # A table stored as one file: watch its folder for that file name.
         reader = reader.option("pathGlobFilter", os.path.basename(source_path))

@@ -81,3 +81,14 @@ def test_batch_touches_only_its_buckets(spark, workdir):
     for d, files in before.items():
         if d != f"bucket={target}":
             assert after[d] == files
+
+
+def test_many_small_files_are_merged_in_one_batch(spark, workdir):
+    src, table_root, ckpt = (os.path.join(workdir, name) for name in ("src", "tables", "ckpt"))
+    os.makedirs(src)
+    for name, rows in (("a", PART_A), ("b", PART_B), ("c", PART_C)):
+        _write_part(spark, src, name, rows)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    stream.start_upsert(spark, os.path.join(src, "*"), schema, table_root, ckpt).awaitTermination()
+    assert [f for f in os.listdir(os.path.join(ckpt, "commits")) if f.isdigit()] == ["0"]
+    assert _result(spark, table_root) == _expected(spark, [PART_A, PART_B, PART_C])
