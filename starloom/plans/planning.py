@@ -8,14 +8,15 @@ so the day-versioned history over past exports is computed in one pass with wind
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import FIRST_START_KEY, OPEN_END_KEY, date_key, key_date, period_days
 from starloom.functions.keys import UNKNOWN_ID, match_key
 from starloom.functions.text import decode_ref
-from starloom.operators.core import expand_days, known_or_unknown
+from starloom.operators.core import known_or_unknown
 from starloom.operators.merge import last_load_day, scd2_merge
+from starloom.plans.capacity import capacity_months
 from starloom.plans.projects import project_by_number
 
 # Cube labels: the billable flag's false value and the reserved state.
@@ -118,25 +119,40 @@ def load_plan(stored: DataFrame | None, sums: DataFrame, load_key: int) -> DataF
     return scd2_merge(stored, sums, PLAN_KEY, "days", load_key)
 
 
-def _capacity_day_keys(capacity: DataFrame) -> DataFrame:
-    return capacity.select(F.col("person_id").alias("__cap_person"), F.col("date_key").alias("__cap_day")).distinct()
-
-
 def _spread(plan: DataFrame, capacity: DataFrame, ident: list[str]) -> DataFrame:
-    """Plan rows with a period, one for each ``day_key`` that takes a share; ``capacity_days`` is their number.
+    """Plan rows with a period, one for each ``month`` (yyyyMM) with days that take a share.
 
-    Each plan row is expanded to the days of its period (at most a month) and matched to the
-    person's capacity days by an equi-join on (person, day). A plan row without any capacity day
-    keeps its start date, with 0 capacity days.
+    Bit ``d - 1`` of ``taken`` stands for day ``d``; ``capacity_days`` counts the person's capacity days in
+    the whole period. A plan row without any keeps its start date. Months keep the join small, and the
+    capacity side is never broadcast, as it grows with the staff.
     """
-    p = plan.where(F.col("start_date_key").isNotNull() & F.col("end_date_key").isNotNull())
-    days = expand_days(p.withColumn("__s", key_date("start_date_key")).withColumn("__e", key_date("end_date_key")),
-                       "__s", "__e", "__day").withColumn("day_key", date_key("__day")).drop("__s", "__e", "__day")
-    cap = _capacity_day_keys(capacity)
-    matched = days.join(cap, (days["person_id"] == cap["__cap_person"]) & (days["day_key"] == cap["__cap_day"]), "left")
-    matched = matched.withColumn("capacity_days", F.count("__cap_day").over(Window.partitionBy(*ident)))
-    takes = F.col("__cap_day").isNotNull() | ((F.col("capacity_days") == 0) & (F.col("day_key") == F.col("start_date_key")))
-    return matched.where(takes).drop("__cap_person", "__cap_day")
+    start, end = F.col("start_date_key"), F.col("end_date_key")
+    first, last = F.trunc(key_date(start), "month"), F.trunc(key_date(end), "month")
+    months = F.when(key_date(start) <= key_date(end), F.sequence(first, last, F.expr("interval 1 month")))
+    # Unlike explode, explode_outer adds no filter of its own, which would work out each period several times.
+    p = plan.withColumn("__month", F.explode_outer(months)).where(F.col("__month").isNotNull())
+    p = p.withColumn("month", F.floor(date_key("__month") / 100).cast("int")).drop("__month")
+    starts, ends = F.col("month") == F.floor(start / 100), F.col("month") == F.floor(end / 100)
+    period = _bit(F.when(ends, end % 100 + 1).otherwise(32)) - _bit(F.when(starts, start % 100).otherwise(1))
+    p = p.join(capacity_months(capacity).hint("merge"), ["person_id", "month"], "left")
+    p = p.withColumn("taken", F.coalesce("capacity_bits", F.lit(0)).bitwiseAND(period)).drop("capacity_bits")
+    p = p.withColumn("capacity_days", F.sum(F.bit_count("taken")).over(Window.partitionBy(*ident)))
+    return p.withColumn("taken", F.when((F.col("capacity_days") == 0) & starts, _bit(start % 100)).otherwise(F.col("taken"))) \
+        .where(F.col("taken") != 0)
+
+
+def _bit(day) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), (day - 1).cast("int"))
+
+
+def _taken_days() -> Column:
+    """Date keys of the days in ``taken``, as rows."""
+    days = F.filter(F.sequence(F.lit(1), F.lit(31)), lambda d: F.getbit("taken", d - 1) == 1)
+    return F.explode(F.transform(days, lambda d: F.col("month") * 100 + d))
+
+
+def _plan_project() -> Column:
+    return F.when(F.col("deal_id") != UNKNOWN_ID, F.lit(DEAL_PROJECT)).otherwise(F.col("project_id")).cast("bigint")
 
 
 def _even_share():
@@ -151,26 +167,23 @@ def daily_plan(plan_rows: DataFrame, capacity: DataFrame, rates: DataFrame) -> D
     result rows appear once (identical plan rows give identical rows, so they are merged first).
     """
     plan = plan_rows.select(*PLAN_COLUMNS).distinct()
-    rows = _spread(plan, capacity, PLAN_COLUMNS).select(*PLAN_COLUMNS, F.col("day_key").alias("date_key"),
-                                                        _even_share().cast("decimal(18,6)").alias("share"))
+    rows = _spread(plan, capacity, PLAN_COLUMNS).withColumn("share", _even_share().cast("decimal(18,6)"))
     rows = rows.join(rates, ["person_id", "project_id"], "left")
     cost = F.round(F.col("share") * F.lit(HOURS_PER_DAY) * F.col("rate"), 4).cast("decimal(18,4)")
-    return rows.select(
-        F.col("person_id").cast("bigint"),
-        F.when(F.col("deal_id") != UNKNOWN_ID, F.lit(DEAL_PROJECT)).otherwise(F.col("project_id"))
-        .cast("bigint").alias("project_id"),
-        F.col("deal_id").cast("bigint"), F.col("date_key").cast("int"), "billable", "reserved",
-        F.col("share").alias("days"), cost.alias("cost")).distinct()
+    rows = rows.groupBy(
+        F.col("person_id").cast("bigint").alias("person_id"), _plan_project().alias("project_id"),
+        F.col("deal_id").cast("bigint").alias("deal_id"), "month", "billable", "reserved", "share", cost.alias("cost")) \
+        .agg(F.bit_or("taken").alias("taken"))
+    return rows.select("person_id", "project_id", "deal_id", _taken_days().alias("date_key"), "billable", "reserved",
+                       F.col("share").alias("days"), "cost")
 
 
 def daily_plan_versions(versions: DataFrame, capacity: DataFrame) -> DataFrame:
     """Each plan version spread over the person's capacity days in its period (no fallback)."""
     spread = _spread(versions, capacity, PLAN_KEY + ["row_start"]).where(F.col("capacity_days") > 0)
     return spread.select(
-        F.col("person_id").cast("bigint"),
-        F.when(F.col("deal_id") != UNKNOWN_ID, F.lit(DEAL_PROJECT)).otherwise(F.col("project_id"))
-        .cast("bigint").alias("project_id"),
-        F.col("deal_id").cast("bigint"), F.col("day_key").cast("int").alias("date_key"), "billable", "reserved",
+        F.col("person_id").cast("bigint"), _plan_project().alias("project_id"),
+        F.col("deal_id").cast("bigint"), _taken_days().alias("date_key"), "billable", "reserved",
         _even_share().cast("decimal(18,6)").alias("days"), "row_start", "row_end", "is_current")
 
 
@@ -181,9 +194,9 @@ def plan_accuracy(versions: DataFrame, capacity: DataFrame, bookings: DataFrame)
     counts. Each version is spread over its whole period before its validity cuts it, so a change in
     the middle of a period moves only the days after it. Deals get project -2.
     """
-    shares = _spread(versions, capacity, PLAN_KEY + ["row_start"]).where(F.col("day_key").between(F.col("row_start"), F.col("row_end")))
-    project = F.when(F.col("deal_id") != UNKNOWN_ID, F.lit(DEAL_PROJECT)).otherwise(F.col("project_id")).cast("bigint")
-    planned = shares.select(project.alias("project_id"), "person_id", F.col("day_key").alias("date_key"),
+    shares = _spread(versions, capacity, PLAN_KEY + ["row_start"]).withColumn("date_key", _taken_days()) \
+        .where(F.col("date_key").between(F.col("row_start"), F.col("row_end")))
+    planned = shares.select(_plan_project().alias("project_id"), "person_id", "date_key",
                             (F.col("days").cast("double") / F.greatest("capacity_days", F.lit(1))).alias("planned"), F.lit(0.0).alias("booked"))
     booked = bookings.select("project_id", "person_id", "date_key", F.lit(0.0).alias("planned"),
                              (F.col("minutes").cast("double") / (60 * HOURS_PER_DAY)).alias("booked"))
