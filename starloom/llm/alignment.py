@@ -32,6 +32,9 @@ REMEMBERED = 1_000_000
 #: A pair of ids is one number: the first id above these bits, plus one. Smaller numbers are ids whose partner has the same bytes.
 SHIFT = 32
 
+#: Slices that one task rates. Python gets them in one batch.
+SLICES_PER_TASK = 4
+
 #: Columns of a slice of documents: lists over its documents, over their distinct links, and over its distinct ids and pairs.
 NAMES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "codes", "code", "times", "plain", "plain_docs", "pair", "pair_docs"]
 SLICE = ("slice bigint, doc_id array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, "
@@ -268,9 +271,10 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, id_column:
                 yield pa.RecordBatch.from_arrays([*(part[name] for name in NAMES[:5]), *sums, part["groups_sha256"]],
                                                  [*NAMES[:5], "n_best", "count_sum", "groups_sha256"])
 
-    answers = asked.select("slice", "pair").join(pairs, "pair").groupBy("slice").agg(
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-parts.count() // SLICES_PER_TASK))
+    answers = asked.select("slice", "pair").join(pairs, "pair").repartition(tasks, "slice").groupBy("slice").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("pair", "n"))), lambda x: x["n"]).alias("answer"))
-    rated = parts.drop("plain_docs", "pair_docs").join(answers, "slice", "left").withColumn(
+    rated = parts.drop("plain_docs", "pair_docs").repartition(tasks, "slice").join(answers, "slice", "left").withColumn(
         "answer", F.coalesce("answer", F.array().cast("array<bigint>")))
     return rated.mapInArrow(rate, "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
                                   "count_sum bigint, groups_sha256 string")

@@ -18,6 +18,8 @@ from starloom.session import scratch_path
 
 #: Bytes of text in a block of documents.
 BLOCK_BYTES = 8_000_000
+#: A packed row can hold megabytes, so the writer looks at its memory after each row, not after the first hundred.
+ROW_GROUPS = {"parquet.page.size.row.check.min": "1", "parquet.block.size": str(32 << 20)}
 
 
 def bucket_count(spark: SparkSession) -> int:
@@ -95,5 +97,5 @@ def unsqueeze(data: bytes, count: int, kind: type) -> np.ndarray:
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a result that several steps read to the shared folder, and read it from there."""
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**ROW_GROUPS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import exchange
 
@@ -22,3 +24,10 @@ def test_buckets_grow_with_the_text(spark, monkeypatch):
     assert exchange.buckets_for(docs) == least == exchange.buckets_for(docs.limit(0))
     monkeypatch.setattr(exchange, "BLOCK_BYTES", 50)
     assert exchange.buckets_for(docs) == max(least, 100)
+
+
+def test_large_rows_fill_small_row_groups(spark, monkeypatch):
+    monkeypatch.setitem(exchange.ROW_GROUPS, "parquet.block.size", "2000000")
+    rows = spark.range(20, numPartitions=1).select("id", F.expr("repeat(uuid(), 20000)").alias("packed"))
+    path, = exchange.saved(rows, "large-rows").inputFiles()
+    assert pq.ParquetFile(path.removeprefix("file://")).num_row_groups > 4
