@@ -18,6 +18,8 @@ from pyspark.sql import types as T
 EXTRACT = "snapshot_ts"
 NOT_IN_XML = r"[^\x09\x0A\x0D\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]"
 ROOT_TAG = "records"
+# Rows of one XML document at most. One task reads a document whole.
+ROWS_PER_XML = 100_000
 
 
 def _land(rows: DataFrame, root: str, by: tuple[str, ...], file_format: str, **options: str) -> None:
@@ -70,9 +72,9 @@ def _xml_value(f: T.StructField) -> Column:
 
 
 def land_xml(rows: DataFrame, root: str, row_tag: str, by: tuple[str, ...] = (EXTRACT,)) -> None:
-    """XML documents with one element ``row_tag`` per row, as many for an extract as tasks hold rows of it."""
+    """XML documents with one element ``row_tag`` per row. Each task that holds rows of an extract writes one or more."""
     _land(rows.select(*[F.col(f.name) if f.name in by else _xml_value(f) for f in rows.schema.fields]), root, by, "xml",
-          rowTag=row_tag, rootTag=ROOT_TAG)
+          rowTag=row_tag, rootTag=ROOT_TAG, maxRecordsPerFile=str(ROWS_PER_XML))
 
 
 def landed_xml(spark: SparkSession, root: str, schema: T.StructType, row_tag: str, by: tuple[str, ...] = (EXTRACT,)) -> DataFrame:

@@ -7,6 +7,7 @@ import glob
 
 import pytest
 
+from starloom.sources import landing
 from starloom.sources.landing import land_json, land_xml, landed_json, landed_xml
 
 SCHEMA = "id long, snapshot_ts timestamp_ntz, ok boolean, text string, items array<string>, at timestamp_ntz, day date"
@@ -36,6 +37,14 @@ def test_xml_round_trip(spark, workdir):
     assert key(landed_xml(spark, workdir + "/x", rows.schema, "booking", ("snapshot_ts", "ok")).collect()) == key(rows.collect())
 
 
+def test_long_extracts_become_several_xml_documents(spark, workdir, monkeypatch):
+    monkeypatch.setattr(landing, "ROWS_PER_XML", 10)
+    rows = spark.createDataFrame(ROWS, SCHEMA).coalesce(1)
+    land_xml(rows, workdir + "/x", "booking")
+    assert len(glob.glob(workdir + "/x/*/*.xml")) == 8
+    assert key(landed_xml(spark, workdir + "/x", rows.schema, "booking").collect()) == key(rows.collect())
+
+
 def test_characters_that_xml_lacks_are_dropped(spark, workdir):
     rows = spark.createDataFrame([(1, T1, True, "a\x00b\x0bc\x1fd￿e\\u0001", ["\x01"], None, None)], SCHEMA)
     land_xml(rows, workdir + "/x", "booking")
