@@ -1,4 +1,4 @@
-"""Reconciled worklogs on their way to prices: how their rows are spread."""
+"""Reconciled worklogs on their way to prices and hints: how their rows are spread and how often they are worked out."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from starloom import jobs
 from starloom.plans.worklogs import with_issue_project
 
 
@@ -26,3 +27,8 @@ def test_only_tracker_rows_look_up_a_project_and_bookings_stay_spread(spark):
     assert len(found) == len(rows)
     assert [(r.tracker_issue_key, r["__issue_project"]) for r in found if r["__issue_project"]] == [("a-1 ", 7)]
     assert max(Counter(r.task for r in found).values()) < 100
+
+
+def test_unmatched_worklogs_are_reconciled_once(spark, tiny_dir):
+    """The result reads the reconciled rows from their table, not the extracts again for each hint."""
+    assert not [f for f in jobs.unmatched_worklogs(spark, tiny_dir).inputFiles() if "tracker_worklogs" in f]
