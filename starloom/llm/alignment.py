@@ -23,22 +23,25 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.exchange import saved
+from starloom.llm.exchange import saved, squeeze, unsqueeze
 from starloom.llm.packing import SPLIT, added_tokens, byte_ranks
 from starloom.llm.words import SPACE, gather, slices, span_hashes, text_bytes
 
 #: Distinct words that a Python worker remembers; then it starts anew.
-REMEMBERED = 1_000_000
+REMEMBERED = 250_000
+#: Bytes of text in a slice of documents. Lining them up takes about 50 times as much memory.
+SLICE_BYTES = 1_000_000
 #: A pair of ids is one number: the first id above these bits, plus one. Smaller numbers are ids whose partner has the same bytes.
 SHIFT = 32
 
 #: Slices that one task rates. Python gets them in one batch.
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 8
 
 #: Columns of a slice of documents: lists over its documents, over their distinct links, and over its distinct ids and pairs.
+#: Links are by far the most, so their lists (``code`` and ``times``) are compressed.
 NAMES = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "codes", "code", "times", "plain", "plain_docs", "pair", "pair_docs"]
 SLICE = ("slice bigint, doc_id array<bigint>, n_a array<bigint>, n_b array<bigint>, n_groups array<bigint>, n_links array<bigint>, "
-         "groups_sha256 array<string>, codes array<bigint>, code array<int>, times array<bigint>, plain array<int>, "
+         "groups_sha256 array<string>, codes array<bigint>, code binary, times binary, plain array<int>, "
          "plain_docs array<int>, pair array<bigint>, pair_docs array<int>")
 
 
@@ -218,21 +221,23 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, id_column:
 
     def align(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both, number = aligner(byte_path, piece_path), TaskContext.get().partitionId() << 33
-        for part in slices(batches):
+        for part in slices(batches, most=SLICE_BYTES):
             sums, digests, row, code, times = both.align(part["text"])
             codes, at = np.unique(code, return_inverse=True)
             plain = int(np.searchsorted(codes, 1 << SHIFT))
             docs_with = np.bincount(at, minlength=len(codes))
             lists = [part["doc_id"], *(pa.array(sums[:, k]) for k in range(4)), pa.array(digests, pa.string()),
-                     pa.array(np.bincount(row, minlength=len(part))), pa.array(at.astype(np.int32)), pa.array(times.astype(np.int64)),
+                     pa.array(np.bincount(row, minlength=len(part))), squeeze(at.astype(np.int32)), squeeze(times.astype(np.int64)),
                      pa.array(codes[:plain].astype(np.int32)), pa.array(docs_with[:plain].astype(np.int32)),
                      pa.array(codes[plain:]), pa.array(docs_with[plain:].astype(np.int32))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number]), *(pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
+                [pa.array([number]), *(pa.array([x], pa.binary()) if isinstance(x, bytes) else
+                                       pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x) for x in lists)],
                 ["slice", *NAMES])
             number += 1
 
     def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()  # All words are lined up, and the worker lives on.
         total = np.zeros(0, np.int64)
         for batch in batches:
             ids, n = batch["plain"].flatten().to_numpy(), batch["plain_docs"].flatten().to_numpy()
@@ -254,15 +259,16 @@ def align_documents(docs: DataFrame, byte_path: str, piece_path: str, id_column:
     count[list(best)], most[list(best)] = [c for c, _ in best.values()], [m for _, m in best.values()]
 
     def rate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        aligner.cache_clear()
         for batch in batches:
             for k in range(len(batch)):
-                part = {name: batch[name].slice(k, 1).flatten() for name in (*NAMES[:9], "plain", "pair")}
+                part = {name: batch[name].slice(k, 1).flatten() for name in (*NAMES[:7], "plain", "pair")}
                 plain, pair = part["plain"].to_numpy(), part["pair"].to_numpy()
                 answer = batch["answer"].slice(k, 1).flatten().to_numpy()
                 n = np.append(count[plain], answer)
                 is_best = n == most[np.append(plain, (pair >> SHIFT) - 1)]
-                at, times = part["code"].to_numpy(), part["times"].to_numpy()
                 row = np.repeat(np.arange(len(part["doc_id"])), part["codes"].to_numpy())
+                at, times = (unsqueeze(batch[name][k].as_py(), len(row), kind) for name, kind in (("code", np.int32), ("times", np.int64)))
                 sums = []
                 for values in (times * is_best[at], times * n[at]):
                     total = np.append(0, np.cumsum(values))

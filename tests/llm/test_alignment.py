@@ -11,6 +11,7 @@ import pytest
 
 from starloom.llm import alignment
 from starloom.llm.alignment import align_documents
+from starloom.llm.exchange import saved
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +89,14 @@ def test_against_whole_texts(spark, paths, monkeypatch, limits):
 
 def test_no_documents(spark, paths):
     assert align_documents(spark.createDataFrame([], "doc_id long, text string"), *paths).collect() == []
+
+
+def test_links_are_kept_compressed(spark, paths, monkeypatch):
+    kept = {}
+    monkeypatch.setattr(alignment, "saved", lambda df, name: kept.setdefault(name, saved(df, name)))
+    text = " ".join(f"word{k} of many" for k in range(3000))
+    docs = spark.createDataFrame([(k, text) for k in range(20)], "doc_id long, text string").coalesce(1)
+    align_documents(docs, *paths)
+    links, size = kept["aligned-slices"].selectExpr("sum(aggregate(codes, 0L, (a, b) -> a + b))", "sum(octet_length(code) + octet_length(times))").first()
+    assert links > 20_000
+    assert size < 3 * links
