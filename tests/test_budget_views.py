@@ -5,7 +5,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from starloom import jobs
-from starloom.plans import budget
+from starloom.plans import budget, issues
 
 CENT = Decimal("0.01")
 
@@ -72,3 +72,14 @@ def test_budget_measures_of_made_up_rows(spark):
     assert [rows[1][c] for c in ("budget", "budget_less_invoiced", "budget_less_worked", "left_after_estimates")] == [10000, 8500, 8400, 8200]
     assert [rows[1][c + "_hours"] for c in ("budget", "invoiced", "budget_less_worked", "left_after_estimates")] == [64, 14, 48, 46]
     assert rows[2].budget == 500 and rows[2].budget_hours is None
+
+
+def test_issues_are_priced_without_a_broadcast_of_issues(spark):
+    effort = spark.createDataFrame([(1, 1, 5400, 0, 3600)], "issue_id long, sprint_id long, original_estimate long, time_spent long, remaining long")
+    dim = spark.createDataFrame([(1, "AB-1", "x")], "issue_id long, issue_key string, assignee_account string")
+    keys = spark.createDataFrame([("ab-1", 7)], "issue_key_m string, project_id long")
+    users = spark.createDataFrame([("x", 3)], "tracker_account string, person_id long")
+    rates = spark.createDataFrame([(3, 7, Decimal(100))], "person_id long, project_id long, rate decimal(13,4)")
+    costs = issues.issue_costs(effort, dim, keys, users, rates)
+    assert costs._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=merge)") == 2
+    assert [(r.issue_id, r.project_id, r.person_id, r.estimate_cost) for r in costs.collect()] == [(1, 7, 3, 100)]
