@@ -5,7 +5,8 @@ from __future__ import annotations
 from decimal import Decimal
 
 from starloom import jobs
-from starloom.plans import budget, issues
+from starloom.plans import budget, issues, tasks, worklogs
+from starloom.sources.tables import SourceTables
 
 CENT = Decimal("0.01")
 
@@ -83,3 +84,10 @@ def test_issues_are_priced_without_a_broadcast_of_issues(spark):
     costs = issues.issue_costs(effort, dim, keys, users, rates)
     assert costs._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=merge)") == 2
     assert [(r.issue_id, r.project_id, r.person_id, r.estimate_cost) for r in costs.collect()] == [(1, 7, 3, 100)]
+
+
+def test_tasks_and_worklogs_look_up_growing_ids_without_a_broadcast(spark, tiny_dir):
+    t = SourceTables(spark, tiny_dir)
+    for rows, lookups in ((tasks.task_batch(t("project_tasks"), t("pm_projects")), 2),
+                          (worklogs.tracker_worklog_load(t("tracker_worklogs"), t("tracker_issues")), 1)):
+        assert rows._jdf.queryExecution().optimizedPlan().toString().count("rightHint=(strategy=merge)") == lookups
