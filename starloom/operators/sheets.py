@@ -31,7 +31,9 @@ def sheet_table(cells: DataFrame, fields: dict[str, tuple[str, int]], anchor: st
     else:
         hdr = c.select(*_FILE).distinct().withColumn("__hrow", F.lit(header_row))
     markers = sorted({m for m, _ in fields.values()} | set(span or ()))
-    on_hdr = c.join(hdr, _FILE).where(F.col("row") == F.col("__hrow"))
+    # Headers, positions and ends are one row per sheet. Without the hint Spark may broadcast all cells instead, as
+    # the workbooks they come from are small files.
+    on_hdr = c.join(F.broadcast(hdr), _FILE).where(F.col("row") == F.col("__hrow"))
     pos = on_hdr.groupBy(*_FILE, "__hrow").agg(
         *[F.min(F.when(F.col("__v") == m, F.col("col"))).alias(f"__m{i}") for i, m in enumerate(markers)])
     mcol = {m: F.col(f"__m{i}") for i, m in enumerate(markers)}
@@ -44,7 +46,7 @@ def sheet_table(cells: DataFrame, fields: dict[str, tuple[str, int]], anchor: st
     pos = pos.select(*_FILE, "__hrow", *[v.alias(f"__f_{k}") for k, v in field_cols.items()],
                      lo.alias("__lo"), hi.alias("__hi"))
 
-    body = c.join(pos, _FILE).where(F.col("row") > F.col("__hrow"))
+    body = c.join(F.broadcast(pos), _FILE).where(F.col("row") > F.col("__hrow"))
     filled = (body.where(F.col("col").between(F.col("__lo"), F.col("__hi")) & (F.col("__v") != ""))
               .select(*_FILE, "row", "__hrow").distinct())
     w = Window.partitionBy(*_FILE).orderBy("row")
@@ -52,7 +54,7 @@ def sheet_table(cells: DataFrame, fields: dict[str, tuple[str, int]], anchor: st
     gaps = filled.withColumn("__gap", F.when(F.col("row") - prev > 1, prev + 1))
     ends = gaps.groupBy(*_FILE).agg(F.coalesce(F.min("__gap"), F.max("row") + 1).alias("__end"))
 
-    rows = body.join(ends, _FILE).where(F.col("row") < F.col("__end"))
+    rows = body.join(F.broadcast(ends), _FILE).where(F.col("row") < F.col("__end"))
     aggs = []
     for name in fields:
         at = F.col("col") == F.col(f"__f_{name}")
@@ -71,7 +73,7 @@ def header_table(cells: DataFrame, names: list[str], header_row: int) -> DataFra
     c = cells.withColumn("__v", F.trim("value"))
     hdr = c.where(F.col("row") == header_row).groupBy(*_FILE).agg(
         *[F.min(F.when(F.col("__v") == n, F.col("col"))).alias(f"__f{i}") for i, n in enumerate(names)])
-    rows = c.join(hdr, _FILE).where(F.col("row") > header_row)
+    rows = c.join(F.broadcast(hdr), _FILE).where(F.col("row") > header_row)
     aggs = [F.max(F.when(F.col("col") == F.col(f"__f{i}"), F.col("value"))).alias(n)
             for i, n in enumerate(fields)]
     return rows.groupBy(*_FILE, "row").agg(*aggs)

@@ -133,6 +133,12 @@ def test_staffing_sheet_plan(spark):
                    (2, "Beta", 0, 20240501, D("1.0000")), (2, "Beta", 10, 20240401, D("4.0000"))]
 
 
+def test_only_one_row_per_sheet_is_broadcast(spark):
+    plan = staffing.staffing_rows(_cells_df(spark, SHEET))._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert joins and all("rightHint=(strategy=broadcast)" in line for line in joins)
+
+
 def test_header_table_finds_columns_by_name(spark):
     cells = [(1, 1, "Alte Projekte"), (2, 1, "B"), (2, 2, "A"), (3, 1, "b1"), (3, 2, "a1"), (5, 2, "a2")]
     got = sorted(tuple(r)[2:] for r in header_table(_cells_df(spark, cells), ["A", "B", "C"], 2).collect())
